@@ -1,0 +1,58 @@
+"""Tables replaced as a whole, one committed version at a time.
+
+Merged state tables and complete-mode aggregates replace their contents on
+every update. Where Delta Lake is installed that is ``MERGE`` or an
+overwrite in a transaction; on a plain file system each update is written
+to its own ``version=<n>`` folder, and readers take the highest version
+whose write committed (Spark writes ``_SUCCESS`` last). Writing version
+``n`` again, as a replayed micro-batch does, replaces only that folder, so
+updates are idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+SUCCESS = "_SUCCESS"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_versions(spark: SparkSession, base: str) -> list[int]:
+    """Version numbers under ``base`` whose write committed, ascending."""
+    fs, root = _fs(spark, base)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def version_path(base: str, version: int) -> str:
+    return f"{base.rstrip('/')}/version={version}"
+
+
+def write_version(df: DataFrame, base: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of the table at ``base`` (replacing that version only)."""
+    df.write.mode("overwrite").parquet(version_path(base, version))
+
+
+def latest_version(spark: SparkSession, base: str) -> int | None:
+    versions = committed_versions(spark, base)
+    return versions[-1] if versions else None
+
+
+def read_latest(spark: SparkSession, base: str) -> DataFrame:
+    """The newest committed version of the table at ``base``."""
+    v = latest_version(spark, base)
+    if v is None:
+        raise FileNotFoundError(f"no committed version under {base}")
+    return spark.read.parquet(version_path(base, v))
