@@ -18,22 +18,19 @@ from rivulet.functions.money import cents, line_amount, sum_cents, sum_lines
 from rivulet.operators.joins import HOT_ROWS, skew_join
 
 
-def _event_time(df: DataFrame, column: str):
-    dtype = dict(df.dtypes)[column]
-    return utc_midnight(F.col(column)) if dtype == "date" else F.col(column).cast("timestamp")
-
-
 def daily_order_metrics(orders: DataFrame, time_column: str = "order_date") -> DataFrame:
     """Order count and sales per one-day tumbling window, [start, end) aligned to UTC midnight.
 
     ``order_count`` counts non-NULL order ids; ``total_sales`` sums amounts to
     the cent and is NULL when all are NULL. Rows with a NULL time fall in no
-    window. Works on batch and streaming frames (the window is the state key).
+    window. A DATE column counts from 00:00 UTC of its day. Works on batch and
+    streaming frames; on a stream the window is the state key and a
+    watermark declared on ``time_column`` bounds it.
     """
-    ts = _event_time(orders, time_column)
+    if dict(orders.dtypes)[time_column] == "date":
+        orders = orders.withColumn(time_column, utc_midnight(F.col(time_column)))
     return (
-        orders.select(ts.alias("_t"), "order_id", "total_amount")
-        .groupBy(F.window("_t", "1 day").alias("w"))
+        orders.groupBy(F.window(time_column, "1 day").alias("w"))
         .agg(F.count("order_id").alias("order_count"), sum_cents(F.col("total_amount")).alias("total_sales"))
         .select(
             F.col("w.start").alias("window_start"),
