@@ -39,9 +39,13 @@ def stream_records(
     *,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
-    """Record frames arriving as Parquet files in ``folder``, as a stream from the first file."""
+    """Record frames arriving as Parquet files in ``folder`` (and its subfolders with
+    ``recursive``), as a stream from the first file."""
     reader = spark.readStream.schema(RECORD_FRAME)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
