@@ -81,9 +81,12 @@ def key_id(key: Column) -> Column:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the value text is one JSON object (FALSE for junk, truncated or empty text)."""
-    parsed = F.try_parse_json(value_text(value))
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    """True when the value text is one JSON object (FALSE for junk, truncated or empty text).
+
+    ``json_object_keys`` validates the document while only collecting the
+    top-level keys, which is much cheaper than materializing the value.
+    """
+    return F.json_object_keys(value_text(value)).isNotNull()
 
 
 def render_key(spec: TableSpec, key: Column) -> Column:

@@ -81,17 +81,17 @@ def unwrap(envelopes: DataFrame) -> DataFrame:
     return envelopes.where(F.col("op") != "d").select("after.*")
 
 
-def log_entries(frames: DataFrame, spec: TableSpec) -> DataFrame:
-    """Distinct records of one topic that count for state: tombstones and JSON objects.
+def log_entries(frames: DataFrame, spec: TableSpec, *, dedupe: bool = True) -> DataFrame:
+    """Records of one topic that count for state: tombstones and JSON objects.
 
     Non-NULL values that are not one JSON object carry no row image and are
-    ignored.
+    ignored. Replayed copies are identical, so a caller that only picks a
+    winner per key can skip the dedupe (and its shuffle of raw values).
     """
     topic = frames.where(F.col("topic") == spec.topic)
     usable = topic.where(F.col("value").isNull() | is_json_object(F.col("value")))
-    return usable.select(
-        key_id(F.col("key")).alias(spec.key), "topic", "partition", "offset", "timestamp", "value"
-    ).dropDuplicates(RECORD_ID)
+    entries = usable.select(key_id(F.col("key")).alias(spec.key), "topic", "partition", "offset", "timestamp", "value")
+    return entries.dropDuplicates(RECORD_ID) if dedupe else entries
 
 
 def _winners(entries: DataFrame, spec: TableSpec) -> DataFrame:
@@ -122,7 +122,7 @@ def _decode_state(winners: DataFrame, spec: TableSpec, *, key_from_value: bool =
 
 def state_with_deletes(frames: DataFrame, spec: TableSpec, *, key_from_value: bool = False) -> DataFrame:
     """Per key the winning record (highest offset), decoded, tombstone winners marked ``deleted``."""
-    return _decode_state(_winners(log_entries(frames, spec), spec), spec, key_from_value=key_from_value)
+    return _decode_state(_winners(log_entries(frames, spec, dedupe=False), spec), spec, key_from_value=key_from_value)
 
 
 def current_rows(state: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def merge_state(state: DataFrame, batch_frames: DataFrame, spec: TableSpec) -> D
     keep their rows. The shuffle is on the key, and each side carries at
     most one row per key.
     """
-    winners = _winners(log_entries(batch_frames, spec), spec)
+    winners = _winners(log_entries(batch_frames, spec, dedupe=False), spec)
     current = state.select(spec.key, F.col("offset").alias("_state_offset"))
     fresh = winners.join(current, spec.key, "left").where(
         F.col("_state_offset").isNull() | (F.col("offset") > F.col("_state_offset"))

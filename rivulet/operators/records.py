@@ -16,7 +16,6 @@ from rivulet.functions.dates import utc_date, utc_midnight
 from rivulet.functions.json_records import (
     CORRUPT,
     decoded_columns,
-    is_json_object,
     json_date,
     key_id,
     parse_value,
@@ -52,13 +51,15 @@ def land(frames: DataFrame, spec: TableSpec, *, dedupe: bool = True) -> DataFram
     return rows.drop("topic")
 
 
-def split_dead_letter(frames: DataFrame, spec: TableSpec, required: tuple[str, ...] | None = None):
-    """Split one topic's non-tombstone records into (good rows, rejected records).
+def split_dead_letter(frames: DataFrame, spec: TableSpec, required: tuple[str, ...] | None = None) -> DataFrame:
+    """One topic's non-tombstone records, each once, marked good or rejected.
 
     A record is rejected when its value is not one JSON object, when a known
     field has the wrong JSON type, or when a required field (the key by
     default) is missing or null, which also catches wrapped values. Good
-    rows are decoded as landed; rejected records keep their text.
+    records carry their landed columns, rejected ones their text
+    (``raw_value``); ``rejected`` tells them apart. Each value is parsed
+    once, and only these narrow columns are shuffled by the dedupe.
     """
     required = required or (spec.key,)
     parsed = parse_value(F.col("value"), spec, corrupt_column=True)
@@ -66,14 +67,16 @@ def split_dead_letter(frames: DataFrame, spec: TableSpec, required: tuple[str, .
     bad = parsed.isNull() | parsed.getField(CORRUPT).isNotNull()
     for name in required:
         bad = bad | parsed.getField(name).isNull()
-    marked = topic.select("topic", "partition", "offset", "value", bad.alias("_bad"))
-    marked = marked.dropDuplicates(RECORD_ID)
-    good_parsed = parse_value(F.col("value"), spec)
-    good = marked.where(~F.col("_bad")).select(*landed_columns(good_parsed, spec), "partition", "offset")
-    rejected = marked.where(F.col("_bad")).select(
-        "partition", "offset", F.make_valid_utf8(value_text(F.col("value"))).alias("raw_value")
+    marked = topic.select("topic", "partition", "offset", bad.alias("_bad"), parsed.alias("_p"), "value")
+    out = marked.select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("_bad").alias("rejected"),
+        *[F.when(~F.col("_bad"), c).alias(n) for n, c in zip(spec.column_names, landed_columns(F.col("_p"), spec))],
+        F.when(F.col("_bad"), F.make_valid_utf8(value_text(F.col("value")))).alias("raw_value"),
     )
-    return good, rejected
+    return out.dropDuplicates(RECORD_ID).drop("topic")
 
 
 def tombstones(frames: DataFrame, *, keep: bool = True) -> DataFrame:
@@ -113,13 +116,10 @@ def unknown_fields(frames: DataFrame, specs: dict[str, TableSpec] = SPECS) -> Da
     declared = F.create_map(
         *[x for s in specs.values() for x in (F.lit(s.topic), F.array(*[F.lit(n) for n in s.column_names]))]
     )
-    text = value_text(F.col("value"))
     objects = frames.where(F.col("value").isNotNull() & F.col("topic").isin([s.topic for s in specs.values()]))
+    # json_object_keys is NULL unless the value is one JSON object.
     keyed = objects.select(
-        "topic",
-        "partition",
-        "offset",
-        F.when(is_json_object(F.col("value")), F.array_distinct(F.json_object_keys(text))).alias("_keys"),
+        "topic", "partition", "offset", F.array_distinct(F.json_object_keys(value_text(F.col("value")))).alias("_keys")
     ).dropDuplicates(RECORD_ID)
     fields = keyed.select("topic", F.explode("_keys").alias("field_name"))
     unknown = fields.where(~F.array_contains(F.element_at(declared, F.col("topic")), F.col("field_name")))

@@ -56,13 +56,18 @@ def upsert_latest_state(spark: SparkSession, data_dir: str, cutoff: dt.datetime
 
 
 def decode_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land good order records and send undecodable ones to a dead-letter table; return the dead letters."""
+    """Land good order records and send undecodable ones to a dead-letter table; return the dead letters.
+
+    One pass writes both: the marked records are written partitioned by
+    outcome, ``rejected=false`` holding the landed rows and
+    ``rejected=true`` the dead letters with their text.
+    """
     log = only_topics(change_log(spark, data_dir), [ORDERS.topic])
-    good, rejected = records.split_dead_letter(log, ORDERS)
     out = fresh_folder(spark, "orders-dead-letter")
-    good.write.parquet(f"{out}/landed")
-    rejected.write.parquet(f"{out}/dead_letter")
-    return spark.read.parquet(f"{out}/dead_letter")
+    marked = records.split_dead_letter(log, ORDERS)
+    marked.write.partitionBy("rejected").parquet(out)
+    written = spark.read.schema(marked.schema).parquet(out)
+    return written.where(F.col("rejected")).select("partition", "offset", "raw_value")
 
 
 def source_lake_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
