@@ -55,8 +55,15 @@ def value_text(value: Column) -> Column:
 
 
 def parse_value(value: Column, spec: TableSpec, *, corrupt_column: bool = False) -> Column:
-    """``from_json`` of a record value with the entity's wire schema."""
-    options = {"columnNameOfCorruptRecord": CORRUPT} if corrupt_column else None
+    """``from_json`` of a record value with the entity's wire schema.
+
+    An explicit option is always passed: without options Catalyst rewrites
+    each field access into its own single-field ``from_json``, parsing the
+    value once per column; with one, the value is parsed once per row.
+    """
+    options = {"mode": "PERMISSIVE"}
+    if corrupt_column:
+        options["columnNameOfCorruptRecord"] = CORRUPT
     return F.from_json(value_text(value), wire_schema(spec, corrupt_column=corrupt_column), options)
 
 

@@ -95,34 +95,47 @@ def log_entries(frames: DataFrame, spec: TableSpec, *, dedupe: bool = True) -> D
 
 
 def _winners(entries: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per key, the entry with the highest offset (value kept raw)."""
-    packed = F.struct("offset", "value")
+    """Per key, the entry with the highest offset, decoded.
+
+    Each value is decoded once, in the projection below the aggregate, so
+    the shuffle carries typed columns instead of raw values and no later
+    filter has to parse a value again.
+    """
+    parsed = parse_value(F.col("value"), spec)
+    entry = F.struct(
+        F.col("offset").alias("offset"),
+        F.col("value").isNull().alias("deleted"),
+        F.when(F.col("value").isNotNull(), F.struct(*decoded_columns(parsed, spec))).alias("row"),
+    )
     return (
         entries.where(F.col(spec.key).isNotNull())
+        .select(spec.key, "offset", entry.alias("_e"))
         .groupBy(spec.key)
-        .agg(F.max_by(packed, F.col("offset")).alias("_w"))
-        .select(spec.key, F.col("_w.offset").alias("offset"), F.col("_w.value").alias("value"))
+        .agg(F.max_by("_e", F.col("offset")).alias("_w"))
     )
 
 
 def _decode_state(winners: DataFrame, spec: TableSpec, *, key_from_value: bool = False) -> DataFrame:
-    """Decode the winning values. A key whose winner is a tombstone keeps a marker row
-    (``deleted`` true, data NULL) so that a later merge can still compare offsets.
+    """State rows from per-key winners. A key whose winner is a tombstone keeps a marker
+    row (``deleted`` true, data NULL) so that a later merge can still compare offsets.
 
     The key column comes from the record key, or with ``key_from_value`` from
     the decoded value (NULL when the value's own key field is missing or mistyped).
     """
-    parsed = parse_value(F.col("value"), spec)
-    cols = decoded_columns(parsed, spec)
-    if key_from_value:
-        return winners.select(*cols, "offset", F.col("value").isNull().alias("deleted"))
-    data = [c for name, c in zip(spec.column_names, cols) if name != spec.key]
-    return winners.select(spec.key, *data, "offset", F.col("value").isNull().alias("deleted"))
+    names = [c for c in spec.column_names if key_from_value or c != spec.key]
+    key = [] if key_from_value else [F.col(spec.key)]
+    return winners.select(
+        *key,
+        *[F.col("_w.row").getField(c).alias(c) for c in names],
+        F.col("_w.offset").alias("offset"),
+        F.col("_w.deleted").alias("deleted"),
+    )
 
 
 def state_with_deletes(frames: DataFrame, spec: TableSpec, *, key_from_value: bool = False) -> DataFrame:
     """Per key the winning record (highest offset), decoded, tombstone winners marked ``deleted``."""
-    return _decode_state(_winners(log_entries(frames, spec, dedupe=False), spec), spec, key_from_value=key_from_value)
+    winners = _winners(log_entries(frames, spec, dedupe=False), spec)
+    return _decode_state(winners, spec, key_from_value=key_from_value)
 
 
 def current_rows(state: DataFrame) -> DataFrame:
@@ -144,13 +157,13 @@ def merge_state(state: DataFrame, batch_frames: DataFrame, spec: TableSpec) -> D
     keep their rows. The shuffle is on the key, and each side carries at
     most one row per key.
     """
-    winners = _winners(log_entries(batch_frames, spec, dedupe=False), spec)
+    fresh = _decode_state(_winners(log_entries(batch_frames, spec, dedupe=False), spec), spec)
     current = state.select(spec.key, F.col("offset").alias("_state_offset"))
-    fresh = winners.join(current, spec.key, "left").where(
+    fresh = fresh.join(current, spec.key, "left").where(
         F.col("_state_offset").isNull() | (F.col("offset") > F.col("_state_offset"))
     ).drop("_state_offset")
     kept = state.join(fresh.select(spec.key), spec.key, "left_anti")
-    return kept.unionByName(_decode_state(fresh, spec))
+    return kept.unionByName(fresh)
 
 
 OFFSET_BUCKET = 1 << 20

@@ -138,9 +138,11 @@ def late_records(orders_frames: DataFrame, min_delay_days: int = 2) -> DataFrame
         F.col("timestamp").cast("timestamp").alias("arrived_at"),
     )
     delay = F.datediff(utc_date(F.col("arrived_at")), F.col("_day"))
+    # Filtering after the dedupe keeps the predicate on decoded fields from
+    # being pushed into the scan, where each reference would parse the value again.
     return (
-        rows.where(F.col("_day").isNotNull() & (delay >= min_delay_days))
-        .dropDuplicates(RECORD_ID)
+        rows.dropDuplicates(RECORD_ID)
+        .where(F.col("_day").isNotNull() & (delay >= min_delay_days))
         .select(
             "partition",
             "offset",

@@ -22,13 +22,14 @@ from rivulet.sources.tables import read_operational, table_path
 from rivulet.sources.topics import only_topics, read_records
 
 
-def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_records(spark, table_path(data_dir, "change_records"))
+def change_log(spark: SparkSession, data_dir: str, *, decoding: bool = True) -> DataFrame:
+    """The JSON change log; jobs that decode values get it spread over the cores."""
+    return read_records(spark, table_path(data_dir, "change_records"), rebalance=decoding)
 
 
 def cdc_tombstones(spark: SparkSession, data_dir: str, keep_tombstones: bool = True) -> DataFrame:
     """Every distinct record with its key id and whether it deletes the key."""
-    return records.tombstones(change_log(spark, data_dir), keep=keep_tombstones)
+    return records.tombstones(change_log(spark, data_dir, decoding=False), keep=keep_tombstones)
 
 
 def cdc_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def cdc_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: records, offset range, tombstones and time range."""
-    return records.offset_summary(change_log(spark, data_dir))
+    return records.offset_summary(change_log(spark, data_dir, decoding=False))
 
 
 def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log records delivered more than once."""
-    return records.replayed(change_log(spark, data_dir))
+    return records.replayed(change_log(spark, data_dir, decoding=False))
 
 
 def late_order_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,16 @@ def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     path = fresh_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input over the session's cores when its scan yields fewer splits.
+
+    A log stored as a few large Parquet row groups scans in a few tasks;
+    the per-record decoding after it should not. On inputs that already
+    scan in many splits this returns the frame unchanged (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -14,15 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.model import RECORD_FRAME
+from rivulet.runtime import spread
 
 
 def _conform(frames: DataFrame) -> DataFrame:
     return frames.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in RECORD_FRAME.fields])
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Record frames stored as Parquet (a file or a folder), as a batch."""
-    return _conform(spark.read.parquet(path))
+def read_records(spark: SparkSession, path: str, *, rebalance: bool = True) -> DataFrame:
+    """Record frames stored as Parquet (a file or a folder), as a batch.
+
+    With ``rebalance`` (for jobs that decode every value) the frames are
+    spread over the session's cores when the files scan in fewer splits.
+    """
+    frames = spark.read.parquet(path)
+    return _conform(spread(frames) if rebalance else frames)
 
 
 def only_topics(frames: DataFrame, topics: Iterable[str]) -> DataFrame:
