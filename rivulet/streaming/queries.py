@@ -67,6 +67,12 @@ def start_landing(
     return _trigger(writer, trigger).start()
 
 
+def start_preview(df: DataFrame, *, num_rows: int = 20, trigger: dict | None = None) -> StreamingQuery:
+    """Show each micro-batch of a stream on the console, untruncated, at most ``num_rows`` rows."""
+    writer = df.writeStream.format("console").option("truncate", "false").option("numRows", str(num_rows))
+    return _trigger(writer, trigger).start()
+
+
 def daily_metrics_stream(frames: DataFrame) -> DataFrame:
     """Daily order metrics over the distinct orders records, with a one-day watermark on the order date."""
     rows = records.land(frames, ORDERS, dedupe=False).withColumn("topic", F.lit(ORDERS.topic))
