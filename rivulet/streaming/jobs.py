@@ -104,7 +104,8 @@ def run_change_streams(
     spark: SparkSession, data_dir: str, previews: bool = False, max_files: int | None = None, out: str | None = None
 ) -> DataFrame:
     """Start the four landing jobs and the daily metrics job in one session and run them until
-    the log is drained; return each written table's row count."""
+    the log is drained; return each written table's row count. With ``previews`` each
+    micro-batch of every query is also shown on the console."""
     run = out or fresh_folder(spark, "change-streams")
     started = []
     try:
@@ -123,6 +124,12 @@ def run_change_streams(
                 log_stream(spark, data_dir, max_files_per_trigger=max_files), f"{run}/order_metrics", f"{run}/checkpoints/order_metrics"
             )
         )
+        if previews:
+            for spec in LANDED:
+                landed = queries.distinct_landed(log_stream(spark, data_dir, max_files_per_trigger=max_files), spec)
+                started.append(queries.start_preview(landed))
+            metrics = queries.daily_metrics_stream(log_stream(spark, data_dir, max_files_per_trigger=max_files))
+            started.append(queries.start_preview(metrics, output_mode="complete"))
     except Exception:
         for q in started:
             q.stop()
@@ -130,10 +137,6 @@ def run_change_streams(
     await_all(spark, started)
     tables = {spec.name: spark.read.parquet(f"{run}/{spec.name}") for spec in LANDED}
     tables["order_metrics"] = versioned.read_latest(spark, f"{run}/order_metrics")
-    if previews:
-        for name, df in tables.items():
-            print(name)
-            df.show(20, truncate=False)
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in tables.items()]
     out = counts[0]
     for c in counts[1:]:

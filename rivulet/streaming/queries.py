@@ -67,9 +67,16 @@ def start_landing(
     return _trigger(writer, trigger).start()
 
 
-def start_preview(df: DataFrame, *, num_rows: int = 20, trigger: dict | None = None) -> StreamingQuery:
+def start_preview(
+    df: DataFrame, *, num_rows: int = 20, output_mode: str = "append", trigger: dict | None = None
+) -> StreamingQuery:
     """Show each micro-batch of a stream on the console, untruncated, at most ``num_rows`` rows."""
-    writer = df.writeStream.format("console").option("truncate", "false").option("numRows", str(num_rows))
+    writer = (
+        df.writeStream.format("console")
+        .outputMode(output_mode)
+        .option("truncate", "false")
+        .option("numRows", str(num_rows))
+    )
     return _trigger(writer, trigger).start()
 
 
