@@ -82,7 +82,9 @@ def order_lines(items: DataFrame, orders: DataFrame, products: DataFrame, *, hot
         "category",
         F.col("price").alias("product_price"),
     )
-    lines = skew_join(with_orders, prods, "product_id", "inner", salt_on="id", hot_rows=hot_rows)
+    lines = skew_join(
+        with_orders, prods, "product_id", "inner", salt_on="id", hot_rows=hot_rows, hot_from=items.select("product_id")
+    )
     return lines.select(
         "id",
         "order_id",

@@ -47,16 +47,20 @@ def skew_join(
     salt_on: str,
     hot_rows: int = HOT_ROWS,
     buckets: int = SALT_BUCKETS,
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``fact`` (large, possibly skewed on ``key``) with ``dim`` on ``key``.
 
     ``how`` is ``inner`` or ``left`` (fact rows preserved). ``salt_on`` names
     a fact column whose hash spreads a hot key's rows deterministically, so a
     recomputed task after an executor loss reproduces the same split.
+    ``hot_from`` is a cheaper frame whose ``key`` counts bound the fact's
+    (for example the table the fact was filtered or joined from), so the
+    hot-key count does not recompute the fact's own plan.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"skew_join supports inner and left joins, not {how!r}")
-    hot = F.broadcast(hot_keys(fact, key, hot_rows))
+    hot = F.broadcast(hot_keys(fact if hot_from is None else hot_from, key, hot_rows))
     salted_fact = (
         fact.join(hot, key, "left")
         .withColumn(

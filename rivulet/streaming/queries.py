@@ -160,6 +160,40 @@ def start_latest_state(
     return _trigger(writer, trigger).start()
 
 
+LEDGER_COLUMNS = ["move_id", "product_id", "moved_at", "delta", "level_after"]
+
+
+def advance_ledger(
+    previous: DataFrame, all_moves: DataFrame, new_moves: DataFrame, opening: DataFrame
+) -> DataFrame:
+    """The ledger after ``new_moves`` arrive.
+
+    For each product the new moves touch, rows before its earliest new move
+    (by moved_at, move_id) are final; the rest is recomputed from the level
+    after the last final row (or the opening stock). Moves arriving in time
+    order cost only themselves; a late move recomputes what follows it.
+    ``all_moves`` holds every distinct move seen so far, the new ones included.
+    """
+    pos = F.struct("moved_at", "move_id")
+    first_new = new_moves.groupBy("product_id").agg(F.min(pos).alias("_from"))
+    marked = previous.join(first_new, "product_id", "left")
+    kept = marked.where(F.col("_from").isNull() | (pos < F.col("_from"))).select(LEDGER_COLUMNS)
+    last_kept = (
+        kept.join(first_new.select("product_id"), "product_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.max_by("level_after", pos).alias("_last"))
+    )
+    restart = (
+        first_new.select("product_id")
+        .join(last_kept, "product_id", "left")
+        .join(opening.select("product_id", F.col("stock").alias("_open")), "product_id", "left")
+        .select("product_id", F.coalesce("_last", "_open", F.lit(0)).alias("stock"))
+    )
+    redo = all_moves.join(first_new, "product_id").where(pos >= F.col("_from")).drop("_from")
+    fresh = ledger.stock_ledger(redo, restart).select(LEDGER_COLUMNS)
+    return kept.unionByName(fresh)
+
+
 def start_stock_ledger(
     moves: DataFrame,
     opening: DataFrame,
@@ -171,30 +205,35 @@ def start_stock_ledger(
     """Maintain stock levels from a stream of requested moves, late moves included.
 
     Each micro-batch brings moves not seen before (a streaming dedupe on
-    move_id). The products they touch have their levels recomputed from all
-    their moves, so a late move is placed by (moved_at, move_id) and every
-    level after it changes; other products keep their rows.
+    move_id); they are kept under ``base/moves`` and the ledger's next
+    version is ``advance_ledger`` of the previous one. Version ``b + 1`` is
+    computed from version ``b`` and the moves of batches up to ``b``, so a
+    replayed micro-batch writes the same version again.
     """
     spark = moves.sparkSession
     distinct = moves.select(
         "move_id", "product_id", F.col("moved_at").cast("timestamp").alias("moved_at"), "delta"
     ).dropDuplicates(["move_id"])
+    seen_path, ledger_path = f"{base}/moves", f"{base}/ledger"
 
     def apply_batch(df: DataFrame, batch_id: int) -> None:
-        seen_path = f"{base}/moves"
         df.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
-        all_moves = spark.read.parquet(seen_path).where(F.col("batch") <= batch_id).drop("batch")
-        touched = df.select("product_id").distinct()
-        affected = all_moves.join(touched, "product_id", "left_semi")
-        fresh = ledger.stock_ledger(affected, opening)
-        previous = spark.read.parquet(versioned.version_path(f"{base}/ledger", batch_id))
-        kept = previous.join(touched, "product_id", "left_anti")
-        columns = ["move_id", "product_id", "moved_at", "delta", "level_after"]
-        versioned.write_version(kept.select(columns).unionByName(fresh.select(columns)), f"{base}/ledger", batch_id + 1)
-
-    if versioned.latest_version(spark, f"{base}/ledger") is None:
-        empty = ledger.stock_ledger(spark.createDataFrame([], distinct.schema), opening)
-        versioned.write_version(empty, f"{base}/ledger", 0)
+        new_moves = spark.read.parquet(f"{seen_path}/batch={batch_id}")
+        earliest = new_moves.agg(F.min("moved_at")).first()[0]
+        if earliest is None:
+            previous = spark.read.parquet(versioned.version_path(ledger_path, batch_id))
+            versioned.write_version(previous, ledger_path, batch_id + 1)
+            return
+        # Only moves from the earliest new one on can be recomputed; older files are skipped.
+        stored = spark.read.parquet(seen_path).where(
+            (F.col("batch") <= batch_id) & (F.col("moved_at") >= F.lit(earliest))
+        ).drop("batch")
+        previous = spark.read.parquet(versioned.version_path(ledger_path, batch_id))
+        versioned.write_version(advance_ledger(previous, stored, new_moves, opening), ledger_path, batch_id + 1)
+
+    if versioned.latest_version(spark, ledger_path) is None:
+        empty = ledger.stock_ledger(spark.createDataFrame([], distinct.schema), opening).select(LEDGER_COLUMNS)
+        versioned.write_version(empty, ledger_path, 0)
     writer = distinct.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 

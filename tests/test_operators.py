@@ -148,3 +148,23 @@ def test_daily_metrics_count_only_ids_and_skip_null_days(spark):
     got = {(r.window_start.day, r.order_count, r.total_sales) for r in commerce.daily_order_metrics(orders).collect()}
     assert got == {(1, 1, 15.0), (2, 1, None)}
     assert ORDERS.topic == "business.public.orders"
+
+
+def test_advancing_the_ledger_equals_a_full_recompute(spark):
+    from rivulet.streaming.queries import LEDGER_COLUMNS, advance_ledger
+
+    # Made-up moves for three products; batches deliberately bring earlier moves later.
+    rows = [(i, i % 3, dt.datetime(2023, 1, 1) + dt.timedelta(hours=(i * 37) % 200), (i * 13) % 17 - 9) for i in range(1, 121)]
+    schema = "move_id long, product_id long, moved_at timestamp, delta int"
+    opening = spark.createDataFrame([(0, 5), (1, 0)], "product_id long, stock int")
+    batches = [rows[i::3] for i in range(3)]
+    ledger_now = ledger.stock_ledger(spark.createDataFrame([], schema), opening).select(LEDGER_COLUMNS)
+    seen = []
+    for batch in batches:
+        seen += batch
+        new = spark.createDataFrame(batch, schema)
+        ledger_now = advance_ledger(ledger_now, spark.createDataFrame(seen, schema), new, opening)
+        # Small test data: re-create the frame from its rows to keep the plan short.
+        ledger_now = spark.createDataFrame(ledger_now.collect(), ledger_now.schema)
+    full = ledger.stock_ledger(spark.createDataFrame(rows, schema), opening).select(LEDGER_COLUMNS)
+    assert sorted(ledger_now.collect()) == sorted(full.collect())
