@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.json_records import render_key, render_value
 from rivulet.model import ORDERS, PRODUCTS
 from rivulet.operators import cdc, commerce, records
-from rivulet.runtime import fresh_folder
+from rivulet.runtime import fresh_folder, utc_job
 from rivulet.sinks import versioned
 from rivulet.sources.tables import read_operational, table_path
 from rivulet.sources.topics import only_topics, read_records
@@ -27,11 +27,13 @@ def change_log(spark: SparkSession, data_dir: str, *, decoding: bool = True) ->
     return read_records(spark, table_path(data_dir, "change_records"), rebalance=decoding)
 
 
+@utc_job
 def cdc_tombstones(spark: SparkSession, data_dir: str, keep_tombstones: bool = True) -> DataFrame:
     """Every distinct record with its key id and whether it deletes the key."""
     return records.tombstones(change_log(spark, data_dir, decoding=False), keep=keep_tombstones)
 
 
+@utc_job
 def cdc_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current products table rebuilt from the products topic."""
     return cdc.latest_state(change_log(spark, data_dir), PRODUCTS)
@@ -40,6 +42,7 @@ def cdc_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 STATE_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
+@utc_job
 def upsert_latest_state(spark: SparkSession, data_dir: str, cutoff: dt.datetime = STATE_CUTOFF) -> DataFrame:
     """Merge the products records from ``cutoff`` on into the state built from the earlier ones.
 
@@ -56,6 +59,7 @@ def upsert_latest_state(spark: SparkSession, data_dir: str, cutoff: dt.datetime
     return cdc.current_rows(versioned.read_latest(spark, base))
 
 
+@utc_job
 def decode_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land good order records and send undecodable ones to a dead-letter table; return the dead letters.
 
@@ -71,6 +75,7 @@ def decode_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.where(F.col("rejected")).select("partition", "offset", "raw_value")
 
 
+@utc_job
 def source_lake_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the operational products table with the state rebuilt from the landed log."""
     source = read_operational(spark, data_dir, "shop_products", PRODUCTS)
@@ -95,6 +100,7 @@ def reconcile(source: DataFrame, lake: DataFrame, key: str, columns: list[str])
     )
 
 
+@utc_job
 def cdc_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change events turning the earlier products copy into the current products table."""
     old = read_operational(spark, data_dir, "prior_products", PRODUCTS)
@@ -102,6 +108,7 @@ def cdc_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.capture(old, new, PRODUCTS)
 
 
+@utc_job
 def cdc_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """New row images of the product change envelopes, deletes dropped."""
     old = read_operational(spark, data_dir, "prior_products", PRODUCTS)
@@ -109,32 +116,38 @@ def cdc_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.unwrap(cdc.capture_envelopes(old, new, PRODUCTS))
 
 
+@utc_job
 def topic_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: records, offset range, tombstones and time range."""
     return records.offset_summary(change_log(spark, data_dir, decoding=False))
 
 
+@utc_job
 def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level fields of change records that their topic's schema does not declare."""
     return records.unknown_fields(change_log(spark, data_dir))
 
 
+@utc_job
 def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log records delivered more than once."""
     return records.replayed(change_log(spark, data_dir, decoding=False))
 
 
+@utc_job
 def late_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records that reached the log two or more days after their order day."""
     return records.late_records(only_topics(change_log(spark, data_dir), [ORDERS.topic]))
 
 
+@utc_job
 def product_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price and stock version of each product with the time range it was current."""
     log = only_topics(change_log(spark, data_dir), [PRODUCTS.topic])
     return cdc.version_history(log, PRODUCTS, ("price", "stock"))
 
 
+@utc_job
 def current_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily order metrics over the current orders rebuilt from the log (each order counted once)."""
     log = only_topics(change_log(spark, data_dir), [ORDERS.topic])
@@ -143,6 +156,7 @@ def current_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return commerce.daily_order_metrics(orders)
 
 
+@utc_job
 def publish_json_records(spark: SparkSession, data_dir: str, partitions: int = 6) -> DataFrame:
     """Orders rendered as JSON change records (key, value) for the orders topic."""
     orders = read_operational(spark, data_dir, "shop_orders", ORDERS)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rivulet.model import CUSTOMERS, ORDERS, PRODUCTS, TableSpec
 from rivulet.operators import commerce, quality
 from rivulet.operators.tables import global_rank
-from rivulet.runtime import fresh_folder, materialize
+from rivulet.runtime import fresh_folder, materialize, utc_job
 from rivulet.sources import csv_text
 from rivulet.sources.tables import read_operational, read_table
 
@@ -38,6 +38,7 @@ def converted(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return quality.conform(scanned(lines, spec), spec)
 
 
+@utc_job
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers files as rows of text fields named by their header."""
     lines = csv_text.files_with_prefix(load_lines(spark, data_dir), "customers-")
@@ -45,11 +46,13 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_text.scan(lines, CUSTOMERS.column_names)
 
 
+@utc_job
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders files' rows converted to the declared column types."""
     return converted(load_lines(spark, data_dir), ORDERS)
 
 
+@utc_job
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key and email values held by more than one distinct row of the load files."""
     lines = load_lines(spark, data_dir)
@@ -57,6 +60,7 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+@utc_job
 def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """NOT NULL and length violations per column of the load files, zero counts included."""
     lines = load_lines(spark, data_dir)
@@ -64,6 +68,7 @@ def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+@utc_job
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose customer appears on no customers line."""
     lines = load_lines(spark, data_dir)
@@ -73,6 +78,7 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.select("file", "line_no", "order_id", "customer_id")
 
 
+@utc_job
 def fill_customer_defaults(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULTS_AS_OF) -> DataFrame:
     """Customers lines with missing name, email and registration date filled with defaults."""
     customers = converted(load_lines(spark, data_dir), CUSTOMERS)
@@ -81,6 +87,7 @@ def fill_customer_defaults(spark: SparkSession, data_dir: str, as_of: dt.date =
     )
 
 
+@utc_job
 def register_new_customers(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULTS_AS_OF) -> DataFrame:
     """Customers of the load files whose email the shop does not know yet, with new ids.
 
@@ -104,6 +111,7 @@ def register_new_customers(spark: SparkSession, data_dir: str, as_of: dt.date =
     return commerce.fill_customer_defaults(with_ids, as_of).select("email", "customer_id", "name", "registration_date")
 
 
+@utc_job
 def csv_initial_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the CSV files into the operational tables; return loaded and rejected row counts per table.
 

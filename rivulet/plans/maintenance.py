@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from rivulet.runtime import fresh_folder
+from rivulet.runtime import fresh_folder, utc_job
 from rivulet.sinks import snapshots
 from rivulet.sources.tables import read_operational
 
@@ -27,6 +27,7 @@ def snapshot_operational(spark: SparkSession, data_dir: str, root: str | None =
     return snapshots.backup(spark, operational_tables(spark, data_dir), root)
 
 
+@utc_job
 def table_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the operational tables to a new timestamped snapshot; return its manifest."""
     return snapshot_operational(spark, data_dir)[1]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rivulet.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from rivulet.operators import commerce, ledger, tables
+from rivulet.runtime import utc_job
 from rivulet.sources.tables import read_operational, read_table
 
 
@@ -39,93 +40,111 @@ def _items(spark, d):
     return read_operational(spark, d, "shop_order_items", ORDER_ITEMS)
 
 
+@utc_job
 def daily_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and sales per UTC day of the orders table (batch form of the streaming metrics)."""
     return commerce.daily_order_metrics(_orders(spark, data_dir))
 
 
+@utc_job
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's total from its items (unit price times quantity) and its number of items."""
     return commerce.order_totals(_items(spark, data_dir))
 
 
+@utc_job
 def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with their orders, customers without orders included."""
     return commerce.customer_orders(_customers(spark, data_dir), _orders(spark, data_dir))
 
 
+@utc_job
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order items with their order's customer and date and their product's name, category and price."""
     return commerce.order_lines(_items(spark, data_dir), _orders(spark, data_dir), _products(spark, data_dir))
 
 
+@utc_job
 def price_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order items stamped with the product's current unit price."""
     return commerce.price_order_items(_items(spark, data_dir), _products(spark, data_dir))
 
 
+@utc_job
 def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that have no order items."""
     return commerce.orders_without_items(_orders(spark, data_dir), _items(spark, data_dir))
 
 
+@utc_job
 def price_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order items sold at a unit price other than the product's current price."""
     return commerce.price_drift(_items(spark, data_dir), _products(spark, data_dir))
 
 
+@utc_job
 def order_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose recorded total disagrees with their items, or that have no items."""
     return commerce.order_total_mismatch(_orders(spark, data_dir), _items(spark, data_dir))
 
 
+@utc_job
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: number of orders, total spent, first and last order dates."""
     return commerce.customer_lifetime_value(_customers(spark, data_dir), _orders(spark, data_dir))
 
 
+@utc_job
 def category_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and orders per product category and order day."""
     lines = commerce.order_lines(_items(spark, data_dir), _orders(spark, data_dir), _products(spark, data_dir))
     return commerce.category_daily_sales(lines)
 
 
+@utc_job
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest revenue over all order items."""
     return commerce.top_products_by_revenue(_items(spark, data_dir), _products(spark, data_dir), k=10)
 
 
+@utc_job
 def approx_daily_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct ordering customers per day (HyperLogLog++), with exact order counts."""
     return commerce.approx_daily_distinct_customers(_orders(spark, data_dir))
 
 
+@utc_job
 def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of order totals per month."""
     return commerce.approx_order_amount_quantiles(_orders(spark, data_dir))
 
 
+@utc_job
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly registration cohorts and how many of their customers ordered in each month."""
     return commerce.customer_cohorts(_customers(spark, data_dir), _orders(spark, data_dir))
 
 
+@utc_job
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock level after each requested change, floored at zero, opening at the earlier product copy."""
     moves = ledger.distinct_moves(read_table(spark, data_dir, "stock_moves"))
     return ledger.stock_ledger(moves, _prior_products(spark, data_dir))
 
 
+@utc_job
 def stockout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: how often stock changes emptied it, when it first ran out, and its final level."""
     return ledger.stockout_report(stock_ledger(spark, data_dir))
 
 
+@utc_job
 def top_by_key(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k orders with the highest order id."""
     return tables.top_by_key(_orders(spark, data_dir), "order_id", k)
 
 
+@utc_job
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 42) -> DataFrame:
     """A repeatable sample of up to n products."""
     return tables.sample_rows(_products(spark, data_dir), "product_id", n, seed)
@@ -134,6 +153,7 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 42
 NEW_ORDERS_FROM = dt.date(2024, 1, 1)
 
 
+@utc_job
 def assign_ids(spark: SparkSession, data_dir: str, new_from: dt.date = NEW_ORDERS_FROM) -> DataFrame:
     """Dense new order ids for orders dated on or after ``new_from``, following the earlier orders' ids.
 

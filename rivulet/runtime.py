@@ -9,6 +9,7 @@ temporary folder of its own.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -59,3 +60,20 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def utc_job(fn):
+    """Run a job with the session time zone set to UTC.
+
+    Business days, daily windows and landed timestamps are UTC throughout;
+    with the session in UTC, the timestamps a caller collects or writes show
+    those days as they are computed.
+    """
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        return fn(spark, *args, **kwargs)
+
+    return run

@@ -18,15 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RECORD_ID, TableSpec
 from rivulet.operators import cdc
 from rivulet.plans import avro_topics
-from rivulet.runtime import fresh_folder
+from rivulet.runtime import fresh_folder, utc_job
 from rivulet.sinks import versioned
-from rivulet.sources.tables import read_operational, table_path
+from rivulet.sources.tables import read_operational
 from rivulet.sources.topics import stream_records
 from rivulet.streaming import queries
 
 LANDED = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 
 
+@utc_job
 def log_stream(
     spark: SparkSession, data_dir: str, table: str = "change_records", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -59,26 +60,31 @@ def _land(spark: SparkSession, data_dir: str, spec: TableSpec, max_files: int |
     return spark.read.parquet(f"{run}/{spec.name}")
 
 
+@utc_job
 def ingest_customers(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Land the customers topic as an append-only table, registration date parsed."""
     return _land(spark, data_dir, CUSTOMERS, max_files)
 
 
+@utc_job
 def ingest_products(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Land the products topic as an append-only table; every update adds a row."""
     return _land(spark, data_dir, PRODUCTS, max_files)
 
 
+@utc_job
 def ingest_orders(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Land the orders topic as an append-only table, order date parsed to a timestamp."""
     return _land(spark, data_dir, ORDERS, max_files)
 
 
+@utc_job
 def ingest_order_items(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Land the order items topic unchanged as an append-only table."""
     return _land(spark, data_dir, ORDER_ITEMS, max_files)
 
 
+@utc_job
 def stream_daily_metrics(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Daily order metrics kept up to date from the orders topic, whole table replaced per micro-batch."""
     run = fresh_folder(spark, "order-metrics")
@@ -87,6 +93,8 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, max_files: int | No
     return versioned.read_latest(spark, f"{run}/order_metrics")
 
 
+@utc_job
+@utc_job
 def stream_watermark(
     spark: SparkSession, data_dir: str, output_mode: str = "update", max_files: int | None = None
 ) -> DataFrame:
@@ -100,6 +108,8 @@ def stream_watermark(
     return queries.read_metric_updates(spark, f"{run}/order_metrics", output_mode)
 
 
+@utc_job
+@utc_job
 def run_change_streams(
     spark: SparkSession, data_dir: str, previews: bool = False, max_files: int | None = None, out: str | None = None
 ) -> DataFrame:
@@ -144,6 +154,7 @@ def run_change_streams(
     return out
 
 
+@utc_job
 def stream_latest_state(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """The current products table kept up to date from the products topic, merged per micro-batch."""
     run = fresh_folder(spark, "products-state")
@@ -152,6 +163,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str, max_files: int | Non
     return cdc.current_rows(versioned.read_latest(spark, f"{run}/state"))
 
 
+@utc_job
 def stream_stock_ledger(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Stock levels maintained from requested moves arriving as a stream, late moves included.
 
@@ -168,6 +180,7 @@ def stream_stock_ledger(spark: SparkSession, data_dir: str, max_files: int | Non
     return versioned.read_latest(spark, f"{run}/ledger")
 
 
+@utc_job
 def stream_price_order_items(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Order items from the items topic stamped with the current product price."""
     run = fresh_folder(spark, "priced-items")
@@ -177,6 +190,7 @@ def stream_price_order_items(spark: SparkSession, data_dir: str, max_files: int
     return spark.read.parquet(f"{run}/items").drop("batch")
 
 
+@utc_job
 def ingest_avro_orders(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Land the Avro orders topic: decoded rows to an append-only table, undecodable records to a
     dead-letter table with their bytes and reason. Returns the landed table."""
