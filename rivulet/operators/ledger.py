@@ -32,7 +32,12 @@ def stock_ledger(moves: DataFrame, opening: DataFrame, bucket: str = "hour") ->
     ``moves``: move_id, product_id, moved_at, delta (already distinct).
     ``opening``: product_id, stock, the level before the first move (0 when absent).
     """
-    rows = moves.withColumn("_bucket", F.date_trunc(bucket, "moved_at"))
+    # Rows without a product or time take no part. Filtering here, where the
+    # bucket is made, gives both uses of ``rows`` the same plan, so Spark
+    # shuffles and sorts the moves once and reuses the exchange.
+    rows = moves.withColumn("_bucket", F.date_trunc(bucket, "moved_at")).where(
+        F.col("product_id").isNotNull() & F.col("_bucket").isNotNull()
+    )
     local = Window.partitionBy("product_id", "_bucket").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_s", F.sum(F.col("delta").cast("long")).over(local))
     rows = rows.withColumn("_m", F.min("_s").over(local))
