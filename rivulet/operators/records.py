@@ -163,3 +163,16 @@ def decoded(frames: DataFrame, spec: TableSpec) -> DataFrame:
         .dropDuplicates(RECORD_ID)
     )
 
+
+
+def daily_volume(frames: DataFrame) -> DataFrame:
+    """Per (topic, UTC day of the record timestamp): distinct records, tombstones, distinct keys."""
+    distinct = frames.select(
+        "topic", "partition", "offset", "key", F.col("value").isNull().alias("_tomb"),
+        utc_date(F.col("timestamp").cast("timestamp")).alias("day"),
+    ).dropDuplicates(RECORD_ID)
+    return distinct.groupBy("topic", "day").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("_tomb").alias("tombstones"),
+        F.countDistinct("key").alias("keys"),
+    )

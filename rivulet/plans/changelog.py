@@ -180,3 +180,9 @@ def landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.land(change_log(spark, data_dir), ORDERS)
 
 
+
+
+@utc_job
+def daily_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and UTC day of the record time: distinct records, tombstones and distinct keys."""
+    return records.daily_volume(change_log(spark, data_dir, decoding=False))

@@ -171,3 +171,27 @@ def assign_ids(spark: SparkSession, data_dir: str, new_from: dt.date = NEW_ORDER
         existing, new_rows, "order_id", ["order_date", "customer_id", "total_amount", "old_order_id"]
     )
     return ranked.select("old_order_id", "new_id")
+
+
+@utc_job
+def product_stock_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: the shop's current stock beside the level its requested moves lead to.
+
+    ``ledger_stock`` is the level after the product's last move (floored at
+    zero after each move, opening at the earlier products copy), or the
+    opening stock when it has no moves; ``difference`` is shop minus ledger.
+    One row per product known to the shop, the earlier copy or the moves.
+    """
+    final = ledger.stockout_report(stock_ledger(spark, data_dir)).select(
+        "product_id", F.col("final_level").alias("_final")
+    )
+    shop = _products(spark, data_dir).select("product_id", F.col("stock").alias("shop_stock"))
+    prior = _prior_products(spark, data_dir).select("product_id", F.col("stock").alias("_open"))
+    joined = shop.join(prior, "product_id", "full_outer").join(final, "product_id", "full_outer")
+    ledger_stock = F.coalesce(F.col("_final"), F.col("_open"))
+    return joined.select(
+        "product_id",
+        "shop_stock",
+        ledger_stock.alias("ledger_stock"),
+        (F.col("shop_stock") - ledger_stock).alias("difference"),
+    )

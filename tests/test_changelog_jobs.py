@@ -10,6 +10,7 @@ from rivulet.sources.topics import read_records
 from tests.compare import compare_with_sql, duck
 
 JOBS = {
+    "daily_topic_volume": changelog.daily_topic_volume,
     "cdc_tombstones": changelog.cdc_tombstones,
     "cdc_latest_state": changelog.cdc_latest_state,
     "upsert_latest_state": changelog.upsert_latest_state,
