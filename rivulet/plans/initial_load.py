@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.model import CUSTOMERS, ORDERS, PRODUCTS, TableSpec
 from rivulet.operators import commerce, quality
 from rivulet.operators.tables import global_rank
-from rivulet.runtime import fresh_folder, materialize, utc_job
+from rivulet.runtime import fresh_folder, utc_job
 from rivulet.sources import csv_text
 from rivulet.sources.tables import read_operational, read_table
 
@@ -127,20 +128,23 @@ def csv_initial_load(spark: SparkSession, data_dir: str, target: str | None = No
     for spec in LOAD_ORDER:
         csv_text.require_rows(csv_text.files_with_prefix(lines, f"{spec.name}-"), f"{spec.name} files")
     loaded: dict[str, DataFrame] = {}
+    counts = []
     for spec in LOAD_ORDER:
         marked = quality.mark_rejections(quality.distinct_rows(converted(lines, spec), spec), spec)
         for column, parent, parent_column in spec.foreign_keys:
             if parent in loaded:
                 marked = quality.reject_orphans(marked, column, loaded[parent], parent_column)
-        marked = materialize(marked, spark, f"load-{spec.name}")
-        marked.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{target}/{spec.name}")
-        marked.where(F.col("reason").isNotNull()).write.parquet(f"{target}/quarantine/{spec.name}")
+        # Both outputs and the counts come from one evaluation of the checks;
+        # a lost cached block is recomputed from the plan.
+        marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            marked.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{target}/{spec.name}")
+            marked.where(F.col("reason").isNotNull()).write.parquet(f"{target}/quarantine/{spec.name}")
+            c = marked.agg(
+                F.count_if(F.col("reason").isNull()).alias("loaded"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
+            ).first()
+        finally:
+            marked.unpersist()
+        counts.append((spec.name, c.loaded, c.rejected))
         loaded[spec.name] = spark.read.parquet(f"{target}/{spec.name}")
-    counts = [
-        spark.read.parquet(f"{target}/{s.name}")
-        .agg(F.count(F.lit(1)).alias("loaded_rows"))
-        .crossJoin(spark.read.parquet(f"{target}/quarantine/{s.name}").agg(F.count(F.lit(1)).alias("rejected_rows")))
-        .select(F.lit(s.name).alias("table_name"), "loaded_rows", "rejected_rows")
-        for s in LOAD_ORDER
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    return spark.createDataFrame(counts, "table_name string, loaded_rows bigint, rejected_rows bigint")
