@@ -4,26 +4,30 @@ A field is either quoted (it starts with a double quote, runs to the
 matching quote, may contain commas, and a doubled quote inside stands for
 one quote) or plain (everything up to the next comma, spaces included).
 Splitting runs as a Java regular expression inside the JVM, so no row
-crosses into Python.
+crosses into Python. The expressions are written as SQL text so that a
+whole field rule is built with one call; use them with ``F.expr``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # One field and its leading separator: a quoted field, or any run of non-commas.
 FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
+_SPLIT = "regexp_extract_all({line}, '{pattern}', 1)"
+_UNQUOTE = (
+    "nullif(CASE WHEN length({f}) >= 2 AND startswith({f}, '\"') AND endswith({f}, '\"') "
+    "THEN replace(substring({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END, '')"
+)
+
+
+def _sql_literal(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
 
-def split_fields(line: Column) -> Column:
-    """Array of raw field texts of one line (quoted fields still quoted)."""
-    return F.regexp_extract_all(line, F.lit(FIELD), 1)
+def split_fields_sql(line: str) -> str:
+    return _SPLIT.format(line=line, pattern=_sql_literal(FIELD))
 
 
-def unquote(field: Column) -> Column:
-    """A quoted field's inner text with doubled quotes undone; plain fields unchanged; empty is NULL."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.regexp_replace(field, r'^"|"$', ""), '""', '"')
-    text = F.when(quoted, inner).otherwise(field)
-    return F.when(F.length(text) > 0, text)
+def unquote_sql(field: str) -> str:
+    """SQL text: a quoted field's inner text with doubled quotes undone; plain fields unchanged; empty is NULL."""
+    return _UNQUOTE.format(f=field)

@@ -7,6 +7,7 @@ load can reject bad rows instead of failing half way (a distributed write
 commits per partition, not per table).
 
 Conversion never fails a job: a value that does not convert becomes NULL.
+Conversion rules are SQL text, so a whole rule is built with one call.
 """
 
 from __future__ import annotations
@@ -17,29 +18,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.functions.dates import parse_iso_date
 from rivulet.model import TableSpec
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_STRIPPED = "nullif(trim({c}), '')"
+_CONVERT_SQL = {
+    "bigint": "CASE WHEN {s} RLIKE '^-?[0-9]+$' THEN try_cast({s} AS BIGINT) END",
+    "int": "CASE WHEN {s} RLIKE '^-?[0-9]+$' THEN try_cast({s} AS INT) END",
+    "double": "CASE WHEN {s} RLIKE '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$' THEN try_cast({s} AS DOUBLE) END",
+    "date": "CASE WHEN {s} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_to_date({s}, 'yyyy-MM-dd') END",
+    "string": "{s}",
+}
 
 
-def convert(text: Column, dtype: T.DataType) -> Column:
-    """Stripped text to a declared type; NULL when empty or not convertible."""
-    s = F.trim(text)
-    s = F.when(F.length(s) > 0, s)
-    if isinstance(dtype, (T.LongType, T.IntegerType)):
-        return F.when(s.rlike(INTEGER_TEXT), s.try_cast(dtype))
-    if isinstance(dtype, T.DoubleType):
-        return F.when(s.rlike(DECIMAL_TEXT), s.try_cast(dtype))
-    if isinstance(dtype, T.DateType):
-        return parse_iso_date(s)
-    return s
+def convert_sql(column: str, dtype: T.DataType) -> str:
+    """SQL text converting a text column to ``dtype``: stripped of spaces, empty is NULL,
+    ids and stock must be plain integers in range, amounts plain decimals with a dot,
+    dates exactly yyyy-MM-dd naming a real day; anything else is NULL."""
+    stripped = _STRIPPED.format(c=f"`{column}`")
+    return _CONVERT_SQL[dtype.simpleString()].format(s=stripped)
 
 
 def conform(rows: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
     """The spec's columns converted from text, plus the ``keep`` columns; other columns dropped."""
-    return rows.select(*keep, *[convert(F.col(c.name), c.dtype).alias(c.name) for c in spec.columns])
+    return rows.select(*keep, *[F.expr(convert_sql(c.name, c.dtype)).alias(c.name) for c in spec.columns])
 
 
 def distinct_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:

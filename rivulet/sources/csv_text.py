@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.csv_fields import split_fields, unquote
+from rivulet.functions.csv_fields import split_fields_sql, unquote_sql
 
 
 class EmptyInputError(ValueError):
@@ -50,14 +50,14 @@ def scan(lines: DataFrame, columns: list[str]) -> DataFrame:
     Empty lines give no row; repeated lines give repeated rows.
     """
     headers = lines.where(F.col("line_no") == 1).select(
-        "file", F.transform(split_fields(F.col("line")), unquote).alias("_header")
+        "file", F.expr(f"transform({split_fields_sql('line')}, h -> {unquote_sql('h')})").alias("_header")
     )
     data = lines.where((F.col("line_no") > 1) & (F.length("line") > 0)).select(
-        "file", "line_no", split_fields(F.col("line")).alias("_fields")
+        "file", "line_no", F.expr(split_fields_sql("line")).alias("_fields")
     )
     joined = data.join(headers, "file", "left")
     out = [F.col("file"), F.col("line_no")]
     for name in columns:
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        out.append(F.when(pos > 0, unquote(F.get(F.col("_fields"), pos - 1))).alias(name))
+        field = f"get(_fields, array_position(_header, '{name}') - 1)"
+        out.append(F.expr(f"CASE WHEN array_position(_header, '{name}') > 0 THEN {unquote_sql(field)} END").alias(name))
     return joined.select(*out)

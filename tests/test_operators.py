@@ -118,10 +118,10 @@ def test_conversion_rules(spark):
     from pyspark.sql import types as T
 
     got = df.select(
-        quality.convert(F.col("i"), T.LongType()).alias("i"),
-        quality.convert(F.col("d"), T.DoubleType()).alias("d"),
-        quality.convert(F.col("t"), T.DateType()).alias("t"),
-        quality.convert(F.col("s"), T.IntegerType()).alias("s"),
+        F.expr(quality.convert_sql("i", T.LongType())).alias("i"),
+        F.expr(quality.convert_sql("d", T.DoubleType())).alias("d"),
+        F.expr(quality.convert_sql("t", T.DateType())).alias("t"),
+        F.expr(quality.convert_sql("s", T.IntegerType())).alias("s"),
     ).collect()
     assert [tuple(r) for r in got] == [(12, None, None, None), (-3, 2.5, dt.date(2023, 2, 28), None), (None, None, None, 7)]
 
