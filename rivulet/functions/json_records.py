@@ -8,8 +8,10 @@ A value that is not one JSON object, an empty value and a tombstone give
 NULL in every data column.
 
 Date columns accept text ``yyyy-MM-dd`` naming a real day or a JSON integer
-counting days since 1970-01-01. The date field is parsed as a VARIANT so
-that a JSON integer can be told apart from the same digits sent as text.
+counting days since 1970-01-01. Date and text fields are parsed as VARIANT
+so that their JSON type can be checked: a JSON integer is told apart from
+the same digits sent as text, and a number or object sent for a text
+column is NULL rather than its JSON text.
 """
 
 from __future__ import annotations
@@ -28,11 +30,12 @@ MAX_EPOCH_DAY = 2_932_896
 CORRUPT = "_corrupt_record"
 
 
+def _as_variant(spec: TableSpec, column) -> bool:
+    return column.name in spec.date_columns or isinstance(column.dtype, T.StringType)
+
+
 def wire_schema(spec: TableSpec, *, corrupt_column: bool = False) -> T.StructType:
-    fields = [
-        T.StructField(c.name, T.VariantType() if c.name in spec.date_columns else c.dtype, True)
-        for c in spec.columns
-    ]
+    fields = [T.StructField(c.name, T.VariantType() if _as_variant(spec, c) else c.dtype, True) for c in spec.columns]
     if corrupt_column:
         fields.append(T.StructField(CORRUPT, T.StringType(), True))
     return T.StructType(fields)
@@ -50,6 +53,27 @@ def json_date(v: Column) -> Column:
     return F.coalesce(from_days, from_text)
 
 
+def json_text(v: Column) -> Column:
+    """A VARIANT holding a JSON string, as text; NULL for any other JSON type."""
+    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
+
+
+def mistyped(v: Column, allowed: tuple[str, ...]) -> Column:
+    """True when a VARIANT field is present with a JSON type outside ``allowed`` (JSON null is allowed)."""
+    return v.isNotNull() & ~F.schema_of_variant(v).isin(*allowed, "VOID")
+
+
+def wrong_variant_types(parsed: Column, spec: TableSpec) -> Column:
+    """True when a date field is neither text nor an integer, or a text field is not a JSON string."""
+    out = F.lit(False)
+    for c in spec.columns:
+        if c.name in spec.date_columns:
+            out = out | mistyped(parsed.getField(c.name), ("STRING", "BIGINT"))
+        elif isinstance(c.dtype, T.StringType):
+            out = out | mistyped(parsed.getField(c.name), ("STRING",))
+    return out
+
+
 def value_text(value: Column) -> Column:
     return value.cast("string")
 
@@ -72,7 +96,11 @@ def decoded_columns(parsed: Column, spec: TableSpec) -> list[Column]:
     out = []
     for c in spec.columns:
         field = parsed.getField(c.name)
-        out.append((json_date(field) if c.name in spec.date_columns else field).alias(c.name))
+        if c.name in spec.date_columns:
+            field = json_date(field)
+        elif isinstance(c.dtype, T.StringType):
+            field = json_text(field)
+        out.append(field.alias(c.name))
     return out
 
 

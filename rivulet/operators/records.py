@@ -20,6 +20,7 @@ from rivulet.functions.json_records import (
     key_id,
     parse_value,
     value_text,
+    wrong_variant_types,
 )
 from rivulet.model import ORDERS, RECORD_ID, SPECS, TableSpec
 
@@ -27,12 +28,8 @@ from rivulet.model import ORDERS, RECORD_ID, SPECS, TableSpec
 def landed_columns(parsed, spec: TableSpec) -> list:
     """The entity's columns as landed: decoded, with dates as 00:00 UTC timestamps."""
     out = []
-    for c in spec.columns:
-        field = parsed.getField(c.name)
-        if c.name in spec.date_columns:
-            out.append(utc_midnight(json_date(field)).alias(c.name))
-        else:
-            out.append(field.alias(c.name))
+    for name, c in zip(spec.column_names, decoded_columns(parsed, spec)):
+        out.append(utc_midnight(c).alias(name) if name in spec.date_columns else c)
     return out
 
 
@@ -64,7 +61,7 @@ def split_dead_letter(frames: DataFrame, spec: TableSpec, required: tuple[str, .
     required = required or (spec.key,)
     parsed = parse_value(F.col("value"), spec, corrupt_column=True)
     topic = frames.where((F.col("topic") == spec.topic) & F.col("value").isNotNull())
-    bad = parsed.isNull() | parsed.getField(CORRUPT).isNotNull()
+    bad = parsed.isNull() | parsed.getField(CORRUPT).isNotNull() | wrong_variant_types(parsed, spec)
     for name in required:
         bad = bad | parsed.getField(name).isNull()
     marked = topic.select("topic", "partition", "offset", bad.alias("_bad"), parsed.alias("_p"), "value")

@@ -23,3 +23,4 @@ WHERE j IS NULL
    OR CASE WHEN json_type(j, '$.order_id') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(j, '$.order_id') AS BIGINT) END IS NULL
    OR (t_c IS NOT NULL AND t_c <> 'NULL' AND (t_c NOT IN ('UBIGINT', 'BIGINT') OR CASE WHEN json_type(j, '$.customer_id') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(j, '$.customer_id') AS BIGINT) END IS NULL))
    OR (t_a IS NOT NULL AND t_a <> 'NULL' AND t_a NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE'))
+   OR (t_d IS NOT NULL AND t_d <> 'NULL' AND t_d NOT IN ('VARCHAR', 'UBIGINT', 'BIGINT'))

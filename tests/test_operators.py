@@ -168,3 +168,27 @@ def test_advancing_the_ledger_equals_a_full_recompute(spark):
         ledger_now = spark.createDataFrame(ledger_now.collect(), ledger_now.schema)
     full = ledger.stock_ledger(spark.createDataFrame(rows, schema), opening).select(LEDGER_COLUMNS)
     assert sorted(ledger_now.collect()) == sorted(full.collect())
+
+
+def test_json_fields_of_the_wrong_type_are_null_alone(spark):
+    from rivulet.model import CUSTOMERS
+    from rivulet.operators import records
+
+    # Made-up customer records: a number for a text field, a quoted id, an epoch-day date, junk.
+    values = [
+        '{"customer_id":5,"name":123,"email":"a@x","registration_date":19389}',
+        '{"customer_id":"6","name":"Ann","email":"b@x","registration_date":"2023-02-30"}',
+        '{"customer_id":7,"name":"Łucja","email":{"x":1},"registration_date":"2023-02-01","extra":1}',
+        "not json",
+    ]
+    frames = spark.createDataFrame(
+        [(b'{"customer_id":1}', v.encode(), CUSTOMERS.topic, 0, i, ts(1), 0) for i, v in enumerate(values)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    got = {r.offset: (r.customer_id, r.name, r.email, r.registration_date) for r in records.land(frames, CUSTOMERS).collect()}
+    assert got == {
+        0: (5, None, "a@x", dt.datetime(2023, 2, 1)),
+        1: (None, "Ann", "b@x", None),
+        2: (7, "Łucja", None, dt.datetime(2023, 2, 1)),
+        3: (None, None, None, None),
+    }
