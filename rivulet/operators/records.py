@@ -33,19 +33,20 @@ def landed_columns(parsed, spec: TableSpec) -> list:
     return out
 
 
-def land(frames: DataFrame, spec: TableSpec, *, dedupe: bool = True) -> DataFrame:
-    """Decode one topic's records into landed rows with their partition and offset.
+def landed_rows(frames: DataFrame, spec: TableSpec) -> DataFrame:
+    """One topic's records decoded for landing, with their identity (topic, partition, offset).
 
     Tombstones and undecodable values give rows whose data columns are all
-    NULL; nothing is merged, so every update of a key adds a row.
+    NULL; nothing is merged, so every update of a key adds a row. Replayed
+    copies are still present.
     """
     parsed = parse_value(F.col("value"), spec)
-    rows = frames.where(F.col("topic") == spec.topic).select(
-        *landed_columns(parsed, spec), "topic", "partition", "offset"
-    )
-    if dedupe:
-        rows = rows.dropDuplicates(RECORD_ID)
-    return rows.drop("topic")
+    return frames.where(F.col("topic") == spec.topic).select(*landed_columns(parsed, spec), *RECORD_ID)
+
+
+def land(frames: DataFrame, spec: TableSpec) -> DataFrame:
+    """Landed rows of one topic, each record identity once, with partition and offset."""
+    return landed_rows(frames, spec).dropDuplicates(RECORD_ID).drop("topic")
 
 
 def split_dead_letter(frames: DataFrame, spec: TableSpec, required: tuple[str, ...] | None = None) -> DataFrame:

@@ -39,9 +39,7 @@ def _trigger(writer, trigger: dict | None):
 
 def distinct_landed(frames: DataFrame, spec: TableSpec) -> DataFrame:
     """One topic's records decoded for landing, each record identity once."""
-    rows = records.land(frames, spec, dedupe=False)
-    rows = rows.withColumn("topic", F.lit(spec.topic))
-    return rows.dropDuplicates(RECORD_ID).drop("topic")
+    return records.landed_rows(frames, spec).dropDuplicates(RECORD_ID).drop("topic")
 
 
 def start_landing(
@@ -82,7 +80,7 @@ def start_preview(
 
 def daily_metrics_stream(frames: DataFrame) -> DataFrame:
     """Daily order metrics over the distinct orders records, with a one-day watermark on the order date."""
-    rows = records.land(frames, ORDERS, dedupe=False).withColumn("topic", F.lit(ORDERS.topic))
+    rows = records.landed_rows(frames, ORDERS)
     # The watermark is declared after the dedupe: a watermarked dedupe would
     # drop records older than the watermark before they reach the aggregate.
     rows = rows.dropDuplicates(RECORD_ID).withWatermark("order_date", DAY_WATERMARK)
