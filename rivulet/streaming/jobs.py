@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RECORD_ID, TableSpec
-from rivulet.operators import cdc
+from rivulet.operators import cdc, records
 from rivulet.plans import avro_topics
 from rivulet.runtime import fresh_folder, utc_job
 from rivulet.sinks import versioned
@@ -136,7 +136,7 @@ def run_change_streams(
         )
         if previews:
             for spec in LANDED:
-                landed = queries.distinct_landed(log_stream(spark, data_dir, max_files_per_trigger=max_files), spec)
+                landed = records.land(log_stream(spark, data_dir, max_files_per_trigger=max_files), spec)
                 started.append(queries.start_preview(landed))
             metrics = queries.daily_metrics_stream(log_stream(spark, data_dir, max_files_per_trigger=max_files))
             started.append(queries.start_preview(metrics, output_mode="complete"))

@@ -37,11 +37,6 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def distinct_landed(frames: DataFrame, spec: TableSpec) -> DataFrame:
-    """One topic's records decoded for landing, each record identity once."""
-    return records.landed_rows(frames, spec).dropDuplicates(RECORD_ID).drop("topic")
-
-
 def start_landing(
     frames: DataFrame,
     spec: TableSpec,
@@ -54,7 +49,7 @@ def start_landing(
 ) -> StreamingQuery:
     """Land one topic as an append-only table: decoded rows with partition and offset."""
     writer = (
-        distinct_landed(frames, spec)
+        records.land(frames, spec)
         .writeStream.format(fmt)
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -258,7 +253,7 @@ def start_priced_items(
     Each micro-batch is joined with the products table (salted on hot
     products) and written to ``path/batch=<id>``, replaced if replayed.
     """
-    items = distinct_landed(frames, ORDER_ITEMS)
+    items = records.land(frames, ORDER_ITEMS)
 
     def price_batch(df: DataFrame, batch_id: int) -> None:
         stamp_prices(df, products).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
