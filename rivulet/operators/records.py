@@ -33,15 +33,16 @@ def landed_columns(parsed, spec: TableSpec) -> list:
     return out
 
 
-def landed_rows(frames: DataFrame, spec: TableSpec) -> DataFrame:
-    """One topic's records decoded for landing, with their identity (topic, partition, offset).
+def landed_rows(frames: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One topic's records decoded for landing, with their identity (topic, partition, offset)
+    and any ``keep`` columns of the frames.
 
     Tombstones and undecodable values give rows whose data columns are all
     NULL; nothing is merged, so every update of a key adds a row. Replayed
     copies are still present.
     """
     parsed = parse_value(F.col("value"), spec)
-    return frames.where(F.col("topic") == spec.topic).select(*landed_columns(parsed, spec), *RECORD_ID)
+    return frames.where(F.col("topic") == spec.topic).select(*landed_columns(parsed, spec), *RECORD_ID, *keep)
 
 
 def land(frames: DataFrame, spec: TableSpec) -> DataFrame:
