@@ -28,10 +28,32 @@ LANDED = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 
 
 @utc_job
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def table_stream(spark: SparkSession, data_dir: str, table: str, schema, max_files: int | None = None) -> DataFrame:
+    """A table of ``data_dir`` as a stream of its files: the files of ``<table>.parquet``
+    when that is a folder, else the files ``<table>*.parquet`` in ``data_dir``."""
+    folder = f"{data_dir.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    if _is_folder(spark, folder):
+        return reader.option("recursiveFileLookup", "true").parquet(folder)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(data_dir)
+
+
 def log_stream(
     spark: SparkSession, data_dir: str, table: str = "change_records", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Record frames of ``<data_dir>/<table>*.parquet`` as a stream, files in arrival order."""
+    """Record frames of a log table of ``data_dir`` as a stream, files in arrival order."""
+    folder = f"{data_dir.rstrip('/')}/{table}.parquet"
+    if _is_folder(spark, folder):
+        return stream_records(spark, folder, recursive=True, max_files_per_trigger=max_files_per_trigger)
     return stream_records(spark, data_dir, glob=f"{table}*.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
@@ -169,11 +191,9 @@ def stream_stock_ledger(spark: SparkSession, data_dir: str, max_files: int | Non
 
     ``max_files`` limits the files per micro-batch, as in the other streaming jobs."""
     run = fresh_folder(spark, "stock-ledger")
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/stock_moves*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "stock_moves*.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    moves = reader.parquet(data_dir)
+    folder = f"{data_dir.rstrip('/')}/stock_moves.parquet"
+    schema = spark.read.parquet(folder if _is_folder(spark, folder) else f"{data_dir.rstrip('/')}/stock_moves*.parquet").schema
+    moves = table_stream(spark, data_dir, "stock_moves", schema, max_files)
     opening = read_operational(spark, data_dir, "prior_products", PRODUCTS)
     q = queries.start_stock_ledger(moves, opening, run, f"{run}/checkpoints/ledger")
     await_all(spark, [q])
