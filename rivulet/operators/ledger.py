@@ -70,3 +70,17 @@ def stockout_report(ledger: DataFrame) -> DataFrame:
         F.min(F.when(F.col("level_after") == 0, pos)).getField("moved_at").alias("first_zero_at"),
         F.max_by("level_after", pos).alias("final_level"),
     )
+
+
+def daily_movement(moves: DataFrame) -> DataFrame:
+    """Per product and UTC day: units sold (moves of -1 to -3), written off (-4 and below),
+    restocked (positive moves), and the net change."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("moved_at") / F.lit(86_400_000_000)).cast("int"))
+    d = F.col("delta")
+    return moves.groupBy("product_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("moves"),
+        F.coalesce(F.sum(F.when((d < 0) & (d >= -3), -d)), F.lit(0)).cast("long").alias("sold"),
+        F.coalesce(F.sum(F.when(d < -3, -d)), F.lit(0)).cast("long").alias("written_off"),
+        F.coalesce(F.sum(F.when(d > 0, d)), F.lit(0)).cast("long").alias("restocked"),
+        F.sum(d).cast("long").alias("net_change"),
+    )

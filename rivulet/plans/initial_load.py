@@ -148,3 +148,19 @@ def csv_initial_load(spark: SparkSession, data_dir: str, target: str | None = No
         counts.append((spec.name, c.loaded, c.rejected))
         loaded[spec.name] = spark.read.parquet(f"{target}/{spec.name}")
     return spark.createDataFrame(counts, "table_name string, loaded_rows bigint, rejected_rows bigint")
+
+
+@utc_job
+def email_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails of the customers files that are equal once lower-cased but differ as written.
+
+    The database's unique email is case-sensitive, so such emails load as
+    different customers; one row per lower-cased email with the distinct
+    spellings (sorted) and the number of distinct converted rows using them.
+    """
+    customers = quality.distinct_rows(converted(load_lines(spark, data_dir), CUSTOMERS), CUSTOMERS)
+    spelled = customers.where(F.col("email").isNotNull()).withColumn("email_key", F.lower("email"))
+    groups = spelled.groupBy("email_key").agg(
+        F.array_sort(F.collect_set("email")).alias("spellings"), F.count(F.lit(1)).alias("rows")
+    )
+    return groups.where(F.size("spellings") > 1)

@@ -195,3 +195,9 @@ def product_stock_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         ledger_stock.alias("ledger_stock"),
         (F.col("shop_stock") - ledger_stock).alias("difference"),
     )
+
+
+@utc_job
+def daily_stock_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and UTC day of the requested moves: sales, write-offs, restocks and net change."""
+    return ledger.daily_movement(ledger.distinct_moves(read_table(spark, data_dir, "stock_moves")))

@@ -6,6 +6,7 @@ from rivulet.plans import reference_sql, shop
 from tests.compare import compare_with_sql, duck
 
 JOBS = {
+    "daily_stock_movement": shop.daily_stock_movement,
     "product_stock_reconcile": shop.product_stock_reconcile,
     "daily_order_metrics": shop.daily_order_metrics,
     "order_totals": shop.order_totals,
