@@ -152,15 +152,25 @@ def csv_initial_load(spark: SparkSession, data_dir: str, target: str | None = No
 
 @utc_job
 def email_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emails of the customers files that are equal once lower-cased but differ as written.
+    """Emails of the customers files and of the shop that are equal once lower-cased but spelled differently.
 
-    The database's unique email is case-sensitive, so such emails load as
-    different customers; one row per lower-cased email with the distinct
-    spellings (sorted) and the number of distinct converted rows using them.
+    The database's unique email is case-sensitive, so such an email loads
+    (or registers) as a second customer. One row per lower-cased email with
+    its distinct spellings (sorted), the number of distinct file rows and
+    of shop customers using it.
     """
-    customers = quality.distinct_rows(converted(load_lines(spark, data_dir), CUSTOMERS), CUSTOMERS)
-    spelled = customers.where(F.col("email").isNotNull()).withColumn("email_key", F.lower("email"))
-    groups = spelled.groupBy("email_key").agg(
-        F.array_sort(F.collect_set("email")).alias("spellings"), F.count(F.lit(1)).alias("rows")
+    files = quality.distinct_rows(converted(load_lines(spark, data_dir), CUSTOMERS), CUSTOMERS)
+    shop = read_operational(spark, data_dir, "shop_customers", CUSTOMERS)
+    emails = files.select("email", F.lit(1).alias("_file"), F.lit(0).alias("_shop")).unionByName(
+        shop.select("email", F.lit(0).alias("_file"), F.lit(1).alias("_shop"))
+    )
+    groups = (
+        emails.where(F.col("email").isNotNull())
+        .groupBy(F.lower("email").alias("email_key"))
+        .agg(
+            F.array_sort(F.collect_set("email")).alias("spellings"),
+            F.sum("_file").cast("long").alias("file_rows"),
+            F.sum("_shop").cast("long").alias("shop_rows"),
+        )
     )
     return groups.where(F.size("spellings") > 1)
