@@ -149,23 +149,35 @@ def start_latest_state(
     checkpoint: str,
     *,
     trigger: dict | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Keep a current-state table up to date, merging each micro-batch of one topic's records.
 
-    Version ``b + 1`` is always computed from version ``b``, so a replayed
-    micro-batch produces the same table again.
+    With ``fmt="parquet"`` version ``b + 1`` under ``base`` is always computed
+    from version ``b``, so a replayed micro-batch produces the same table
+    again. With ``fmt="delta"`` the batch's per-key winners are merged into
+    the Delta table at ``base`` in place (``rivulet.sinks.delta_state``).
     """
     spark = frames.sparkSession
     topic = frames.where(F.col("topic") == spec.topic)
+    empty = cdc.state_with_deletes(spark.createDataFrame([], frames.schema), spec)
+
+    if fmt == "delta":
+        from rivulet.sinks import delta_state
+
+        delta_state.create_if_missing(spark, base, empty)
+
+        def merge_batch(df: DataFrame, batch_id: int) -> None:
+            delta_state.merge_winners(spark, base, cdc.state_with_deletes(df, spec), spec.key)
+
+    else:
 
-    def merge_batch(df: DataFrame, batch_id: int) -> None:
-        previous = versioned.version_path(base, batch_id)
-        state = spark.read.parquet(previous)
-        versioned.write_version(cdc.merge_state(state, df, spec), base, batch_id + 1)
+        def merge_batch(df: DataFrame, batch_id: int) -> None:
+            state = spark.read.parquet(versioned.version_path(base, batch_id))
+            versioned.write_version(cdc.merge_state(state, df, spec), base, batch_id + 1)
 
-    empty = cdc.state_with_deletes(frames.sparkSession.createDataFrame([], frames.schema), spec)
-    if versioned.latest_version(spark, base) is None:
-        versioned.write_version(empty, base, 0)
+        if versioned.latest_version(spark, base) is None:
+            versioned.write_version(empty, base, 0)
     writer = topic.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
