@@ -185,10 +185,10 @@ def start_latest_state(
 LEDGER_COLUMNS = ["move_id", "product_id", "moved_at", "delta", "level_after"]
 
 
-def advance_ledger(
+def recompute_touched(
     previous: DataFrame, all_moves: DataFrame, new_moves: DataFrame, opening: DataFrame
-) -> DataFrame:
-    """The ledger after ``new_moves`` arrive.
+) -> tuple[DataFrame, DataFrame]:
+    """(final rows, recomputed rows) of the ledger after ``new_moves`` arrive.
 
     For each product the new moves touch, rows before its earliest new move
     (by moved_at, move_id) are final; the rest is recomputed from the level
@@ -212,7 +212,14 @@ def advance_ledger(
         .select("product_id", F.coalesce("_last", "_open", F.lit(0)).alias("stock"))
     )
     redo = all_moves.join(first_new, "product_id").where(pos >= F.col("_from")).drop("_from")
-    fresh = ledger.stock_ledger(redo, restart).select(LEDGER_COLUMNS)
+    return kept, ledger.stock_ledger(redo, restart).select(LEDGER_COLUMNS)
+
+
+def advance_ledger(
+    previous: DataFrame, all_moves: DataFrame, new_moves: DataFrame, opening: DataFrame
+) -> DataFrame:
+    """The whole ledger after ``new_moves`` arrive (see ``recompute_touched``)."""
+    kept, fresh = recompute_touched(previous, all_moves, new_moves, opening)
     return kept.unionByName(fresh)
 
 
@@ -223,38 +230,53 @@ def start_stock_ledger(
     checkpoint: str,
     *,
     trigger: dict | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Maintain stock levels from a stream of requested moves, late moves included.
 
     Each micro-batch brings moves not seen before (a streaming dedupe on
-    move_id); they are kept under ``base/moves`` and the ledger's next
-    version is ``advance_ledger`` of the previous one. Version ``b + 1`` is
-    computed from version ``b`` and the moves of batches up to ``b``, so a
-    replayed micro-batch writes the same version again.
+    move_id); they are kept under ``base/moves``. With ``fmt="parquet"`` the
+    ledger's version ``b + 1`` is ``advance_ledger`` of version ``b`` and the
+    moves of batches up to ``b``, so a replayed micro-batch writes the same
+    version again. With ``fmt="delta"`` only the recomputed rows are merged
+    into the Delta table ``base/ledger`` by move_id.
     """
     spark = moves.sparkSession
     distinct = moves.select(
         "move_id", "product_id", F.col("moved_at").cast("timestamp").alias("moved_at"), "delta"
     ).dropDuplicates(["move_id"])
     seen_path, ledger_path = f"{base}/moves", f"{base}/ledger"
+    empty = ledger.stock_ledger(spark.createDataFrame([], distinct.schema), opening).select(LEDGER_COLUMNS)
 
     def apply_batch(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
         new_moves = spark.read.parquet(f"{seen_path}/batch={batch_id}")
         earliest = new_moves.agg(F.min("moved_at")).first()[0]
-        if earliest is None:
+        if fmt == "delta":
+            previous = spark.read.format("delta").load(ledger_path)
+        else:
             previous = spark.read.parquet(versioned.version_path(ledger_path, batch_id))
-            versioned.write_version(previous, ledger_path, batch_id + 1)
+        if earliest is None:
+            if fmt != "delta":
+                versioned.write_version(previous, ledger_path, batch_id + 1)
             return
         # Only moves from the earliest new one on can be recomputed; older files are skipped.
         stored = spark.read.parquet(seen_path).where(
             (F.col("batch") <= batch_id) & (F.col("moved_at") >= F.lit(earliest))
         ).drop("batch")
-        previous = spark.read.parquet(versioned.version_path(ledger_path, batch_id))
-        versioned.write_version(advance_ledger(previous, stored, new_moves, opening), ledger_path, batch_id + 1)
+        if fmt == "delta":
+            from rivulet.sinks import delta_state
+
+            _, fresh = recompute_touched(previous, stored, new_moves, opening)
+            delta_state.upsert_rows(spark, ledger_path, fresh, "move_id")
+        else:
+            versioned.write_version(advance_ledger(previous, stored, new_moves, opening), ledger_path, batch_id + 1)
+
+    if fmt == "delta":
+        from rivulet.sinks import delta_state
 
-    if versioned.latest_version(spark, ledger_path) is None:
-        empty = ledger.stock_ledger(spark.createDataFrame([], distinct.schema), opening).select(LEDGER_COLUMNS)
+        delta_state.create_if_missing(spark, ledger_path, empty)
+    elif versioned.latest_version(spark, ledger_path) is None:
         versioned.write_version(empty, ledger_path, 0)
     writer = distinct.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
