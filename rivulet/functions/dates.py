@@ -20,11 +20,6 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def epoch_day_to_date(days: Column) -> Column:
-    """Days since 1970-01-01 (an int) to a date."""
-    return F.date_from_unix_date(days)
-
-
 def utc_midnight(date: Column) -> Column:
     """00:00 UTC of a date, as a timestamp."""
     return F.timestamp_seconds(F.unix_date(date).cast("long") * F.lit(86_400))
@@ -33,12 +28,3 @@ def utc_midnight(date: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
-
-
-def as_instant(ts: Column) -> Column:
-    """A timestamp column as TIMESTAMP (with local time zone semantics).
-
-    Parquet files may carry ``timestamp_ntz``, which event-time operators
-    such as ``withWatermark`` reject.
-    """
-    return ts.cast("timestamp")

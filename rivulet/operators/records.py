@@ -19,6 +19,8 @@ from rivulet.functions.json_records import (
     json_date,
     key_id,
     parse_value,
+    render_key,
+    render_value,
     value_text,
     wrong_variant_types,
 )
@@ -175,3 +177,15 @@ def daily_volume(frames: DataFrame) -> DataFrame:
         F.count_if("_tomb").alias("tombstones"),
         F.countDistinct("key").alias("keys"),
     )
+
+
+def render_records(rows: DataFrame, spec, partitions: int) -> DataFrame:
+    """Rows as JSON records: UTF-8 key and value, with a partition fixed by the key."""
+    key = render_key(spec, F.col(spec.key))
+    return rows.select(
+        F.col(spec.key),
+        F.lit(spec.topic).alias("topic"),
+        key.alias("key"),
+        render_value(spec).alias("value"),
+        F.pmod(F.xxhash64(F.col(spec.key)), F.lit(partitions)).cast("int").alias("partition"),
+    )

@@ -13,9 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.json_records import render_key, render_value
 from rivulet.model import ORDERS, PRODUCTS
-from rivulet.operators import cdc, commerce, records
+from rivulet.operators import cdc, commerce, quality, records
 from rivulet.runtime import fresh_folder, utc_job
 from rivulet.sinks import versioned
 from rivulet.sources.tables import read_operational, table_path
@@ -80,24 +79,7 @@ def source_lake_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the operational products table with the state rebuilt from the landed log."""
     source = read_operational(spark, data_dir, "shop_products", PRODUCTS)
     lake = cdc.latest_state(change_log(spark, data_dir), PRODUCTS).drop("offset")
-    return reconcile(source, lake, PRODUCTS.key, PRODUCTS.column_names)
-
-
-def reconcile(source: DataFrame, lake: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """One row: keys matched exactly, keys differing, source keys missing from the lake, extra lake keys."""
-    s = source.select(*[F.col(c).alias(f"s_{c}") for c in columns], F.lit(True).alias("_s"))
-    k = lake.select(*[F.col(c).alias(f"l_{c}") for c in columns], F.lit(True).alias("_l"))
-    joined = s.join(k, F.col(f"s_{key}") == F.col(f"l_{key}"), "full_outer")
-    same = F.lit(True)
-    for c in columns:
-        same = same & F.col(f"s_{c}").eqNullSafe(F.col(f"l_{c}"))
-    both = F.col("_s") & F.col("_l")
-    return joined.agg(
-        F.count_if(both & same).alias("matched"),
-        F.count_if(both & ~same).alias("different"),
-        F.count_if(F.col("_l").isNull()).alias("missing"),
-        F.count_if(F.col("_s").isNull()).alias("extra"),
-    )
+    return quality.reconcile(source, lake, PRODUCTS.key, PRODUCTS.column_names)
 
 
 @utc_job
@@ -160,26 +142,7 @@ def current_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_json_records(spark: SparkSession, data_dir: str, partitions: int = 6) -> DataFrame:
     """Orders rendered as JSON change records (key, value) for the orders topic."""
     orders = read_operational(spark, data_dir, "shop_orders", ORDERS)
-    return render_records(orders, ORDERS, partitions)
-
-
-def render_records(rows: DataFrame, spec, partitions: int) -> DataFrame:
-    """Rows as JSON records: UTF-8 key and value, with a partition fixed by the key."""
-    key = render_key(spec, F.col(spec.key))
-    return rows.select(
-        F.col(spec.key),
-        F.lit(spec.topic).alias("topic"),
-        key.alias("key"),
-        render_value(spec).alias("value"),
-        F.pmod(F.xxhash64(F.col(spec.key)), F.lit(partitions)).cast("int").alias("partition"),
-    )
-
-
-def landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch form of the orders landing job (used to check the stream)."""
-    return records.land(change_log(spark, data_dir), ORDERS)
-
-
+    return records.render_records(orders, ORDERS, partitions)
 
 
 @utc_job
