@@ -155,17 +155,6 @@ def late_records(orders_frames: DataFrame, min_delay_days: int = 2) -> DataFrame
     )
 
 
-def decoded(frames: DataFrame, spec: TableSpec) -> DataFrame:
-    """Decoded rows (dates as DATE) with the record identity, one per distinct record."""
-    parsed = parse_value(F.col("value"), spec)
-    return (
-        frames.where(F.col("topic") == spec.topic)
-        .select(*decoded_columns(parsed, spec), "topic", "partition", "offset")
-        .dropDuplicates(RECORD_ID)
-    )
-
-
-
 def daily_volume(frames: DataFrame) -> DataFrame:
     """Per (topic, UTC day of the record timestamp): distinct records, tombstones, distinct keys."""
     distinct = frames.select(
@@ -179,7 +168,7 @@ def daily_volume(frames: DataFrame) -> DataFrame:
     )
 
 
-def render_records(rows: DataFrame, spec, partitions: int) -> DataFrame:
+def render_records(rows: DataFrame, spec: TableSpec, partitions: int) -> DataFrame:
     """Rows as JSON records: UTF-8 key and value, with a partition fixed by the key."""
     key = render_key(spec, F.col(spec.key))
     return rows.select(
