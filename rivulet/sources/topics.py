@@ -66,8 +66,13 @@ def kafka_records(
     *,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Record frames of one or more Kafka topics, as a stream (needs the Kafka connector)."""
+    """Record frames of one or more Kafka topics, as a stream (needs the Kafka connector).
+
+    ``min_partitions`` splits large topic partitions over more tasks, so that
+    decoding is not limited to the topic's partition count.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -76,4 +81,6 @@ def kafka_records(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return _conform(reader.load())
