@@ -192,3 +192,24 @@ def test_json_fields_of_the_wrong_type_are_null_alone(spark):
         2: (7, "Łucja", None, dt.datetime(2023, 2, 1)),
         3: (None, None, None, None),
     }
+
+
+def test_hot_keys_are_salted_in_a_shuffle_join(spark, sf0001, capsys):
+    from rivulet.model import ORDER_ITEMS
+    from rivulet.sources.tables import read_operational
+
+    items = read_operational(spark, sf0001, "shop_order_items", ORDER_ITEMS)
+    products = read_operational(spark, sf0001, "shop_products", PRODUCTS)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        priced = commerce.price_order_items(items, products, hot_rows=50)
+        priced.explain()
+        plan = capsys.readouterr().out
+        plain = items.join(products.select("product_id", F.col("price").alias("p")), "product_id", "left")
+        assert priced.count() == plain.count() == items.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan and "_salt" in plan
+    hot = [r.product_id for r in items.groupBy("product_id").count().where("count > 50").collect()]
+    assert hot, "the test tables should have a product with more than 50 items"
