@@ -81,17 +81,17 @@ def unwrap(envelopes: DataFrame) -> DataFrame:
     return envelopes.where(F.col("op") != "d").select("after.*")
 
 
-def log_entries(frames: DataFrame, spec: TableSpec, *, dedupe: bool = True) -> DataFrame:
-    """Records of one topic that count for state: tombstones and JSON objects.
+def log_entries(frames: DataFrame, spec: TableSpec) -> DataFrame:
+    """Records of one topic that count for state: tombstones and JSON objects, with the key id.
 
     Non-NULL values that are not one JSON object carry no row image and are
-    ignored. Replayed copies are identical, so a caller that only picks a
-    winner per key can skip the dedupe (and its shuffle of raw values).
+    ignored. Replayed copies are still present: they are identical, so
+    picking a winner per key is not affected, and callers that count
+    entries dedupe after decoding to keep raw values out of the shuffle.
     """
     topic = frames.where(F.col("topic") == spec.topic)
     usable = topic.where(F.col("value").isNull() | is_json_object(F.col("value")))
-    entries = usable.select(key_id(F.col("key")).alias(spec.key), "topic", "partition", "offset", "timestamp", "value")
-    return entries.dropDuplicates(RECORD_ID) if dedupe else entries
+    return usable.select(key_id(F.col("key")).alias(spec.key), "topic", "partition", "offset", "timestamp", "value")
 
 
 def _winners(entries: DataFrame, spec: TableSpec) -> DataFrame:
@@ -134,7 +134,7 @@ def _decode_state(winners: DataFrame, spec: TableSpec, *, key_from_value: bool =
 
 def state_with_deletes(frames: DataFrame, spec: TableSpec, *, key_from_value: bool = False) -> DataFrame:
     """Per key the winning record (highest offset), decoded, tombstone winners marked ``deleted``."""
-    winners = _winners(log_entries(frames, spec, dedupe=False), spec)
+    winners = _winners(log_entries(frames, spec), spec)
     return _decode_state(winners, spec, key_from_value=key_from_value)
 
 
@@ -154,16 +154,18 @@ def merge_state(state: DataFrame, batch_frames: DataFrame, spec: TableSpec) -> D
     A batch record replaces a key's row only when its offset is higher than
     the stored one; a winning tombstone leaves a deleted marker. Merging the
     same batch twice gives the same table, and keys the batch does not touch
-    keep their rows. The shuffle is on the key, and each side carries at
-    most one row per key.
+    keep their rows. One full outer join on the key does the merge; each
+    side carries at most one row per key.
     """
-    fresh = _decode_state(_winners(log_entries(batch_frames, spec, dedupe=False), spec), spec)
-    current = state.select(spec.key, F.col("offset").alias("_state_offset"))
-    fresh = fresh.join(current, spec.key, "left").where(
-        F.col("_state_offset").isNull() | (F.col("offset") > F.col("_state_offset"))
-    ).drop("_state_offset")
-    kept = state.join(fresh.select(spec.key), spec.key, "left_anti")
-    return kept.unionByName(fresh)
+    fresh = _decode_state(_winners(log_entries(batch_frames, spec), spec), spec)
+    cols = state.columns
+    old = state.select(*[F.col(c).alias(f"_s_{c}") for c in cols])
+    new = fresh.select(*[F.col(c).alias(f"_f_{c}") for c in cols])
+    joined = old.join(new, F.col(f"_s_{spec.key}") == F.col(f"_f_{spec.key}"), "full_outer")
+    take_new = F.col(f"_f_{spec.key}").isNotNull() & (
+        F.col(f"_s_{spec.key}").isNull() | (F.col("_f_offset") > F.col("_s_offset"))
+    )
+    return joined.select(*[F.when(take_new, F.col(f"_f_{c}")).otherwise(F.col(f"_s_{c}")).alias(c) for c in cols])
 
 
 OFFSET_BUCKET = 1 << 20
@@ -175,21 +177,30 @@ def version_history(frames: DataFrame, spec: TableSpec, carry: tuple[str, ...])
     Entries of a key are taken in offset order. Each non-tombstone entry is a
     version valid from its timestamp to the timestamp of the key's next entry
     (a version or a tombstone); the last entry, if not a tombstone, is current.
+    Values are decoded before the dedupe, so only the ``carry`` columns travel
+    through the shuffles.
     """
+    parsed = parse_value(F.col("value"), spec)
+    decoded = dict(zip(spec.column_names, decoded_columns(parsed, spec)))
     entries = log_entries(frames, spec).where(F.col(spec.key).isNotNull())
-    entries = entries.select(spec.key, "offset", F.col("timestamp").cast("timestamp").alias("valid_from"), "value")
+    entries = entries.select(
+        spec.key,
+        *RECORD_ID,
+        F.col("timestamp").cast("timestamp").alias("valid_from"),
+        F.col("value").isNull().alias("_is_tomb"),
+        *[decoded[c] for c in carry],
+    ).dropDuplicates(RECORD_ID).drop("topic", "partition")
     linked = next_within_key(
-        entries.withColumn("_is_tomb", F.col("value").isNull()),
+        entries,
         spec.key,
         "offset",
         ["valid_from", "_is_tomb"],
         F.floor(F.col("offset") / F.lit(OFFSET_BUCKET)),
     )
-    parsed = parse_value(F.col("value"), spec)
     return linked.where(~F.col("_is_tomb")).select(
         spec.key,
         "offset",
-        *[parsed.getField(c).alias(c) for c in carry],
+        *carry,
         "valid_from",
         F.col("next_valid_from").alias("valid_to"),
         F.col("next__is_tomb").isNull().alias("is_current"),
