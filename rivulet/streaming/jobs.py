@@ -257,3 +257,12 @@ def report_tables(spark: SparkSession, tables: dict[str, str], fmt: str = "parqu
     return spark.createDataFrame(rows, schema)
 
 
+@utc_job
+def stream_order_totals(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Order totals kept up to date from the order items topic: current items per order,
+    summed as unit price times quantity, re-totalled when an item arrives late or changes."""
+    run = fresh_folder(spark, "order-totals")
+    frames = log_stream(spark, data_dir, max_files_per_trigger=max_files)
+    q = queries.start_order_totals(frames, run, f"{run}/checkpoints/totals")
+    await_all(spark, [q])
+    return versioned.read_latest(spark, f"{run}/totals")

@@ -311,3 +311,61 @@ def start_priced_items(
 
     writer = items.writeStream.foreachBatch(price_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
+
+
+TOTAL_COLUMNS = ["order_id", "order_total", "item_count"]
+
+
+def retotal_orders(previous_state: DataFrame, state: DataFrame, previous_totals: DataFrame) -> DataFrame:
+    """Order totals after the item state changed from ``previous_state`` to ``state``.
+
+    Orders holding an item whose row changed (before or after the change)
+    are re-totalled from the current items; other orders keep their totals.
+    """
+    items = ORDER_ITEMS.key
+    before = previous_state.select(items, F.col("offset").alias("_was"), F.col("order_id").alias("_old_order"))
+    changed = state.join(before, items, "left").where(
+        F.col("_was").isNull() | (F.col("offset") != F.col("_was"))
+    )
+    touched = (
+        changed.select(F.col("order_id"))
+        .unionByName(changed.select(F.col("_old_order").alias("order_id")))
+        .where(F.col("order_id").isNotNull())
+        .distinct()
+    )
+    current = cdc.current_rows(state).where(F.col("order_id").isNotNull())
+    fresh = commerce.order_totals(current.join(touched, "order_id", "left_semi")).select(TOTAL_COLUMNS)
+    kept = previous_totals.join(touched, "order_id", "left_anti").select(TOTAL_COLUMNS)
+    return kept.unionByName(fresh)
+
+
+def start_order_totals(
+    frames: DataFrame,
+    base: str,
+    checkpoint: str,
+    *,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep order totals up to date from the order items topic.
+
+    Each micro-batch merges the items into a current-state table (as
+    ``start_latest_state``) and re-totals the orders it touches; both are
+    written as ``version=<batch+1>`` computed from version ``batch``.
+    """
+    spark = frames.sparkSession
+    topic = frames.where(F.col("topic") == ORDER_ITEMS.topic)
+    state_path, totals_path = f"{base}/items", f"{base}/totals"
+
+    def apply_batch(df: DataFrame, batch_id: int) -> None:
+        previous_state = spark.read.parquet(versioned.version_path(state_path, batch_id))
+        versioned.write_version(cdc.merge_state(previous_state, df, ORDER_ITEMS), state_path, batch_id + 1)
+        state = spark.read.parquet(versioned.version_path(state_path, batch_id + 1))
+        previous_totals = spark.read.parquet(versioned.version_path(totals_path, batch_id))
+        versioned.write_version(retotal_orders(previous_state, state, previous_totals), totals_path, batch_id + 1)
+
+    if versioned.latest_version(spark, state_path) is None:
+        empty_state = cdc.state_with_deletes(spark.createDataFrame([], frames.schema), ORDER_ITEMS)
+        versioned.write_version(empty_state, state_path, 0)
+        versioned.write_version(commerce.order_totals(cdc.current_rows(empty_state)).select(TOTAL_COLUMNS), totals_path, 0)
+    writer = topic.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
