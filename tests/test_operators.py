@@ -228,3 +228,19 @@ def test_hot_keys_are_salted_in_a_shuffle_join(spark, sf0001, capsys):
     assert "SortMergeJoin" in plan and "_salt" in plan
     hot = [r.product_id for r in items.groupBy("product_id").count().where("count > 50").collect()]
     assert hot, "the test tables should have a product with more than 50 items"
+
+
+def test_retotal_follows_an_item_that_moves_between_orders(spark):
+    from rivulet.streaming.queries import retotal_orders
+
+    # Made-up item state: item 1 moves from order 10 to order 20 at offset 5.
+    schema = "id long, order_id long, product_id long, quantity int, price double, offset long, deleted boolean"
+    before = spark.createDataFrame(
+        [(1, 10, 7, 2, 1.5, 0, False), (2, 10, 7, 1, 4.0, 1, False), (3, 30, 7, 1, 9.0, 2, False)], schema
+    )
+    after = spark.createDataFrame(
+        [(1, 20, 7, 2, 1.5, 5, False), (2, 10, 7, 1, 4.0, 1, False), (3, 30, 7, 1, 9.0, 2, False)], schema
+    )
+    totals = spark.createDataFrame([(10, 7.0, 2), (30, 9.0, 1)], "order_id long, order_total double, item_count long")
+    got = {r.order_id: (r.order_total, r.item_count) for r in retotal_orders(before, after, totals).collect()}
+    assert got == {10: (4.0, 1), 20: (3.0, 1), 30: (9.0, 1)}
