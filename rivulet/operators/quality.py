@@ -112,14 +112,13 @@ def mark_rejections(distinct: DataFrame, spec: TableSpec) -> DataFrame:
     Column rules come first, then key and unique-value clashes: every row
     sharing a key or unique value with another distinct row is rejected.
     """
-    marked = distinct.withColumn("reason", violation_reason(spec))
+    marked = distinct
+    reason = violation_reason(spec)
     for column in unique_checks(spec):
-        dup = duplicated_values(distinct, column).withColumn(f"_dup_{column}", F.lit(True))
-        marked = marked.join(dup, column, "left").withColumn(
-            "reason",
-            F.coalesce(F.col("reason"), F.when(F.col(f"_dup_{column}"), F.lit(f"duplicate {column}"))),
-        ).drop(f"_dup_{column}")
-    return marked
+        flag = f"_dup_{column}"
+        marked = marked.join(duplicated_values(distinct, column).withColumn(flag, F.lit(True)), column, "left")
+        reason = F.coalesce(reason, F.when(F.col(flag), F.lit(f"duplicate {column}")))
+    return marked.select(*distinct.columns, reason.alias("reason"))
 
 
 def reject_orphans(marked: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
