@@ -229,12 +229,20 @@ def ingest_avro_orders(spark: SparkSession, data_dir: str, max_files: int | None
     return spark.read.parquet(f"{run}/orders").drop("batch")
 
 
-def report_tables(spark: SparkSession, tables: dict[str, str], fmt: str = "parquet", show_rows: int = 20) -> DataFrame:
+def report_tables(
+    spark: SparkSession,
+    tables: dict[str, str],
+    fmt: str = "parquet",
+    show_rows: int = 20,
+    order: dict[str, list[str]] | None = None,
+) -> DataFrame:
     """Read each landed table by path, show its first rows untruncated and its schema, and count it.
 
-    A table that cannot be read is reported with its error and the others
-    are still read. Reading changes nothing. The result has one row per
-    table name (a handful of rows, built on the driver).
+    ``order`` names, per table, the key columns whose order makes the preview
+    repeatable (a top-k, not a sort of the table). A table that cannot be
+    read is reported with its error and the others are still read. Reading
+    changes nothing. The result has one row per table name (a handful of
+    rows, built on the driver).
     """
     rows = []
     for name, path in tables.items():
@@ -242,7 +250,9 @@ def report_tables(spark: SparkSession, tables: dict[str, str], fmt: str = "parqu
             df = spark.read.format(fmt).load(path)
             if fmt == "parquet" and versioned.latest_version(spark, path) is not None:
                 df = versioned.read_latest(spark, path)
-            df.show(show_rows, truncate=False)
+            keys = (order or {}).get(name)
+            preview = df.orderBy(*keys).limit(show_rows) if keys else df.limit(show_rows)
+            preview.show(show_rows, truncate=False)
             df.printSchema()
             rows.append((name, df.count(), None))
         except Exception as e:
