@@ -57,18 +57,29 @@ def log_stream(
     return stream_records(spark, data_dir, glob=f"{table}*.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
-def await_all(spark: SparkSession, running: list[StreamingQuery]) -> None:
-    """Wait until every query has stopped; if one fails, stop the others and raise its error."""
+def await_all(spark: SparkSession, running: list[StreamingQuery], poll_seconds: int = 60) -> None:
+    """Wait until every query in ``running`` has stopped; if one fails, stop the others and raise.
+
+    Only these queries are judged: terminations of other queries in the
+    session, earlier failures included, neither end nor fail the wait.
+    """
     pending = {q.id: q for q in running}
     try:
         while pending:
-            spark.streams.awaitAnyTermination()
             for qid, q in list(pending.items()):
                 if not q.isActive:
                     if q.exception() is not None:
                         raise RuntimeError(f"streaming query {q.name or qid} failed: {q.exception()}")
                     del pending[qid]
+            if not pending:
+                break
             spark.streams.resetTerminated()
+            if all(q.isActive for q in pending.values()):
+                try:
+                    spark.streams.awaitAnyTermination(poll_seconds)
+                except Exception:
+                    # A failure is read from our own queries on the next pass.
+                    continue
     finally:
         for q in pending.values():
             if q.isActive:

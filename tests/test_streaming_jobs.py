@@ -50,9 +50,11 @@ def test_many_batches_match_reference_sql(spark, odd, split_odd, name):
     compare_with_sql(STREAM_JOBS[name](spark, split_odd, max_files=1), duck(odd), reference_sql.sql(name))
 
 
-def test_a_failing_query_ends_the_run_with_an_error(spark, tmp_path):
+def test_a_failing_query_ends_the_run_with_an_error(spark, tmp_path, sf0001):
     # A made-up, unreadable log file: every query reading it fails.
     (tmp_path / "change_records.parquet").write_bytes(b"this is not a parquet file")
     with pytest.raises(Exception):
         jobs.run_change_streams(spark, str(tmp_path))
     assert not [q for q in spark.streams.active if q.isActive]
+    # The earlier failure does not leak into the next run in the same session.
+    assert jobs.ingest_orders(spark, sf0001).count() == 520
