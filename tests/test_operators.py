@@ -244,3 +244,15 @@ def test_retotal_follows_an_item_that_moves_between_orders(spark):
     totals = spark.createDataFrame([(10, 7.0, 2), (30, 9.0, 1)], "order_id long, order_total double, item_count long")
     got = {r.order_id: (r.order_total, r.item_count) for r in retotal_orders(before, after, totals).collect()}
     assert got == {10: (4.0, 1), 20: (3.0, 1), 30: (9.0, 1)}
+
+
+def test_jobs_report_utc_days_from_any_session_zone(spark, sf0001):
+    from rivulet.plans import shop
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = shop.daily_order_metrics(spark, sf0001).collect()
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert all(r.window_start.hour == 0 and r.window_start.minute == 0 for r in rows)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
