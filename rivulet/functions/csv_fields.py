@@ -10,8 +10,11 @@ whole field rule is built with one call; use them with ``F.expr``.
 
 from __future__ import annotations
 
-# One field and its leading separator: a quoted field, or any run of non-commas.
-FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One field and the separator after it: a quoted field, or any run of
+# non-commas. Each match consumes its comma, so an empty leading field is
+# not skipped; the last match may add one empty field at the end, beyond
+# every named column.
+FIELD = r'("(?:[^"]|"")*"|[^,]*)(?:,|$)'
 
 _SPLIT = "regexp_extract_all({line}, '{pattern}', 1)"
 _UNQUOTE = (

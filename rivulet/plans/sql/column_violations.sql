@@ -2,9 +2,9 @@
 WITH customers_l AS (
   SELECT file, line_no, line FROM csv_lines WHERE starts_with(file, 'customers-')
 ), customers_h AS (
-  SELECT file, list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1), lambda x: NULLIF(CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"') THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END, '')) AS hdr FROM customers_l WHERE line_no = 1
+  SELECT file, list_transform(regexp_extract_all(line, '("(?:[^"]|"")*"|[^,]*)(?:,|$)', 1), lambda x: NULLIF(CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"') THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END, '')) AS hdr FROM customers_l WHERE line_no = 1
 ), customers_d AS (
-  SELECT file, line_no, regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS f FROM customers_l WHERE line_no > 1 AND length(line) > 0
+  SELECT file, line_no, regexp_extract_all(line, '("(?:[^"]|"")*"|[^,]*)(?:,|$)', 1) AS f FROM customers_l WHERE line_no > 1 AND length(line) > 0
 ), customers_text AS (
   SELECT d.file, d.line_no,
          NULLIF(CASE WHEN length(f[list_position(h.hdr, 'customer_id')]) >= 2 AND starts_with(f[list_position(h.hdr, 'customer_id')], '"') AND ends_with(f[list_position(h.hdr, 'customer_id')], '"') THEN replace(substring(f[list_position(h.hdr, 'customer_id')], 2, length(f[list_position(h.hdr, 'customer_id')]) - 2), '""', '"') ELSE f[list_position(h.hdr, 'customer_id')] END, '') AS customer_id,
@@ -19,9 +19,9 @@ WITH customers_l AS (
 products_l AS (
   SELECT file, line_no, line FROM csv_lines WHERE starts_with(file, 'products-')
 ), products_h AS (
-  SELECT file, list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1), lambda x: NULLIF(CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"') THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END, '')) AS hdr FROM products_l WHERE line_no = 1
+  SELECT file, list_transform(regexp_extract_all(line, '("(?:[^"]|"")*"|[^,]*)(?:,|$)', 1), lambda x: NULLIF(CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"') THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END, '')) AS hdr FROM products_l WHERE line_no = 1
 ), products_d AS (
-  SELECT file, line_no, regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS f FROM products_l WHERE line_no > 1 AND length(line) > 0
+  SELECT file, line_no, regexp_extract_all(line, '("(?:[^"]|"")*"|[^,]*)(?:,|$)', 1) AS f FROM products_l WHERE line_no > 1 AND length(line) > 0
 ), products_text AS (
   SELECT d.file, d.line_no,
          NULLIF(CASE WHEN length(f[list_position(h.hdr, 'product_id')]) >= 2 AND starts_with(f[list_position(h.hdr, 'product_id')], '"') AND ends_with(f[list_position(h.hdr, 'product_id')], '"') THEN replace(substring(f[list_position(h.hdr, 'product_id')], 2, length(f[list_position(h.hdr, 'product_id')]) - 2), '""', '"') ELSE f[list_position(h.hdr, 'product_id')] END, '') AS product_id,
@@ -37,9 +37,9 @@ products_l AS (
 orders_l AS (
   SELECT file, line_no, line FROM csv_lines WHERE starts_with(file, 'orders-')
 ), orders_h AS (
-  SELECT file, list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1), lambda x: NULLIF(CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"') THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END, '')) AS hdr FROM orders_l WHERE line_no = 1
+  SELECT file, list_transform(regexp_extract_all(line, '("(?:[^"]|"")*"|[^,]*)(?:,|$)', 1), lambda x: NULLIF(CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"') THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END, '')) AS hdr FROM orders_l WHERE line_no = 1
 ), orders_d AS (
-  SELECT file, line_no, regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS f FROM orders_l WHERE line_no > 1 AND length(line) > 0
+  SELECT file, line_no, regexp_extract_all(line, '("(?:[^"]|"")*"|[^,]*)(?:,|$)', 1) AS f FROM orders_l WHERE line_no > 1 AND length(line) > 0
 ), orders_text AS (
   SELECT d.file, d.line_no,
          NULLIF(CASE WHEN length(f[list_position(h.hdr, 'order_id')]) >= 2 AND starts_with(f[list_position(h.hdr, 'order_id')], '"') AND ends_with(f[list_position(h.hdr, 'order_id')], '"') THEN replace(substring(f[list_position(h.hdr, 'order_id')], 2, length(f[list_position(h.hdr, 'order_id')]) - 2), '""', '"') ELSE f[list_position(h.hdr, 'order_id')] END, '') AS order_id,

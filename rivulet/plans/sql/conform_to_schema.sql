@@ -2,9 +2,9 @@
 WITH orders_l AS (
   SELECT file, line_no, line FROM csv_lines WHERE starts_with(file, 'orders-')
 ), orders_h AS (
-  SELECT file, list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1), lambda x: NULLIF(CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"') THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END, '')) AS hdr FROM orders_l WHERE line_no = 1
+  SELECT file, list_transform(regexp_extract_all(line, '("(?:[^"]|"")*"|[^,]*)(?:,|$)', 1), lambda x: NULLIF(CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"') THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END, '')) AS hdr FROM orders_l WHERE line_no = 1
 ), orders_d AS (
-  SELECT file, line_no, regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS f FROM orders_l WHERE line_no > 1 AND length(line) > 0
+  SELECT file, line_no, regexp_extract_all(line, '("(?:[^"]|"")*"|[^,]*)(?:,|$)', 1) AS f FROM orders_l WHERE line_no > 1 AND length(line) > 0
 ), orders_text AS (
   SELECT d.file, d.line_no,
          NULLIF(CASE WHEN length(f[list_position(h.hdr, 'order_id')]) >= 2 AND starts_with(f[list_position(h.hdr, 'order_id')], '"') AND ends_with(f[list_position(h.hdr, 'order_id')], '"') THEN replace(substring(f[list_position(h.hdr, 'order_id')], 2, length(f[list_position(h.hdr, 'order_id')]) - 2), '""', '"') ELSE f[list_position(h.hdr, 'order_id')] END, '') AS order_id,

@@ -82,3 +82,29 @@ def test_capture_events_rebuild_the_new_snapshot(spark, old, new):
         else:
             rebuilt[k] = (e.name, e.stock)
     assert rebuilt == new
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"ł1')), max_size=6)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=st.lists(st.lists(field_text, min_size=4, max_size=4), min_size=1, max_size=20))
+def test_csv_fields_split_like_the_csv_module(spark, rows):
+    import csv
+    import io
+
+    from pyspark.sql import functions as F
+
+    from rivulet.functions.csv_fields import split_fields_sql, unquote_sql
+
+    lines = []
+    for fields in rows:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    parsed = df.select("i", F.expr(f"transform({split_fields_sql('line')}, f -> {unquote_sql('f')})").alias("f"))
+    got = {r.i: r.f for r in parsed.collect()}
+    for i, fields in enumerate(rows):
+        want = [x if x != "" else None for x in fields]
+        assert got[i][: len(want)] == want
