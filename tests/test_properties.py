@@ -108,3 +108,54 @@ def test_csv_fields_split_like_the_csv_module(spark, rows):
     for i, fields in enumerate(rows):
         want = [x if x != "" else None for x in fields]
         assert got[i][: len(want)] == want
+
+
+json_values = st.one_of(
+    st.none(),
+    st.integers(-(2**40), 2**40),
+    st.integers(2**62, 2**64),
+    st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.text(alphabet=st.sampled_from(list("0123456789-ab")), max_size=10),
+    st.sampled_from(["2023-02-01", "2023-02-30", "2023-2-1", "19389"]),
+    st.booleans(),
+)
+
+
+def _plain_field(value, kind):
+    """The landing rule for one JSON value, read plainly (made-up values, see strategy)."""
+    if kind == "long":
+        return value if isinstance(value, int) and not isinstance(value, bool) and -(2**63) <= value < 2**63 else None
+    if kind == "text":
+        return value if isinstance(value, str) else None
+    if kind == "double":
+        return float(value) if isinstance(value, (int, float)) and not isinstance(value, bool) else None
+    if kind == "date":
+        if isinstance(value, int) and not isinstance(value, bool) and -719162 <= value <= 2932896:
+            return dt.datetime(1970, 1, 1) + dt.timedelta(days=value)
+        if isinstance(value, str) and len(value) == 10:
+            try:
+                return dt.datetime.strptime(value, "%Y-%m-%d") if value[4] == "-" and value[7] == "-" else None
+            except ValueError:
+                return None
+        return None
+
+
+@settings(max_examples=15, deadline=None)
+@given(records=st.lists(st.tuples(json_values, json_values, json_values, json_values), min_size=1, max_size=25))
+def test_json_landing_follows_the_field_rules(spark, records):
+    from rivulet.model import ORDERS
+    from rivulet.operators import records as rec
+
+    kinds = [("order_id", "long"), ("customer_id", "long"), ("order_date", "date"), ("total_amount", "double")]
+    frames = spark.createDataFrame(
+        [
+            (b'{"order_id":1}', json.dumps(dict(zip([k for k, _ in kinds], r))).encode(), ORDERS.topic, 0, i,
+             dt.datetime(2023, 3, 1), 0)
+            for i, r in enumerate(records)
+        ],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    got = {r.offset: tuple(r)[:4] for r in rec.land(frames, ORDERS).collect()}
+    for i, r in enumerate(records):
+        want = tuple(_plain_field(v, kind) for v, (_, kind) in zip(r, kinds))
+        assert got[i] == want, (r, got[i], want)
