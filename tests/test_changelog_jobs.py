@@ -38,3 +38,11 @@ def test_job_matches_reference_sql(spark, request, name, which):
 def test_landing_decodes_like_reference(spark, odd, table):
     frames = read_records(spark, table_path(odd, "change_records"))
     compare_with_sql(records.land(frames, SPECS[table]), duck(odd), reference_sql.sql(f"ingest_{table}"))
+
+
+def test_version_history_with_tiny_offset_buckets(spark, odd, monkeypatch):
+    from rivulet.operators import cdc
+
+    # Buckets of 16 offsets force most next-version links across buckets.
+    monkeypatch.setattr(cdc, "OFFSET_BUCKET", 16)
+    compare_with_sql(changelog.product_version_history(spark, odd), duck(odd), reference_sql.sql("product_version_history"))

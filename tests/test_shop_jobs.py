@@ -33,3 +33,14 @@ JOBS = {
 def test_job_matches_reference_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     compare_with_sql(JOBS[name](spark, data_dir), duck(data_dir), reference_sql.sql(name))
+
+
+@pytest.mark.parametrize("bucket", ["minute", "day", "year"])
+def test_stock_ledger_is_the_same_for_any_bucket(spark, odd, bucket):
+    from rivulet.operators import ledger
+    from rivulet.sources.tables import read_table
+
+    moves = ledger.distinct_moves(read_table(spark, odd, "stock_moves"))
+    opening = spark.read.parquet(f"{odd}/prior_products.parquet").select("product_id", "stock")
+    sql = reference_sql.sql("stock_ledger")
+    compare_with_sql(ledger.stock_ledger(moves, opening, bucket=bucket), duck(odd), sql)
