@@ -24,6 +24,7 @@ from rivulet.runtime import materialize
 _BEFORE = (Window.unboundedPreceding, -1)
 # A document above this share of its source is drawn first; there are at most 25 of them in a source.
 LARGE_SHARE = 0.04
+BROADCAST_ROWS = 100_000  # most that a table of sources may have to be sent to every task
 
 
 def _passed(place: Column, expected: Column) -> Column:
@@ -111,8 +112,11 @@ def mix_sources(
     spans = spans.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
         F.col("source").alias("_source"), F.col("_range").alias("_in"), "_first", "_before", "source_size", "target", "_offset"
     )
+    # With few sources both tables below are small, and the documents need not move again to meet them.
+    spans = materialize(spans, spark, "mixing")
+    small = F.broadcast if spans.count() <= BROADCAST_ROWS else lambda df: df
     place = F.col("_before") + F.col("_at") - F.col("_first")
-    numbered = placed.join(spans, (F.col("_range") == F.col("_in")) & F.col("source").eqNullSafe(F.col("_source"))).withColumns(
+    numbered = placed.join(small(spans), (F.col("_range") == F.col("_in")) & F.col("source").eqNullSafe(F.col("_source"))).withColumns(
         {"_place": place, "_large": F.col("size") > F.col("source_size") * F.lit(LARGE_SHARE)}
     )
     average = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
@@ -120,7 +124,7 @@ def mix_sources(
     large = numbered.where("_large").groupBy(F.col("source").alias("_source")).agg(
         F.count("*").alias("_n"), F.sum("size").alias("_held"), F.sum(F.col("size") * F.col("_copies")).alias("_took")
     )
-    joined = numbered.join(large, F.col("source").eqNullSafe(F.col("_source")), "left")
+    joined = numbered.join(small(large), F.col("source").eqNullSafe(F.col("_source")), "left")
     held, took, n = (F.coalesce(c, F.lit(0)) for c in ("_held", "_took", "_n"))
     rest = F.coalesce(F.try_divide(F.col("target") - took, F.col("source_size") - held), F.lit(0.0))
     rest = F.least(F.greatest(rest, F.lit(0.0)), F.lit(float(max_repeat)))
