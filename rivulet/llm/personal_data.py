@@ -178,13 +178,20 @@ def labelled_candidates(spark: SparkSession, seed: int = 3) -> DataFrame:
 
 
 def train_judge(spark: SparkSession) -> tuple[GBTClassificationModel, dict[int, float]]:
-    """Boosted trees, and for each rank the lowest score from which PRECISION of held-out candidates are personal."""
+    """Boosted trees, and for each rank a score above which PRECISION of held-out candidates are personal."""
     examples = labelled_candidates(spark).select("id", "rank", "label", "held_out", "features").cache()
     judge = GBTClassifier(maxIter=12, maxDepth=4, seed=1).fit(examples.where("not held_out"))
     scored = _scored(judge, examples.where("held_out"))
-    from_top = Window.partitionBy("rank").orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
-    good = scored.withColumn("precision", F.avg("label").over(from_top)).where(F.col("precision") >= PRECISION)
-    thresholds = {r["rank"]: r["score"] for r in good.groupBy("rank").agg(F.min("score").alias("score")).collect()}
+    from_top = Window.partitionBy("rank").orderBy(F.desc("score"))
+    judged = scored.withColumns(
+        {
+            "precision": F.avg("label").over(from_top.rangeBetween(Window.unboundedPreceding, 0)),
+            "next": F.coalesce(F.lead("score").over(from_top), F.lit(0.0)),
+        }
+    )
+    # Halfway to the next lower score, as nothing seen lies between the two.
+    lowest = judged.where(F.col("precision") >= PRECISION).groupBy("rank").agg(F.min(F.struct("score", "next")).alias("last"))
+    thresholds = {r["rank"]: (r["last"].score + r["last"].next) / 2 for r in lowest.collect()}
     examples.unpersist()
     return judge, thresholds
 
