@@ -3,7 +3,9 @@
 Amounts are stored as doubles. Summing doubles gives results that depend on
 the order of addition, which differs between runs of a distributed
 aggregate; amounts are therefore taken to the cent as DECIMAL and summed
-exactly, and only the final value is cast back to double.
+exactly, and only the final value is cast back to double. An amount that no
+such DECIMAL holds (infinite, not a number, or beyond 10^26) joins the sum as
+the double it is, so that nothing goes missing from a total.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS = "decimal(18,2)"
+CENTS = "decimal(28,2)"
 
 
 def cents(amount: Column) -> Column:
@@ -21,7 +23,10 @@ def cents(amount: Column) -> Column:
 
 def sum_cents(amount: Column) -> Column:
     """Exact sum of amounts taken to the cent, as a double; NULL if all NULL."""
-    return F.sum(cents(amount)).cast("double")
+    fits = cents(amount)
+    beyond = F.sum(F.when(fits.isNull(), amount.cast("double")))
+    exact = F.sum(fits).cast("double")
+    return F.when(beyond.isNull(), exact).otherwise(beyond + F.coalesce(exact, F.lit(0.0)))
 
 
 def line_amount(unit_price: Column, quantity: Column) -> Column:

@@ -151,14 +151,14 @@ def customer_lifetime_value(customers: DataFrame, orders: DataFrame) -> DataFram
     """Per customer: orders, total spent (0.0 when none), first and last order dates."""
     per_customer = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_count"),
-        F.sum(cents(F.col("total_amount"))).alias("_spent"),
+        sum_cents(F.col("total_amount")).alias("_spent"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
     return customers.select("customer_id").join(per_customer, "customer_id", "left").select(
         "customer_id",
         F.coalesce(F.col("order_count"), F.lit(0).cast("long")).alias("order_count"),
-        F.coalesce(F.col("_spent").cast("double"), F.lit(0.0)).alias("total_spent"),
+        F.coalesce(F.col("_spent"), F.lit(0.0)).alias("total_spent"),
         "first_order_date",
         "last_order_date",
     )
