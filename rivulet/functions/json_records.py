@@ -28,17 +28,15 @@ MIN_EPOCH_DAY = -719_162
 MAX_EPOCH_DAY = 2_932_896
 
 CORRUPT = "_corrupt_record"
+_MARK = "_marker"
 
 
 def _as_variant(spec: TableSpec, column) -> bool:
     return column.name in spec.date_columns or isinstance(column.dtype, T.StringType)
 
 
-def wire_schema(spec: TableSpec, *, corrupt_column: bool = False) -> T.StructType:
-    fields = [T.StructField(c.name, T.VariantType() if _as_variant(spec, c) else c.dtype, True) for c in spec.columns]
-    if corrupt_column:
-        fields.append(T.StructField(CORRUPT, T.StringType(), True))
-    return T.StructType(fields)
+def wire_schema(spec: TableSpec) -> T.StructType:
+    return T.StructType([T.StructField(c.name, T.VariantType() if _as_variant(spec, c) else c.dtype) for c in spec.columns])
 
 
 def json_date(v: Column) -> Column:
@@ -78,17 +76,41 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _parse_strictly(value: Column, schema: T.StructType, options: dict[str, str]) -> tuple[Column, Column]:
+    """Parse a value as the middle element of an array, between two markers.
+
+    Returns the whole parse and whether the value is exactly one JSON object:
+    text after the object, a second one or an unclosed one would move or hide
+    a marker, which is a digest of the value itself.
+    """
+    text = value_text(value)
+    marker = F.sha2(text, 256)
+    element = T.StructType([*schema.fields, T.StructField(_MARK, T.StringType())])
+    whole = T.StructType([T.StructField("r", T.ArrayType(element))])
+    if "columnNameOfCorruptRecord" in options:
+        whole.add(CORRUPT, T.StringType())
+    mark = F.concat(F.lit(f'{{"{_MARK}":"'), marker, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"r":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    parsed = F.from_json(wrapped, whole, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"} | options)
+    parts = parsed.getField("r")
+    marked = [F.get(parts, i).getField(_MARK).eqNullSafe(marker) for i in (0, 2)]
+    single = (F.size(parts) == 3) & marked[0] & F.get(parts, 1).isNotNull() & marked[1]
+    return parsed, F.coalesce(single, F.lit(False))
+
+
 def parse_value(value: Column, spec: TableSpec, *, corrupt_column: bool = False) -> Column:
-    """``from_json`` of a record value with the entity's wire schema.
+    """A record value parsed with the entity's wire schema; NULL unless it is one JSON object.
 
     An explicit option is always passed: without options Catalyst rewrites
     each field access into its own single-field ``from_json``, parsing the
     value once per column; with one, the value is parsed once per row.
     """
-    options = {"mode": "PERMISSIVE"}
+    options = {"columnNameOfCorruptRecord": CORRUPT} if corrupt_column else {}
+    parsed, single = _parse_strictly(value, wire_schema(spec), options)
+    row = F.get(parsed.getField("r"), 1)
     if corrupt_column:
-        options["columnNameOfCorruptRecord"] = CORRUPT
-    return F.from_json(value_text(value), wire_schema(spec, corrupt_column=corrupt_column), options)
+        row = F.struct(*[row.getField(c.name).alias(c.name) for c in spec.columns], parsed.getField(CORRUPT).alias(CORRUPT))
+    return F.when(single, row)
 
 
 def decoded_columns(parsed: Column, spec: TableSpec) -> list[Column]:
@@ -116,12 +138,8 @@ def key_id(key: Column) -> Column:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the value text is one JSON object (FALSE for junk, truncated or empty text).
-
-    ``json_object_keys`` validates the document while only collecting the
-    top-level keys, which is much cheaper than materializing the value.
-    """
-    return F.json_object_keys(value_text(value)).isNotNull()
+    """True when the value text is one JSON object and nothing else."""
+    return _parse_strictly(value, T.StructType([]), {})[1]
 
 
 def render_key(spec: TableSpec, key: Column) -> Column:

@@ -16,6 +16,7 @@ from rivulet.functions.dates import utc_date, utc_midnight
 from rivulet.functions.json_records import (
     CORRUPT,
     decoded_columns,
+    is_json_object,
     json_date,
     key_id,
     parse_value,
@@ -118,8 +119,7 @@ def unknown_fields(frames: DataFrame, specs: dict[str, TableSpec] = SPECS) -> Da
         *[x for s in specs.values() for x in (F.lit(s.topic), F.array(*[F.lit(n) for n in s.column_names]))]
     )
     objects = frames.where(F.col("value").isNotNull() & F.col("topic").isin([s.topic for s in specs.values()]))
-    # json_object_keys is NULL unless the value is one JSON object.
-    keyed = objects.select(
+    keyed = objects.where(is_json_object(F.col("value"))).select(
         "topic", "partition", "offset", F.array_distinct(F.json_object_keys(value_text(F.col("value")))).alias("_keys")
     ).dropDuplicates(RECORD_ID)
     fields = keyed.select("topic", F.explode("_keys").alias("field_name"))
