@@ -13,8 +13,9 @@ from __future__ import annotations
 # One field and the separator after it: a quoted field, or any run of
 # non-commas. Each match consumes its comma, so an empty leading field is
 # not skipped; the last match may add one empty field at the end, beyond
-# every named column.
-FIELD = r'("(?:[^"]|"")*"|[^,]*)(?:,|$)'
+# every named column. The quoted form never gives characters back, so fields
+# of any length match without deep recursion.
+FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*)(?:,|$)'
 
 _SPLIT = "regexp_extract_all({line}, '{pattern}', 1)"
 _UNQUOTE = (
