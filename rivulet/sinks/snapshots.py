@@ -75,7 +75,8 @@ def backup(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> tupl
 
 def restore(spark: SparkSession, folder: str, target_root: str) -> DataFrame:
     """Verify each table of a snapshot against its manifest and write the verified ones to
-    ``<target_root>/<table>``. Returns one row per table: rows read, verified or not."""
+    ``<target_root>/<table>``. Returns one row per table: rows restored (0 where
+    nothing was written), verified or not."""
     if not _exists(spark, folder) or not _exists(spark, f"{folder}/{MANIFEST}"):
         raise SnapshotMissingError(f"no snapshot at {folder}")
     manifest = {r.table_name: (r.row_count, r.checksum) for r in spark.read.parquet(f"{folder}/{MANIFEST}").collect()}
@@ -89,7 +90,7 @@ def restore(spark: SparkSession, folder: str, target_root: str) -> DataFrame:
             rows, ok = 0, False
         if ok:
             copy.write.mode("errorifexists").parquet(f"{target_root.rstrip('/')}/{name}")
-        results.append((name, rows, ok))
+        results.append((name, rows if ok else 0, ok))
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType()),
