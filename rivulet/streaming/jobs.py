@@ -27,7 +27,6 @@ from rivulet.streaming import queries
 LANDED = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 
 
-@utc_job
 def _is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -37,14 +36,14 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, schema, max_files: int | None = None) -> DataFrame:
     """A table of ``data_dir`` as a stream of its files: the files of ``<table>.parquet``
-    when that is a folder, else the files ``<table>*.parquet`` in ``data_dir``."""
+    when that is a folder, else that one file."""
     folder = f"{data_dir.rstrip('/')}/{table}.parquet"
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if _is_folder(spark, folder):
         return reader.option("recursiveFileLookup", "true").parquet(folder)
-    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(data_dir)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
 
 
 def log_stream(
@@ -54,7 +53,7 @@ def log_stream(
     folder = f"{data_dir.rstrip('/')}/{table}.parquet"
     if _is_folder(spark, folder):
         return stream_records(spark, folder, recursive=True, max_files_per_trigger=max_files_per_trigger)
-    return stream_records(spark, data_dir, glob=f"{table}*.parquet", max_files_per_trigger=max_files_per_trigger)
+    return stream_records(spark, data_dir, glob=f"{table}.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
 def await_all(spark: SparkSession, running: list[StreamingQuery], poll_seconds: int = 60) -> None:
@@ -126,7 +125,6 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, max_files: int | No
     return versioned.read_latest(spark, f"{run}/order_metrics")
 
 
-@utc_job
 @utc_job
 def stream_watermark(
     spark: SparkSession, data_dir: str, output_mode: str = "update", max_files: int | None = None
@@ -141,7 +139,6 @@ def stream_watermark(
     return queries.read_metric_updates(spark, f"{run}/order_metrics", output_mode)
 
 
-@utc_job
 @utc_job
 def run_change_streams(
     spark: SparkSession, data_dir: str, previews: bool = False, max_files: int | None = None, out: str | None = None
@@ -203,7 +200,7 @@ def stream_stock_ledger(spark: SparkSession, data_dir: str, max_files: int | Non
     ``max_files`` limits the files per micro-batch, as in the other streaming jobs."""
     run = fresh_folder(spark, "stock-ledger")
     folder = f"{data_dir.rstrip('/')}/stock_moves.parquet"
-    schema = spark.read.parquet(folder if _is_folder(spark, folder) else f"{data_dir.rstrip('/')}/stock_moves*.parquet").schema
+    schema = spark.read.parquet(folder).schema
     moves = table_stream(spark, data_dir, "stock_moves", schema, max_files)
     opening = read_operational(spark, data_dir, "prior_products", PRODUCTS)
     q = queries.start_stock_ledger(moves, opening, run, f"{run}/checkpoints/ledger")

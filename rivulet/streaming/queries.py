@@ -37,18 +37,13 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def distinct_records(rows: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+def distinct_records(rows: DataFrame) -> DataFrame:
     """Drop replayed copies of records on a stream (rows carry topic, partition, offset).
 
-    Without ``replay_horizon`` every identity is remembered: exact whatever
-    the delay, with state growing by one key per record. With a horizon
-    (for example ``"30 days"``, known from the log's retention of replays)
-    identities are remembered for that long past their record time, which
-    bounds the state; a copy arriving later than that would land again.
+    Every identity is remembered: exact whatever the delay, with state
+    growing by one key per record.
     """
-    if replay_horizon is None:
-        return rows.dropDuplicates(RECORD_ID)
-    return rows.withWatermark("timestamp", replay_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+    return rows.dropDuplicates(RECORD_ID)
 
 
 def start_landing(
@@ -60,12 +55,11 @@ def start_landing(
     trigger: dict | None = None,
     fmt: str = "parquet",
     query_name: str | None = None,
-    replay_horizon: str | None = None,
 ) -> StreamingQuery:
     """Land one topic as an append-only table: decoded rows with partition and offset."""
     landed = records.landed_rows(frames, spec, keep=("timestamp",))
     writer = (
-        distinct_records(landed, replay_horizon)
+        distinct_records(landed)
         .drop("topic", "timestamp")
         .writeStream.format(fmt)
         .outputMode("append")

@@ -32,7 +32,8 @@ def split_odd(odd, tmp_path_factory):
         if name in ("change_records.parquet", "stock_moves.parquet"):
             step = -(-table.num_rows // 4)
             for i in range(4):
-                part = folder / f"{name[:-8]}-{i}.parquet"
+                (folder / name).mkdir(exist_ok=True)
+                part = folder / name / f"part-{i}.parquet"
                 pq.write_table(table.slice(i * step, step), part)
                 os.utime(part, (1_700_000_000 + i, 1_700_000_000 + i))
         else:
