@@ -27,20 +27,20 @@ class BytePairEncoder:
     """Token ids of texts, equal to those of the ``tokenizers`` file it is built from.
 
     The merging is left to ``tiktoken``, which takes a fifth of the time on
-    words that the vocabulary does not hold whole. Strings of special tokens
-    in a text count as ordinary text.
+    words that the vocabulary does not hold whole. A special token's string in
+    a text becomes that token's id.
     """
 
     def __init__(self, vocabulary: str) -> None:
         parsed = json.loads(vocabulary)
-        special = {t["content"] for t in parsed.get("added_tokens", []) if t.get("special")}
+        special = {t["content"]: t["id"] for t in parsed.get("added_tokens", []) if t.get("special")}
         letters = _bytes_by_letter()
         ranks = {bytes(letters[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
-        self.merges = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.merges = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> array:
         """The ids as unsigned 32-bit numbers."""
-        return array("I", self.merges.encode_ordinary(text))
+        return array("I", self.merges.encode(text, allowed_special="all"))
 
 
 @lru_cache(1)

@@ -14,7 +14,6 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def test_ids_are_the_tokenizers_own():
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     with open(PATH, encoding="utf-8") as file:
         encoder = BytePairEncoder(file.read())
     rng = random.Random(9)
