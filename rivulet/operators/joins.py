@@ -3,12 +3,11 @@
 The shop has best-sellers and reseller accounts: a handful of product and
 customer ids appear on a large fraction of all order lines. In a shuffle
 join every row of one key lands in one task, so such a key turns one task
-into the whole job. ``skew_join`` finds the hot keys of the large side with
-an ordinary (map-side combined) aggregation, spreads their rows over
-``buckets`` salt values and replicates only the matching rows of the other
-side, so every task gets a bounded share. Keys that are not hot join as
-usual. Which side Spark broadcasts or shuffles is still left to Catalyst
-and adaptive execution.
+into the whole job. ``skew_join`` counts the keys of the large side with an
+ordinary (map-side combined) aggregation and splits each hot key over as many
+salt values as its row count calls for, replicating only the matching rows of
+the other side. Keys that are not hot join as usual. Which side Spark
+broadcasts or shuffles is still left to Catalyst and adaptive execution.
 """
 
 from __future__ import annotations
@@ -16,26 +15,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it has more rows than this (about one task's worth).
+# Rows of one key that a task takes before the key is split.
 HOT_ROWS = 1_000_000
-# At most this many hot keys are salted; the list is broadcast, so its size
-# is bounded by construction. Further heavy keys still join correctly.
-MAX_HOT_KEYS = 10_000
-SALT_BUCKETS = 64
+# No task needs less than this fraction of all rows, so there are fewer hot
+# keys than its inverse, and their list is small enough to broadcast.
+SMALLEST_SHARE = 1 / 100_000
 
-_HOT = "_hot_key"
+_SALTS = "_salts"
 _SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys of ``df`` with more than ``hot_rows`` rows, at most ``max_keys`` of them."""
+def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Every key of ``df`` with more rows than one task should take, and in ``_salts`` the tasks it needs.
+
+    A task takes ``hot_rows`` rows, or SMALLEST_SHARE of all rows if that is more.
+    """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    return (
-        counts.where(F.col("count") > hot_rows)
-        .orderBy(F.desc("count"), F.asc(key))
-        .limit(max_keys)
-        .select(key, F.lit(True).alias(_HOT))
-    )
+    share = counts.agg(F.ceil(F.sum("count") * F.lit(SMALLEST_SHARE))).scalar()
+    sized = counts.withColumn("_limit", F.greatest(F.lit(hot_rows).cast("long"), share))
+    return sized.where(F.col("count") > F.col("_limit")).select(key, F.ceil(F.col("count") / F.col("_limit")).alias(_SALTS))
 
 
 def skew_join(
@@ -46,7 +44,6 @@ def skew_join(
     *,
     salt_on: str,
     hot_rows: int = HOT_ROWS,
-    buckets: int = SALT_BUCKETS,
     hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``fact`` (large, possibly skewed on ``key``) with ``dim`` on ``key``.
@@ -61,24 +58,8 @@ def skew_join(
     if how not in ("inner", "left"):
         raise ValueError(f"skew_join supports inner and left joins, not {how!r}")
     hot = F.broadcast(hot_keys(fact if hot_from is None else hot_from, key, hot_rows))
-    salted_fact = (
-        fact.join(hot, key, "left")
-        .withColumn(
-            _SALT,
-            F.when(F.col(_HOT), F.pmod(F.xxhash64(F.col(salt_on)), F.lit(buckets))).otherwise(F.lit(0)),
-        )
-        .drop(_HOT)
-    )
-    salted_dim = (
-        dim.join(hot, key, "left")
-        .withColumn(
-            _SALT,
-            F.explode(
-                F.when(F.col(_HOT), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(
-                    F.array(F.lit(0).cast("long"))
-                )
-            ),
-        )
-        .drop(_HOT)
-    )
+    salts = F.coalesce(F.col(_SALTS), F.lit(1).cast("long"))
+    salted_fact = fact.join(hot, key, "left").withColumn(_SALT, F.pmod(F.xxhash64(F.col(salt_on)), salts)).drop(_SALTS)
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
+    salted_dim = dim.join(hot, key, "left").withColumn(_SALT, every_salt).drop(_SALTS)
     return salted_fact.join(salted_dim, [key, _SALT], how).drop(_SALT)

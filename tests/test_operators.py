@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rivulet.model import CUSTOMERS, ORDERS, PRODUCTS
 from rivulet.operators import cdc, commerce, ledger, quality, tables
-from rivulet.operators.joins import skew_join
+from rivulet.operators.joins import hot_keys, skew_join
 from rivulet.operators.sequences import next_within_key
 
 
@@ -144,11 +144,19 @@ def test_conversion_rules(spark):
 def test_skew_join_salting_matches_plain_join(spark):
     facts = spark.range(0, 3000).select("id", F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 50).alias("k"))
     dims = spark.range(0, 40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-    salted = skew_join(facts, dims, "k", "left", salt_on="id", hot_rows=100, buckets=8)
+    salted = skew_join(facts, dims, "k", "left", salt_on="id", hot_rows=100)
     plain = facts.join(dims, "k", "left")
     assert sorted(salted.select("id", "k", "v").collect()) == sorted(plain.select("id", "k", "v").collect())
 
 
+def test_hot_keys_get_salts_by_their_size(spark):
+    # Key 1 has 2,000 rows, key 2 has 300, and the others one each.
+    keys = [1] * 2000 + [2] * 300 + list(range(3, 100)) + [None] * 500
+    counted = hot_keys(spark.createDataFrame([(k,) for k in keys], "k long"), "k", hot_rows=100)
+    assert {r.k: r._salts for r in counted.collect()} == {1: 20, 2: 3}
+    assert hot_keys(spark.createDataFrame([], "k long"), "k").count() == 0
+
+
 def test_next_within_key_across_buckets(spark):
     df = spark.createDataFrame([(1, o, o * 10) for o in (1, 2, 5, 9, 12)] + [(2, 3, 30)], "k long, o long, v long")
     got = next_within_key(df, "k", "o", ["v"], F.floor(F.col("o") / 4)).orderBy("k", "o").collect()
