@@ -19,7 +19,7 @@ from rivulet.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RECORD_ID, T
 from rivulet.operators import cdc, records
 from rivulet.plans import avro_topics
 from rivulet.runtime import fresh_folder, utc_job
-from rivulet.sinks import versioned
+from rivulet.sinks import landed, versioned
 from rivulet.sources.tables import read_operational
 from rivulet.sources.topics import stream_records
 from rivulet.streaming import queries
@@ -89,7 +89,7 @@ def _land(spark: SparkSession, data_dir: str, spec: TableSpec, max_files: int |
     run = fresh_folder(spark, f"ingest-{spec.name}")
     q = queries.start_landing(log_stream(spark, data_dir, max_files_per_trigger=max_files), spec, f"{run}/{spec.name}", f"{run}/checkpoints/{spec.name}")
     await_all(spark, [q])
-    return spark.read.parquet(f"{run}/{spec.name}")
+    return landed.read_landed(spark, f"{run}/{spec.name}")
 
 
 @utc_job
@@ -139,41 +139,48 @@ def stream_watermark(
     return queries.read_metric_updates(spark, f"{run}/order_metrics", output_mode)
 
 
-@utc_job
-def run_change_streams(
-    spark: SparkSession, data_dir: str, previews: bool = False, max_files: int | None = None, out: str | None = None
-) -> DataFrame:
-    """Start the four landing jobs and the daily metrics job in one session and run them until
-    the log is drained; return each written table's row count. With ``previews`` each
-    micro-batch of every query is also shown on the console."""
-    run = out or fresh_folder(spark, "change-streams")
-    started = []
+def start_change_streams(
+    frames: DataFrame, out: str, *, trigger: dict | None = None, fmt: str = "parquet", previews: bool = False
+) -> list[StreamingQuery]:
+    """Start the four landing jobs and the daily metrics job on one log, and return the running queries.
+
+    ``frames`` is any stream of record frames: ``sources.topics.kafka_records``
+    for a live log, or files. Tables go to ``out/<table>`` and
+    ``out/order_metrics``, checkpoints to ``out/checkpoints``. ``trigger`` is
+    what ``writeStream.trigger`` takes; without it the queries stop once the
+    log is drained. With ``previews`` each micro-batch of every query is also
+    shown on the console. If one query cannot start, the others are stopped.
+    """
+    run = out.rstrip("/").rsplit("-", 1)[-1].rsplit("/", 1)[-1]
+    started: list[StreamingQuery] = []
     try:
         for spec in LANDED:
+            checkpoint = f"{out}/checkpoints/{spec.name}"
+            name = f"land_{spec.name}_{run}"
             started.append(
-                queries.start_landing(
-                    log_stream(spark, data_dir, max_files_per_trigger=max_files),
-                    spec,
-                    f"{run}/{spec.name}",
-                    f"{run}/checkpoints/{spec.name}",
-                    query_name=f"land_{spec.name}_{run.rsplit('-', 1)[-1]}",
-                )
-            )
-        started.append(
-            queries.start_daily_metrics(
-                log_stream(spark, data_dir, max_files_per_trigger=max_files), f"{run}/order_metrics", f"{run}/checkpoints/order_metrics"
+                queries.start_landing(frames, spec, f"{out}/{spec.name}", checkpoint, trigger=trigger, fmt=fmt, query_name=name)
             )
-        )
+        metrics = f"{out}/order_metrics", f"{out}/checkpoints/order_metrics"
+        started.append(queries.start_daily_metrics(frames, *metrics, trigger=trigger, fmt=fmt))
         if previews:
             for spec in LANDED:
-                landed = records.land(log_stream(spark, data_dir, max_files_per_trigger=max_files), spec)
-                started.append(queries.start_preview(landed))
-            metrics = queries.daily_metrics_stream(log_stream(spark, data_dir, max_files_per_trigger=max_files))
-            started.append(queries.start_preview(metrics, output_mode="complete"))
+                started.append(queries.start_preview(records.land(frames, spec), trigger=trigger))
+            started.append(queries.start_preview(queries.daily_metrics_stream(frames), output_mode="complete", trigger=trigger))
     except Exception:
         for q in started:
             q.stop()
         raise
+    return started
+
+
+@utc_job
+def run_change_streams(
+    spark: SparkSession, data_dir: str, previews: bool = False, max_files: int | None = None, out: str | None = None
+) -> DataFrame:
+    """Land all topics and keep the daily metrics until the log of a folder is drained; return
+    each written table's row count."""
+    run = out or fresh_folder(spark, "change-streams")
+    started = start_change_streams(log_stream(spark, data_dir, max_files_per_trigger=max_files), run, previews=previews)
     await_all(spark, started)
     tables = {spec.name: spark.read.parquet(f"{run}/{spec.name}") for spec in LANDED}
     tables["order_metrics"] = versioned.read_latest(spark, f"{run}/order_metrics")

@@ -3,16 +3,16 @@
 Every query reads a stream of record frames (from Kafka in production, or
 from Parquet files arriving in a folder) and keeps its own checkpoint, so a
 stopped query restarts where it left off. Records the log delivered more
-than once are dropped by a streaming ``dropDuplicates`` on the record
-identity; its state holds only (topic, partition, offset), because replays
-can arrive arbitrarily late and a watermark would either keep duplicates or
-drop genuine late records. On a large cluster use the RocksDB state store
-provider for this state.
+than once count once, however late they come again: landed tables are
+compared with each micro-batch (``rivulet.sinks.landed``), and the metrics
+drop repeated identities with a streaming ``dropDuplicates``. Its state holds
+(topic, partition, offset) of every order record, as a watermark would either
+keep duplicates or drop genuine late records; on a large cluster use the
+RocksDB state store provider for it.
 
 Sinks:
-  * landed tables are append-only Parquet folders (the file sink commits each
-    micro-batch exactly once through its metadata log; ``format="delta"``
-    where Delta Lake is installed);
+  * landed tables are append-only Parquet folders, one per micro-batch
+    (``fmt="delta"`` where Delta Lake is installed);
   * whole-table results (complete-mode metrics, merged state, stock levels)
     are written per micro-batch as ``version=<batch+1>`` folders
     (``rivulet.sinks.versioned``), so a replayed micro-batch rewrites the
@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.model import ORDER_ITEMS, ORDERS, RECORD_ID, TableSpec
 from rivulet.operators import cdc, commerce, ledger, records
 from rivulet.operators.joins import skew_join
-from rivulet.sinks import versioned
+from rivulet.sinks import landed, versioned
 
 DAY_WATERMARK = "1 day"
 
@@ -37,15 +37,6 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def distinct_records(rows: DataFrame) -> DataFrame:
-    """Drop replayed copies of records on a stream (rows carry topic, partition, offset).
-
-    Every identity is remembered: exact whatever the delay, with state
-    growing by one key per record.
-    """
-    return rows.dropDuplicates(RECORD_ID)
-
-
 def start_landing(
     frames: DataFrame,
     spec: TableSpec,
@@ -56,16 +47,24 @@ def start_landing(
     fmt: str = "parquet",
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Land one topic as an append-only table: decoded rows with partition and offset."""
-    landed = records.landed_rows(frames, spec, keep=("timestamp",))
-    writer = (
-        distinct_records(landed)
-        .drop("topic", "timestamp")
-        .writeStream.format(fmt)
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", path)
-    )
+    """Land one topic as an append-only table: decoded rows with partition and offset.
+
+    With ``fmt="parquet"`` no state is kept: a micro-batch is compared with
+    the stretches of the table it touches. With ``fmt="delta"`` the stream's
+    state remembers every record identity.
+    """
+    if fmt == "parquet":
+        topic = frames.where(F.col("topic") == spec.topic)
+        landed.create_if_missing(frames.sparkSession, path, records.landed_rows(frames, spec).drop("topic").schema)
+
+        def land_batch(df: DataFrame, batch_id: int) -> None:
+            landed.append_new(records.landed_rows(df, spec).drop("topic"), df, path, batch_id)
+
+        writer = topic.writeStream.foreachBatch(land_batch)
+    else:
+        distinct = records.landed_rows(frames, spec).dropDuplicates(RECORD_ID).drop("topic")
+        writer = distinct.writeStream.format(fmt).outputMode("append").option("path", path)
+    writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     return _trigger(writer, trigger).start()
@@ -100,12 +99,14 @@ def start_daily_metrics(
     *,
     output_mode: str = "complete",
     trigger: dict | None = None,
+    fmt: str = "parquet",
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Keep the daily order metrics table up to date.
 
     In ``complete`` mode every micro-batch replaces the whole table (a new
-    version under ``base``); the watermark then evicts nothing and late
+    version under ``base``, or the Delta table there with ``fmt="delta"``);
+    the watermark then evicts nothing and late
     records still count. In ``update`` and ``append`` modes the watermark
     closes a day one day after it ends, later records for it are dropped,
     and each micro-batch's changed or finished rows are written to
@@ -114,7 +115,9 @@ def start_daily_metrics(
     metrics = daily_metrics_stream(frames)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        if output_mode == "complete":
+        if output_mode == "complete" and fmt == "delta":
+            df.write.format("delta").mode("overwrite").save(base)
+        elif output_mode == "complete":
             versioned.write_version(df, base, batch_id + 1)
         else:
             df.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
