@@ -9,6 +9,8 @@ that was calibrated on examples the trees have not seen.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -61,11 +63,13 @@ NEUTRAL_WORDS = r"(?i)\b(?:order|isbn|version|total|part|years?|population|invoi
 PRECISION = 0.95
 
 
-def _matches(text: Column, pattern: str, hint: str) -> Column:
-    """Array of (start, text, before, after) of the pattern's matches, leftmost and non-overlapping.
+def _matches(text: Column, pattern: str, hint: str, valid: Callable[[Column], Column]) -> Column:
+    """Array of (start, text, before, after) of the pattern's valid matches, leftmost and non-overlapping.
 
     The stretches between the matches and the matches themselves alternate,
-    so adding up their lengths gives each match's place.
+    so adding up their lengths gives each match's place. Only valid matches
+    join the result, which is copied each time it grows: long texts full of
+    plain numbers stay cheap.
     """
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     kind = "array<struct<start:int,text:string,before:string,after:string>>"
@@ -74,7 +78,8 @@ def _matches(text: Column, pattern: str, hint: str) -> Column:
     def add(state: Column, step: Column) -> Column:
         start = state["at"] + F.length(step["gap"])
         match = F.struct(start.alias("start"), step["match"].alias("text"), F.right(step["gap"], F.lit(CONTEXT)).alias("before"), step["after"].alias("after"))
-        return F.struct((start + F.length(step["match"])).alias("at"), F.concat(state["out"], F.array(match)).alias("out"))
+        out = F.when(valid(step["match"]), F.concat(state["out"], F.array(match))).otherwise(state["out"])
+        return F.struct((start + F.length(step["match"])).alias("at"), out.alias("out"))
 
     nexts = F.transform(F.slice(gaps, 2, F.size(gaps)), lambda g: F.left(g, F.lit(1)))
     steps = F.zip_with(
@@ -113,8 +118,8 @@ def _span(match: Column, rank: int) -> Column:
 
 
 def _standard(text: Column, rank: int, kind: str) -> Column:
-    valid = F.filter(_matches(text, PATTERNS[kind], HINTS[kind]), lambda m: _valid(kind, m["text"]))
-    return F.transform(valid, lambda m: _span(m, rank))
+    found = _matches(text, PATTERNS[kind], HINTS[kind], lambda match: _valid(kind, match))
+    return F.transform(found, lambda m: _span(m, rank))
 
 
 def standard_spans(text: Column) -> Column:
@@ -123,9 +128,11 @@ def standard_spans(text: Column) -> Column:
 
 
 def _proposed(text: Column, rank: int, kind: str) -> Column:
-    found = _matches(text, PROPOSALS[kind], PROPOSAL_HINTS[kind])
-    if kind == "number":
-        found = F.filter(found, lambda m: F.length(_digits(m["text"])).between(*NUMBER_DIGITS))
+
+    def valid(match: Column) -> Column:
+        return F.length(_digits(match)).between(*NUMBER_DIGITS) if kind == "number" else F.lit(True)
+
+    found = _matches(text, PROPOSALS[kind], PROPOSAL_HINTS[kind], valid)
 
     def candidate(m: Column) -> Column:
         place = [_span(m, rank)[c].alias(c) for c in ("start", "rank", "end")]

@@ -104,3 +104,11 @@ def test_secret_patterns(spark, odd_docs, no_docs):
     places = [(kind, text.index(start), length) for kind, start, length in (("assign", "TOKEN", 15), ("assign", "api_key", 17), ("access", "AKIA", 20), ("hex", "0f0f", 24))]
     assert found == ",".join(f"{k}:{at}:{at + n}" for k, at, n in places)
     assert [r.spans for r in scan_secrets(odd_docs).collect()] == [[]] * 9 and scan_secrets(no_docs).count() == 0
+
+
+def test_long_text_full_of_numbers(spark):
+    # Made up: 20,000 plain numbers before one address.
+    text = "12 x 2023 " * 10_000 + "10.0.0.1"
+    rows = spark.createDataFrame([(text,)], "text string")
+    found = rows.select(personal_data.standard_spans(F.col("text")).alias("spans")).first().spans
+    assert [(s.start, s.end) for s in found] == [(100_000, 100_008)]
