@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.json_records import decoded_columns, is_json_object, key_id, parse_value
-from rivulet.model import RECORD_ID, SCHEMA, SERVER, TableSpec
-from rivulet.operators.sequences import next_within_key
+from rivulet.model import ORDER_ITEMS, PRODUCTS, RECORD_ID, SCHEMA, SERVER, TableSpec
+from rivulet.operators.records import landed_rows
+from rivulet.operators.sequences import highest_so_far, next_within_key
 
 
 def capture_envelopes(old: DataFrame | None, new: DataFrame, spec: TableSpec) -> DataFrame:
@@ -205,3 +206,35 @@ def version_history(frames: DataFrame, spec: TableSpec, carry: tuple[str, ...])
         F.col("next_valid_from").alias("valid_to"),
         F.col("next__is_tomb").isNull().alias("is_current"),
     )
+
+
+PRICE_BUCKET_SECONDS = 86_400
+
+
+def price_at_sale(frames: DataFrame) -> DataFrame:
+    """Each distinct order item record beside the price its product had in the log at that moment.
+
+    In force is, among the product's records up to the item's timestamp, the
+    one with the highest offset; a tombstone or no record at all gives NULL.
+    Items and product records are lined up by time, so best-sellers need no
+    join of every sale with every price.
+    """
+    items = landed_rows(frames, ORDER_ITEMS, keep=("timestamp",)).where(F.col("product_id").isNotNull()).dropDuplicates(RECORD_ID)
+    items = items.select(
+        "product_id",
+        F.col("timestamp").cast("timestamp").alias("sold_at"),
+        F.struct("partition", "offset", "id", F.col("price").alias("item_price")).alias("_item"),
+    )
+    price = dict(zip(PRODUCTS.column_names, decoded_columns(parse_value(F.col("value"), PRODUCTS), PRODUCTS)))["price"]
+    prices = log_entries(frames, PRODUCTS).select(
+        "product_id",
+        F.col("timestamp").cast("timestamp").alias("sold_at"),
+        F.struct("offset", price.alias("price")).alias("_listed"),
+    )
+    prices = prices.where(F.col("product_id").isNotNull() & F.col("sold_at").isNotNull())
+    events = items.unionByName(prices, allowMissingColumns=True)
+    bucket = F.floor(F.unix_seconds("sold_at") / F.lit(PRICE_BUCKET_SECONDS))
+    known = highest_so_far(events, "product_id", "sold_at", "_listed", bucket)
+    return known.where(F.col("_item").isNotNull()).select(
+        "_item.partition", "_item.offset", "_item.id", "product_id", "sold_at", "_item.item_price", F.col("_listed.price").alias("listed_price")
+    )

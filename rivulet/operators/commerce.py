@@ -9,6 +9,8 @@ handled by map-side partial aggregation before any shuffle, or by
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -181,8 +183,10 @@ def top_products_by_revenue(items: DataFrame, products: DataFrame, k: int = 10)
     )
     top = per_product.orderBy(F.desc("_revenue"), F.asc("product_id")).limit(k)
     names = products.select("product_id", F.col("name").alias("product_name"))
-    # ``top`` holds at most k rows, so broadcasting it is bounded.
-    named = names.join(F.broadcast(top), "product_id", "right")
+    # ``top`` holds at most k rows, so broadcasting it is bounded. The inner join comes first because
+    # an outer join cannot broadcast the side whose rows it keeps.
+    found = names.join(F.broadcast(top.select("product_id")), "product_id")
+    named = top.join(F.broadcast(found), "product_id", "left")
     rank = F.row_number().over(Window.orderBy(F.desc("_revenue"), F.asc("product_id")))
     return named.select(
         rank.cast("int").alias("rank"),
@@ -193,6 +197,60 @@ def top_products_by_revenue(items: DataFrame, products: DataFrame, k: int = 10)
     )
 
 
+def bought_together(items: DataFrame, k: int = 5) -> DataFrame:
+    """For each product the ``k`` products found most often in the same orders; ties by partner id.
+
+    A product repeated in an order counts once. Pairs are counted in one
+    direction, which halves what is shuffled, and mirrored afterwards. Items
+    without an order or a product are ignored.
+    """
+    held = items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    pairs = held.join(held.withColumnRenamed("product_id", "partner_id"), "order_id").where("product_id < partner_id")
+    counted = pairs.groupBy("product_id", "partner_id").agg(F.count(F.lit(1)).alias("orders_together"))
+    both_ways = counted.unionByName(
+        counted.select(F.col("partner_id").alias("product_id"), F.col("product_id").alias("partner_id"), "orders_together")
+    )
+    ranked = both_ways.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "partner_id"))
+    ).where(F.col("rank") <= k)
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    return ranked.join(orders, "product_id").select(
+        "product_id", "rank", "partner_id", "orders_together", (F.col("orders_together") / F.col("_orders")).alias("share")
+    )
+
+
+FORECAST_PERIODS = 13  # periods of history, about a year of four-week periods
+FORECAST_DECAY = 0.85  # weight of a period relative to the one after it
+
+
+def demand_forecast(products: DataFrame, orders: DataFrame, items: DataFrame, as_of: dt.date, days: int = 28) -> DataFrame:
+    """Units of each product expected to be ordered in the ``days`` from ``as_of`` on.
+
+    One product sells too few units in a period to show a trend of its own.
+    So its share of all units is taken from a longer history, in which recent
+    periods weigh more, and applied to the shop's total of the last period.
+    Only orders before ``as_of`` are read. Products without sales expect 0.
+    """
+    age = F.datediff(F.lit(as_of), F.col("order_date"))
+    past = orders.where((age > 0) & (age <= days * FORECAST_PERIODS))
+    past = past.groupBy("order_id").agg(F.floor((F.min(age) - 1) / days).alias("_period"))
+    weight = F.pow(F.lit(FORECAST_DECAY), F.col("_period"))
+    sold = (
+        items.join(past, "order_id")
+        .groupBy("product_id")
+        .agg(
+            F.sum(F.col("quantity") * weight).alias("_weighed"),
+            F.sum(F.when(F.col("_period") == 0, F.col("quantity")).otherwise(0)).alias("_last"),
+        )
+    )
+    total = sold.agg(F.sum("_weighed").alias("_all"), F.sum("_last").alias("_total"))
+    expected = F.try_divide(F.col("_weighed") * F.col("_total"), F.col("_all"))
+    # ``total`` is a single row.
+    return products.select("product_id").join(sold, "product_id", "left").crossJoin(F.broadcast(total)).select(
+        "product_id", F.greatest(F.coalesce(expected, F.lit(0.0)), F.lit(0.0)).alias("expected_units")
+    )
+
+
 def approx_daily_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per order day: HyperLogLog++ estimate of distinct customers, and the exact order count."""
     return orders.groupBy("order_date").agg(
@@ -223,7 +281,7 @@ def customer_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return (
         active.join(cohorts, "customer_id")
         .groupBy("cohort_month", "order_month")
-        .agg(F.countDistinct("customer_id").alias("active_customers"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
         .join(sizes, "cohort_month")
         .select("cohort_month", "order_month", "active_customers", "cohort_size")
     )

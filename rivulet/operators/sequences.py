@@ -32,3 +32,20 @@ def next_within_key(df: DataFrame, key: str, order: str, carry: list[str], bucke
     return joined.select(
         *[F.col(c) for c in df.columns], *[nxt.getField(c).alias(prefix + c) for c in carry]
     )
+
+
+def highest_so_far(df: DataFrame, key: str, time: str, state: str, bucket: Column) -> DataFrame:
+    """Replace ``state`` by its highest value on the key's rows whose ``time`` is the same or earlier.
+
+    NULL states count for nothing, and a row without a time sees none but its
+    peers'. ``bucket`` must not decrease as ``time`` grows; as above, a hot
+    key's buckets are worked on apart and only their summaries meet.
+    """
+    rows = df.withColumn("_bucket", bucket)
+    # The default frame ends with the rows that share the current row's time.
+    so_far = F.max(state).over(Window.partitionBy(key, "_bucket").orderBy(time))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    tops = rows.where(F.col("_bucket").isNotNull()).groupBy(key, "_bucket").agg(F.max(state).alias("_top"))
+    tops = tops.withColumn("_before", F.max("_top").over(earlier)).drop("_top")
+    joined = rows.withColumn(state, so_far).join(tops, [key, "_bucket"], "left")
+    return joined.withColumn(state, F.greatest(state, "_before")).select(*df.columns)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.model import ORDERS, PRODUCTS
+from rivulet.model import ORDER_ITEMS, ORDERS, PRODUCTS
 from rivulet.operators import cdc, commerce, quality, records
 from rivulet.runtime import fresh_folder, utc_job
 from rivulet.sinks import versioned
@@ -149,3 +149,9 @@ def publish_json_records(spark: SparkSession, data_dir: str, partitions: int = 6
 def daily_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and UTC day of the record time: distinct records, tombstones and distinct keys."""
     return records.daily_volume(change_log(spark, data_dir, decoding=False))
+
+
+@utc_job
+def price_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each order item was charged, beside its product's price in the log at that moment."""
+    return cdc.price_at_sale(only_topics(change_log(spark, data_dir), [ORDER_ITEMS.topic, PRODUCTS.topic]))

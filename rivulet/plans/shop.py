@@ -201,3 +201,18 @@ def product_stock_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_stock_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and UTC day of the requested moves: sales, write-offs, restocks and net change."""
     return ledger.daily_movement(ledger.distinct_moves(read_table(spark, data_dir, "stock_moves")))
+
+
+FORECAST_AS_OF = dt.date(2024, 12, 4)
+
+
+@utc_job
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product the five products most often bought in the same order."""
+    return commerce.bought_together(_items(spark, data_dir))
+
+
+@utc_job
+def demand_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = FORECAST_AS_OF) -> DataFrame:
+    """Units of each product expected to be ordered in the four weeks from ``as_of`` on."""
+    return commerce.demand_forecast(_products(spark, data_dir), _orders(spark, data_dir), _items(spark, data_dir), as_of)

@@ -10,6 +10,7 @@ from rivulet.sources.topics import read_records
 from tests.compare import compare_with_sql, duck
 
 JOBS = {
+    "price_at_sale": changelog.price_at_sale,
     "daily_topic_volume": changelog.daily_topic_volume,
     "cdc_tombstones": changelog.cdc_tombstones,
     "cdc_latest_state": changelog.cdc_latest_state,
@@ -46,3 +47,11 @@ def test_version_history_with_tiny_offset_buckets(spark, odd, monkeypatch):
     # Buckets of 16 offsets force most next-version links across buckets.
     monkeypatch.setattr(cdc, "OFFSET_BUCKET", 16)
     compare_with_sql(changelog.product_version_history(spark, odd), duck(odd), reference_sql.sql("product_version_history"))
+
+
+def test_price_at_sale_with_coarse_and_fine_buckets(spark, odd, monkeypatch):
+    from rivulet.operators import cdc
+
+    for seconds in (60, 10**9):
+        monkeypatch.setattr(cdc, "PRICE_BUCKET_SECONDS", seconds)
+        compare_with_sql(changelog.price_at_sale(spark, odd), duck(odd), reference_sql.sql("price_at_sale"))

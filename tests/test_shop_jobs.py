@@ -6,6 +6,7 @@ from rivulet.plans import reference_sql, shop
 from tests.compare import compare_with_sql, duck
 
 JOBS = {
+    "bought_together": shop.bought_together,
     "daily_stock_movement": shop.daily_stock_movement,
     "product_stock_reconcile": shop.product_stock_reconcile,
     "daily_order_metrics": shop.daily_order_metrics,
@@ -44,3 +45,15 @@ def test_stock_ledger_is_the_same_for_any_bucket(spark, odd, bucket):
     opening = spark.read.parquet(f"{odd}/prior_products.parquet").select("product_id", "stock")
     sql = reference_sql.sql("stock_ledger")
     compare_with_sql(ledger.stock_ledger(moves, opening, bucket=bucket), duck(odd), sql)
+
+
+def test_forecast_beats_repeating_the_last_period(spark, sf0001):
+    sold = """
+      SELECT product_id, coalesce(sum(quantity) FILTER (order_date BETWEEN DATE '2024-12-04' AND DATE '2024-12-31'), 0),
+             coalesce(sum(quantity) FILTER (order_date BETWEEN DATE '2024-11-06' AND DATE '2024-12-03'), 0)
+      FROM shop_products LEFT JOIN shop_order_items USING (product_id) LEFT JOIN shop_orders USING (order_id)
+      GROUP BY product_id"""
+    expected = {r.product_id: r.expected_units for r in shop.demand_forecast(spark, sf0001).collect()}
+    truth = duck(sf0001).execute(sold).fetchall()
+    assert expected.keys() == {product for product, _, _ in truth}
+    assert sum(abs(expected[p] - after) for p, after, _ in truth) <= sum(abs(before - after) for _, after, before in truth)
