@@ -113,6 +113,12 @@ def parse_value(value: Column, spec: TableSpec, *, corrupt_column: bool = False)
     return F.when(single, row)
 
 
+def parse_loosely(value: Column, names: list[str]) -> Column:
+    """The named top-level fields of a record value as VARIANTs of any JSON type; NULL unless it is one JSON object."""
+    parsed, single = _parse_strictly(value, T.StructType([T.StructField(n, T.VariantType()) for n in names]), {})
+    return F.when(single, F.get(parsed.getField("r"), 1))
+
+
 def decoded_columns(parsed: Column, spec: TableSpec) -> list[Column]:
     """The entity's columns, typed, from a parsed value (dates as DATE)."""
     out = []

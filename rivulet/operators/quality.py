@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.model import TableSpec
+from rivulet.operators.components import connected_components
 
 _STRIPPED = "nullif(trim({c}), '')"
 _CONVERT_SQL = {
@@ -140,6 +141,26 @@ def foreign_key_violations(children: DataFrame, column: str, parents: DataFrame,
     return children.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
+def conflict_groups(customers: DataFrame) -> DataFrame:
+    """Group customer lines (``file``, ``line_no``) that share an id or an email, directly or through others.
+
+    Ids and lower-cased emails are the nodes of a graph in which each line
+    links its own two, so many lines with one id add one node, not all their
+    pairs. Every line gets the first line of its group and the group's size.
+    A line with neither is a group of its own.
+    """
+    by_id, by_email = F.concat(F.lit("id "), F.col("customer_id").cast("string")), F.concat(F.lit("email "), F.lower("email"))
+    lines = customers.select("file", "line_no", by_id.alias("a"), by_email.alias("b"))
+    groups = connected_components(lines.select("a", "b"))
+    lines = lines.select("file", "line_no", F.coalesce("a", "b").alias("node")).join(groups, "node", "left")
+    alone = F.concat_ws(" ", F.lit("line"), "line_no", "file")
+    lines = lines.withColumn("component", F.coalesce("component", "node", alone))
+    heads = lines.groupBy("component").agg(F.min(F.struct("file", "line_no")).alias("first"), F.count(F.lit(1)).alias("group_rows"))
+    return lines.join(heads, "component").select(
+        "file", "line_no", F.col("first.file").alias("group_file"), F.col("first.line_no").alias("group_line_no"), "group_rows"
+    )
+
+
 def reconcile(source: DataFrame, lake: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """One row: keys matched exactly, keys differing, source keys missing from the lake, extra lake keys."""
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in columns], F.lit(True).alias("_s"))

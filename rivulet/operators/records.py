@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.functions.dates import utc_date, utc_midnight
 from rivulet.functions.json_records import (
@@ -18,7 +19,10 @@ from rivulet.functions.json_records import (
     decoded_columns,
     is_json_object,
     json_date,
+    json_text,
     key_id,
+    mistyped,
+    parse_loosely,
     parse_value,
     render_key,
     render_value,
@@ -26,6 +30,7 @@ from rivulet.functions.json_records import (
     wrong_variant_types,
 )
 from rivulet.model import ORDERS, RECORD_ID, SPECS, TableSpec
+from rivulet.operators.quality import convert_sql
 
 
 def landed_columns(parsed, spec: TableSpec) -> list:
@@ -81,6 +86,49 @@ def split_dead_letter(frames: DataFrame, spec: TableSpec, required: tuple[str, .
     return out.dropDuplicates(RECORD_ID).drop("topic")
 
 
+PAYLOAD = "payload"
+
+
+def repair_rejected(rejected: DataFrame, spec: TableSpec) -> DataFrame:
+    """Undo the faults of rejected records (``partition``, ``offset``, ``raw_value``) that leave no doubt.
+
+    A row image wrapped into a ``payload`` field is taken out where the value
+    has no key of its own, and numbers sent as text are converted by the
+    rules for load files. Returns the landed columns, ``raw_value`` and
+    ``reason``: why a record stays rejected, NULL where it is repaired.
+    """
+    outer = parse_loosely(F.col("raw_value"), [*spec.column_names, PAYLOAD])
+    rows = rejected.select("partition", "offset", "raw_value", outer.alias("_o"))
+    own_key, payload = F.col("_o").getField(spec.key), F.col("_o").getField(PAYLOAD)
+    no_key = own_key.isNull() | (F.schema_of_variant(own_key) == "VOID")
+    wrapped = F.coalesce(no_key & F.startswith(F.schema_of_variant(payload), F.lit("OBJECT")), F.lit(False))
+    rows = rows.withColumn("_wrapped", wrapped)
+    fields = {n: F.when(F.col("_wrapped"), F.try_variant_get(payload, f"$.{n}", "variant")).otherwise(F.col("_o").getField(n)) for n in spec.column_names}
+    rows = rows.withColumns({f"_v_{n}": v for n, v in fields.items()})
+    rows = rows.withColumns({f"_t_{n}": json_text(F.col(f"_v_{n}")) for n in spec.column_names})
+
+    columns, reason = [], F.when(F.col("_o").isNull(), "not one JSON object")
+    for c in spec.columns:
+        field = F.col(f"_v_{c.name}")
+        if c.name in spec.date_columns:
+            value, wrong = utc_midnight(json_date(field)), mistyped(field, ("STRING", "BIGINT"))
+        elif isinstance(c.dtype, T.StringType):
+            value, wrong = F.col(f"_t_{c.name}"), mistyped(field, ("STRING",))
+        else:
+            kind = F.schema_of_variant(field)
+            number = kind == "BIGINT"
+            if isinstance(c.dtype, T.DoubleType):
+                number = number | (kind == "DOUBLE") | F.startswith(kind, F.lit("DECIMAL"))
+            sent = F.when(number, F.try_variant_get(field, "$", c.dtype.simpleString()))
+            value = F.coalesce(sent, F.expr(convert_sql(f"_t_{c.name}", c.dtype)))
+            wrong = field.isNotNull() & (kind != "VOID") & value.isNull()
+        columns.append(value.alias(c.name))
+        reason = F.coalesce(reason, F.when(wrong, f"{c.name} has a wrong type"))
+        if c.name == spec.key:
+            reason = F.coalesce(reason, F.when(value.isNull(), f"{c.name} is missing"))
+    return rows.select(*columns, "partition", "offset", "raw_value", reason.alias("reason"))
+
+
 def tombstones(frames: DataFrame, *, keep: bool = True) -> DataFrame:
     """Each distinct record with its decoded key id and whether it is a delete (NULL value)."""
     out = frames.select(

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from rivulet.model import ORDER_ITEMS, ORDERS, PRODUCTS
 from rivulet.operators import cdc, commerce, quality, records
-from rivulet.runtime import fresh_folder, utc_job
-from rivulet.sinks import versioned
+from rivulet.runtime import fresh_folder, materialize, utc_job
+from rivulet.sinks import landed, versioned
 from rivulet.sources.tables import read_operational, table_path
 from rivulet.sources.topics import only_topics, read_records
 
@@ -155,3 +155,22 @@ def daily_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each order item was charged, beside its product's price in the log at that moment."""
     return cdc.price_at_sale(only_topics(change_log(spark, data_dir), [ORDER_ITEMS.topic, PRODUCTS.topic]))
+
+
+@utc_job
+def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the order records that decode, then the rejected ones that can be repaired; return the latter.
+
+    What stays rejected goes to a quarantine table with its reason. The
+    landed table takes each record once, so repairing again adds nothing.
+    """
+    run = fresh_folder(spark, "orders-repaired")
+    marked = materialize(records.split_dead_letter(only_topics(change_log(spark, data_dir), [ORDERS.topic]), ORDERS), spark, "orders-marked")
+    tried = materialize(records.repair_rejected(marked.where("rejected"), ORDERS), spark, "orders-tried")
+    row = [*ORDERS.column_names, "partition", "offset"]
+    good, repaired = marked.where("not rejected").select(row), tried.where("reason is null").select(row)
+    landed.create_if_missing(spark, f"{run}/orders", good.schema)
+    landed.append_new(good, good, f"{run}/orders", 0)
+    landed.append_new(repaired, repaired, f"{run}/orders", 1)
+    tried.where("reason is not null").select("partition", "offset", "raw_value", "reason").write.parquet(f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/orders").where("batch = 1").select("partition", "offset", *ORDERS.column_names)

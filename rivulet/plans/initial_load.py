@@ -174,3 +174,9 @@ def email_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return groups.where(F.size("spellings") > 1)
+
+
+@utc_job
+def customer_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer lines of the load files grouped by shared ids and emails, so that each conflict is settled as a whole."""
+    return quality.conflict_groups(converted(load_lines(spark, data_dir), CUSTOMERS))

@@ -10,12 +10,13 @@ same folders, a job resumes from its checkpoint.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RECORD_ID, TableSpec
+from rivulet.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
 from rivulet.operators import cdc, records
 from rivulet.plans import avro_topics
 from rivulet.runtime import fresh_folder, utc_job
@@ -222,7 +223,7 @@ def stream_price_order_items(spark: SparkSession, data_dir: str, max_files: int
     products = read_operational(spark, data_dir, "shop_products", PRODUCTS)
     q = queries.start_priced_items(log_stream(spark, data_dir, max_files_per_trigger=max_files), products, f"{run}/items", f"{run}/checkpoints/items")
     await_all(spark, [q])
-    return spark.read.parquet(f"{run}/items").drop("batch")
+    return landed.read_landed(spark, f"{run}/items")
 
 
 @utc_job
@@ -232,16 +233,23 @@ def ingest_avro_orders(spark: SparkSession, data_dir: str, max_files: int | None
     run = fresh_folder(spark, "avro-orders")
     reg = avro_topics.registry(spark, data_dir)
     frames = log_stream(spark, data_dir, "avro_records", max_files)
-    decoded = avro_topics.decoded_orders(frames, reg).dropDuplicates(RECORD_ID)
+    split = {"orders": avro_topics.landed_avro_orders, "dead_letter": avro_topics.dead_avro_orders}
+    for table, part in split.items():
+        landed.create_if_missing(spark, f"{run}/{table}", part(avro_topics.decoded_orders(frames, reg)).schema)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        avro_topics.landed_avro_orders(df).write.mode("overwrite").parquet(f"{run}/orders/batch={batch_id}")
-        avro_topics.dead_avro_orders(df).write.mode("overwrite").parquet(f"{run}/dead_letter/batch={batch_id}")
+        # Both tables come from one decoding; a lost cached block is decoded again.
+        decoded = avro_topics.decoded_orders(df, reg).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for table, part in split.items():
+                landed.append_new(part(decoded), df, f"{run}/{table}", batch_id)
+        finally:
+            decoded.unpersist()
 
-    q = decoded.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{run}/checkpoints/orders")
+    q = frames.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{run}/checkpoints/orders")
     q = q.trigger(availableNow=True).start()
     await_all(spark, [q])
-    return spark.read.parquet(f"{run}/orders").drop("batch")
+    return landed.read_landed(spark, f"{run}/orders")
 
 
 def report_tables(

@@ -299,12 +299,19 @@ def start_priced_items(
     """Land order items stamped with the current product price from a static products table.
 
     Each micro-batch is joined with the products table (salted on hot
-    products) and written to ``path/batch=<id>``, replaced if replayed.
+    products); records that the table at ``path`` holds already keep the
+    price they were landed with.
     """
-    items = records.land(frames, ORDER_ITEMS)
+    items = frames.where(F.col("topic") == ORDER_ITEMS.topic)
+
+    def priced(df: DataFrame) -> DataFrame:
+        return stamp_prices(records.landed_rows(df, ORDER_ITEMS).drop("topic"), products)
+
+    empty = frames.sparkSession.createDataFrame([], frames.schema)
+    landed.create_if_missing(frames.sparkSession, path, priced(empty).schema)
 
     def price_batch(df: DataFrame, batch_id: int) -> None:
-        stamp_prices(df, products).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        landed.append_new(priced(df), df, path, batch_id)
 
     writer = items.writeStream.foreachBatch(price_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
