@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rivulet.functions.csv_fields import split_fields_sql, unquote_sql
 
@@ -20,18 +21,19 @@ class EmptyInputError(ValueError):
     """A load found no lines to read."""
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file, line_no, line) rows of the text files under ``path``.
+def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """(file, line_no, line) rows of the text files at ``paths``, numbered from 1 in each file.
 
-    Each file is read whole (exports are a few thousand lines each) so that
-    line numbers are exact; the files themselves are spread over tasks.
+    Large files are read in several splits at once: lines are counted within
+    each split, and the counts of a file's earlier splits are added.
     """
-    whole = spark.read.option("wholetext", "true").text(path)
-    lines = whole.select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
-    )
-    return lines.select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    split = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("_block")]
+    text = spark.read.option("lineSep", "\n").text(paths).select(*split, "value").withColumn("_at", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = text.groupBy("file", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    number = F.col("_before") + F.col("_at") - F.col("_first") + 1
+    return text.join(splits, ["file", "_block"]).select("file", number.alias("line_no"), F.regexp_replace("value", r"\r$", "").alias("line"))
 
 
 def files_with_prefix(lines: DataFrame, prefix: str) -> DataFrame:
