@@ -299,3 +299,12 @@ def stream_order_totals(spark: SparkSession, data_dir: str, max_files: int | Non
     q = queries.start_order_totals(frames, run, f"{run}/checkpoints/totals")
     await_all(spark, [q])
     return versioned.read_latest(spark, f"{run}/totals")
+
+
+@utc_job
+def stream_low_stock_alerts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """An alert for each time a product's stock falls below ten units, raised from the products topic."""
+    run = fresh_folder(spark, "stock-alerts")
+    frames = log_stream(spark, data_dir, max_files_per_trigger=max_files)
+    await_all(spark, [queries.start_low_stock_alerts(frames, run, f"{run}/checkpoints/alerts")])
+    return queries.read_low_stock_alerts(spark, run)

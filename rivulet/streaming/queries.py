@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.model import ORDER_ITEMS, ORDERS, RECORD_ID, TableSpec
-from rivulet.operators import cdc, commerce, ledger, records
+from rivulet.model import ORDER_ITEMS, ORDERS, PRODUCTS, RECORD_ID, TableSpec
+from rivulet.operators import cdc, commerce, ledger, records, stock_alerts
 from rivulet.operators.joins import skew_join
 from rivulet.sinks import landed, versioned
 
@@ -373,3 +373,37 @@ def start_order_totals(
         versioned.write_version(commerce.order_totals(cdc.current_rows(empty_state)).select(TOTAL_COLUMNS), totals_path, 0)
     writer = topic.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
+
+
+def start_low_stock_alerts(frames: DataFrame, base: str, checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
+    """Raise an alert whenever a product's stock falls below the limit, records out of order included.
+
+    Stock levels are kept once each under ``base/levels``. A micro-batch
+    states anew the alerts of the products it touches, from their levels so
+    far, in ``base/alerts/batch=<id>``; other products are left alone, and a
+    batch that is run again states the same.
+    """
+    spark = frames.sparkSession
+    levels_path, alerts_path = f"{base}/levels", f"{base}/alerts"
+    empty = stock_alerts.stock_levels(spark.createDataFrame([], frames.schema))
+    landed.create_if_missing(spark, levels_path, empty.schema)
+    none = spark.createDataFrame([], stock_alerts.low_stock_alerts(empty).schema)
+    none.write.mode("ignore").parquet(f"{alerts_path}/batch=-1")
+
+    def alert_batch(df: DataFrame, batch_id: int) -> None:
+        landed.append_new(stock_alerts.stock_levels(df), df, levels_path, batch_id)
+        levels = spark.read.parquet(levels_path).where(F.col("batch") <= batch_id)
+        touched = levels.where(F.col("batch") == batch_id).select("product_id").distinct()
+        alerts = stock_alerts.low_stock_alerts(levels.drop("batch", "span").join(touched, "product_id", "left_semi"))
+        # A product without alerts is stated too, by a row of its own, as it may have had some before.
+        touched.join(alerts, "product_id", "left").write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
+
+    writer = frames.where(F.col("topic") == PRODUCTS.topic).writeStream.foreachBatch(alert_batch)
+    return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+
+
+def read_low_stock_alerts(spark, base: str) -> DataFrame:
+    """All alerts as last stated for each product."""
+    stated = spark.read.parquet(f"{base}/alerts")
+    last = stated.groupBy("product_id").agg(F.max("batch").alias("batch"))
+    return stated.join(last, ["product_id", "batch"]).where(F.col("offset").isNotNull()).drop("batch")

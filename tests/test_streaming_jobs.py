@@ -10,6 +10,7 @@ from rivulet.streaming import jobs
 from tests.compare import compare_with_sql, duck
 
 STREAM_JOBS = {
+    "stream_low_stock_alerts": jobs.stream_low_stock_alerts,
     "stream_order_totals": jobs.stream_order_totals,
     "ingest_customers": jobs.ingest_customers,
     "ingest_products": jobs.ingest_products,
