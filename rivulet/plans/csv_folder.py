@@ -2,15 +2,16 @@
 
 A table of landed files, written last, commits each run:
 
-    <out>/<table>/load=<n>/*.parquet    rows of the files of run n
-    <out>/files/load=<n>/*.parquet      names of those files
+    <out>/<table>/load=<run>/*.parquet    rows of the files of one run
+    <out>/files/load=<run>/*.parquet     names of those files
 
-A run that broke off has no entry there, so the next one takes the same files
-again and replaces what it left behind.
+A run that broke off has no entry there: readers pass over what it left, and
+the next run takes the same files again. Nothing is ever replaced.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +34,7 @@ def _listed(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
 
 
 def _landed_files(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema("file string, load int").parquet(f"{out}/files")
+    return spark.read.schema("file string, load string").parquet(f"{out}/files")
 
 
 def land_new_files(spark: SparkSession, folder: str, out: str) -> int:
@@ -43,7 +44,7 @@ def land_new_files(spark: SparkSession, folder: str, out: str) -> int:
     without content, or one that cannot be read, stops the run with an error
     before anything counts as landed.
     """
-    spark.createDataFrame([], "file string").write.mode("ignore").parquet(f"{out}/files/load=0")
+    spark.createDataFrame([], "file string").write.mode("ignore").parquet(f"{out}/files/load=none")
     present = spark.createDataFrame(_listed(spark, folder), "path string, length long")
     present = present.withColumn("file", F.element_at(F.split("path", "/"), -1))
     present = present.where(F.endswith("file", F.lit(".csv")) & _table_of(F.col("file")).isin([s.name for s in LOAD_ORDER]))
@@ -53,12 +54,12 @@ def land_new_files(spark: SparkSession, folder: str, out: str) -> int:
         return 0
     if empty := sorted(r.file for r in new if not r.length):
         raise csv_text.EmptyInputError(f"files without content: {', '.join(empty)}")
-    load = (landed.agg(F.max("load")).first()[0] or 0) + 1
+    load = f"run-{uuid.uuid4().hex}"
     lines = csv_text.read_csv_lines(spark, [r.path for r in new])
     for spec in LOAD_ORDER:
-        converted(lines, spec).write.mode("overwrite").parquet(f"{out}/{spec.name}/load={load}")
+        converted(lines, spec).write.parquet(f"{out}/{spec.name}/load={load}")
     names = spark.createDataFrame([(r.file,) for r in new], "file string")
-    names.write.mode("overwrite").parquet(f"{out}/files/load={load}")
+    names.write.parquet(f"{out}/files/load={load}")
     return len(new)
 
 
