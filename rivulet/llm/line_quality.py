@@ -5,9 +5,9 @@ Normalised lines are hashed, the documents that hold each are counted per
 host, and lines above the limit do not count as content. A document that has
 little else is rejected.
 
-Copies of one document repeat its lines too, without these being boilerplate.
-So a line's documents are told apart by the company it keeps: by the smallest
-hash among their other lines, which copies and near copies share.
+Exact copies of one document repeat its lines too, without these being
+boilerplate, so they count once. Edited copies count one by one: pages that are
+mostly menu resemble each other just as much, and must not pass for copies.
 """
 
 from __future__ import annotations
@@ -70,26 +70,22 @@ def measure(text: str) -> tuple[tuple[int, ...], dict[int, int]]:
 
 
 def _measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    line_type = pa.struct([("line", pa.int64()), ("words", pa.int64()), ("company", pa.int64())])
+    line_type = pa.struct([("line", pa.int64()), ("words", pa.int64())])
     for batch in batches:
-        rows, lines, words, company, ends = [], [], [], [], [0]
+        rows, documents, lines, words, ends = [], [], [], [], [0]
         for text in batch.column("text"):
             numbers, contents = measure(text.as_py() or "")
             rows.append(numbers)
-            keys = list(contents)
-            lowest = sorted(keys)[:2]
-            lines += keys
+            documents.append(xxhash.xxh3_64_intdigest(np.sort(np.fromiter(contents, np.int64)).tobytes()) - 2**63)
+            lines += contents
             words += contents.values()
-            company += [lowest[-1] if k == lowest[0] else lowest[0] for k in keys]
             ends.append(len(lines))
-        flat = pa.StructArray.from_arrays(
-            [pa.array(c, pa.int64()) for c in (lines, words, company)], fields=list(line_type)
-        )
+        flat = pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in (lines, words)], fields=list(line_type))
         columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
         listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("content"), batch.column("host"), *columns, listed],
-            ["id", "content", "host", *MEASURES, "lines"],
+            [batch.column("id"), batch.column("content"), batch.column("host"), pa.array(documents, pa.int64()), *columns, listed],
+            ["id", "content", "host", "document", *MEASURES, "lines"],
         )
 
 
@@ -110,8 +106,8 @@ def judge_documents(
     """Measures and verdict of every document.
 
     A line is boilerplate in a host if more than ``max_documents`` different
-    documents there hold it and these are at least half of all that do. A
-    document is kept if it passes the basic rules and at least
+    documents there hold it; documents with the same normalised lines are one.
+    A document is kept if it passes the basic rules and at least
     ``min_content_percent`` of its words stand outside boilerplate.
 
     Returns one row per input row: ``id``, ``content`` (a hash of the text),
@@ -127,14 +123,13 @@ def judge_documents(
     )
     id_type = rows.schema["id"].dataType.simpleString()
     numbers = ", ".join(f"{m} long" for m in MEASURES)
-    schema = f"id {id_type}, content long, host long, {numbers}, lines array<struct<line long, words long, company long>>"
+    schema = f"id {id_type}, content long, host long, document long, {numbers}, lines array<struct<line long, words long>>"
     measured = rows.mapInArrow(_measured, schema).withColumn("row", F.monotonically_increasing_id())
     measured = materialize(measured, docs.sparkSession, "lines")
 
-    lines = measured.select("row", "host", F.inline("lines"))
-    holders = lines.groupBy("host", "line", "company").agg(F.count("*").alias("n"))
-    spread = holders.groupBy("host", "line").agg(F.count("*").alias("different"), F.sum("n").alias("all"))
-    boilerplate = spread.where((F.col("different") > max_documents) & (2 * F.col("different") >= F.col("all")))
+    lines = measured.select("row", "host", "document", F.inline("lines"))
+    holders = lines.select("host", "line", "document").distinct()
+    boilerplate = holders.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
     removed = lines.join(boilerplate.select("host", "line"), ["host", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
     judged = measured.join(removed, "row", "left").withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
     content = F.col("n_words") - F.col("boilerplate_words")

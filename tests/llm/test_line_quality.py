@@ -47,6 +47,21 @@ def test_boilerplate_is_counted_per_host_and_copies_count_once(spark):
     assert found[found.id < 200].boilerplate_words.eq(80).all()
 
 
+def test_pages_that_are_mostly_menu_do_not_pass_for_copies(spark):
+    rng = random.Random(6)
+    rows = []
+    for host, (shared, own) in enumerate([(8, 1), (20, 4), (40, 1)]):
+        menu = document(rng, shared)
+        rows += [(1000 * host + i, "\n".join(menu + document(rng, own)), f"menu{host}") for i in range(60)]
+    # A footer that stands on 30 different pages and on many copies of one more.
+    footer, copied = document(rng, 6), document(rng, 1)
+    rows += [(3000 + i, "\n".join(document(rng, 1) + footer), "copies") for i in range(30)]
+    rows += [(4000 + i, "\n".join(copied + footer), "copies") for i in range(90)]
+    found = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    assert not found.kept.any() and not found.base_failed.any()
+    assert found.boilerplate_words.groupby(found.id // 1000).unique().map(list).to_dict() == {0: [80], 1: [200], 2: [400], 3: [60], 4: [60]}
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = judge_documents(odd_docs).collect()
     assert len(rows) == 9 and not any(r.kept for r in rows) and all(r.base_failed for r in rows)
