@@ -25,10 +25,15 @@ KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+ANY_HEX = re.compile(r"[0-9A-Fa-f]{24,}")
 # First characters that base64 gives a JSON object, a DER sequence and the two SSH encodings.
 TOKEN_START, DER_START, SSH_STARTS = "eyJ", "M", ("AAAA", "b3BlbnNzaC1rZXktdjE")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-I]|AAAA|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{20,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# A line of a key may follow a line break that is written as an escape, as in JSON.
+BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-I]|AAAA|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{20,}")
+NEXT_LINE = re.compile(r"(?:[\x20\t\r\n]|\\+[nrt])+([A-Za-z0-9+/]+)")
+WRAPPED_LINE = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*([A-Za-z0-9+/]+)")
+PADDING = re.compile(r"={0,2}")
 
 
 class Span(NamedTuple):
@@ -93,14 +98,52 @@ def _encoded_kind(data: bytes) -> str | None:
     return "der" if der_key(data) else "ssh" if ssh_key(data) else None
 
 
-def _decoded(text: str) -> bytes:
-    body = "".join(text.split()).rstrip("=")
+def _hex_key(run: re.Match[str]) -> list[Span]:
+    kind = _encoded_kind(bytes.fromhex(run[0][: len(run[0]) // 2 * 2]))
+    return [Span(kind, *run.span())] if kind else []
+
+
+def _decoded(body: str) -> bytes:
     try:
         return base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
     except binascii.Error:
         return b""
 
 
+def _base64_key(text: str, first: re.Match[str]) -> Span | None:
+    """The key whose base64 starts with the line ``first``, on as many lines as it needs.
+
+    A key in DER states its length, and must end where a line does. An SSH key
+    goes on while its lines are as wide as the first; the last may be shorter.
+    """
+    lines, end = [first[0]], first.end()
+    head = _decoded(first[0][:20])  # 15 bytes: enough for a length, a key type or the magic
+    if head[:1] == b"\x30":
+        count = head[1] & 0x7F if head[1] > 0x80 else 0
+        size = 2 + count + (int.from_bytes(head[2 : 2 + count], "big") if count else head[1])
+        chars = -(-size * 4 // 3)
+        if count > 4 or chars > len(text) - first.start():
+            return None
+        have = len(first[0])
+        while have < chars and (more := NEXT_LINE.match(text, end)):
+            lines.append(more[1])
+            have, end = have + len(more[1]), more.end()
+        if have != chars or not der_key(_decoded("".join(lines))):
+            return None
+        return Span("der", first.start(), PADDING.match(text, end).end())
+    if not ssh_key(head + bytes(64)):
+        return None
+    ends = [end]
+    while len(lines[-1]) == len(first[0]) and (more := WRAPPED_LINE.match(text, ends[-1])) and len(more[1]) <= len(first[0]):
+        lines.append(more[1])
+        ends.append(more.end())
+    # The last line may be a word of the prose that follows.
+    for count in dict.fromkeys((len(lines), max(len(lines) - 1, 1))):
+        if ssh_key(_decoded("".join(lines[:count]))):
+            return Span("ssh", first.start(), PADDING.match(text, ends[count - 1]).end())
+    return None
+
+
 def find_secrets(text: str) -> list[Span]:
     """All findings, by start and then in the order of KINDS.
 
@@ -112,19 +155,18 @@ def find_secrets(text: str) -> list[Span]:
         found += [Span("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
     if "AKIA" in text:
         found += [Span("access", *m.span()) for m in ACCESS.finditer(text)]
-    for m in HEX.finditer(text):
-        found.append(Span("hex", *m.span()))
-        if kind := _encoded_kind(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
-            found.append(Span(kind, *m.span()))
+    found += [Span("hex", *m.span()) for m in HEX.finditer(text)]
+    for m in ANY_HEX.finditer(text):
+        whole = _hex_key(m)
+        found += whole or [key for part in HEX.finditer(text, *m.span()) for key in _hex_key(part)]
     if TOKEN_START in text:
         found += [Span("token", *m.span()) for m in TOKEN.finditer(text) if signed_token(m[0])]
     if DER_START in text or any(start in text for start in SSH_STARTS):
-        for m in BASE64.finditer(text):
-            # A key may be broken into lines; prose may follow it on the next one.
-            for candidate in dict.fromkeys((m[0], m[0].split("\n", 1)[0].rstrip("\r"))):
-                if kind := _encoded_kind(_decoded(candidate)):
-                    found.append(Span(kind, m.start(), m.start() + len(candidate)))
-                    break
+        at = 0
+        while m := BASE64.search(text, at):
+            key = _base64_key(text, m)
+            found += [key] if key else []
+            at = key.end if key else m.end()
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 

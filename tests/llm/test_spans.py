@@ -97,6 +97,24 @@ def test_secrets_are_confirmed_by_structure():
     assert kinds("eyJhbGciOiJ.e30.x eyJ" + "x" * 50_000) == []
 
 
+def test_keys_are_found_in_any_layout():
+    # Made-up keys: the numbers in them count upwards.
+    unpadded = der(0x30, der(0x02, b"\x00") + der(0x02, bytes(range(1, 201))) + der(0x02, b"\x01\x00\x01"))
+    private = b"openssh-key-v1\x00" + bytes(range(150))
+    for kind, data in (("der", KEY), ("der", unpadded), ("ssh", private)):
+        key = base64.b64encode(data).decode()
+        lines = [key[i : i + 64] for i in range(0, len(key), 64)]
+        for line_break in ("\n", "\r\n", "\\n", "\\r\\n", "\n    ", "\n\t"):
+            body = line_break.join(lines)
+            text = f"key: -----BEGIN KEY-----{line_break}{body}{line_break}-----END KEY-----"
+            assert [(s.kind, text[s.start : s.end]) for s in find_secrets(text)] == [(kind, body)]
+    body = "\n".join(base64.b64encode(unpadded).decode()[i : i + 64].rstrip("=") for i in range(0, 284, 64))
+    text = f"{body}\nand prose goes on"
+    assert [(s.kind, text[s.start : s.end]) for s in find_secrets(text)] == [("der", body)]
+    assert [s.kind for s in find_secrets(KEY.hex().upper())] == ["der"]
+    assert [s.kind for s in find_secrets("MIIB" + "A" * 30 + "\n" + base64.b64encode(KEY).decode())] == ["der"]
+
+
 def test_secret_patterns(spark, odd_docs, no_docs):
     text = "é TOKEN = \"abcdef\" secret = token: abcdefgh api_key:'x1_y2=z3' AKIA" + "A1" * 8 + " " + "0f" * 12
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
