@@ -33,6 +33,16 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": "\\+[0-9]"}
 BASE_KINDS = tuple(PATTERNS)
 
+# Numbers in a single format. The first two end in the middle of no other number of their format, so
+# that none is missed where numbers stand side by side; the rest are tried where these do not fit.
+_GROUPED = r"\(?[0-9]{3}\)?[\x20.-]{0,2}(?<![0-9])[0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}[\x20-][0-9]{2}[\x20-][0-9]{4}"
+_NATIONAL = (
+    r"0[0-9](?:[\x20.-][0-9]{2}){4}|0[0-9]{2,4}[\x20/-][0-9]{6,8}"
+    r"|0[0-9]{2}\x20[0-9]{4}\x20[0-9]{4}|0[0-9]{3}\x20[0-9]{3}\x20[0-9]{4}|0[0-9]{4}\x20[0-9]{3}\x20[0-9]{3}"
+)
+_UNBROKEN = r"[0-9]++(?:[./-][0-9]++)*+"
+NUMBER_FORMATS = tuple(rf"(?<![A-Za-z0-9])(?:{f})(?![A-Za-z0-9])" for f in (_GROUPED, f"{_GROUPED}|{_NATIONAL}|{_UNBROKEN}"))
+
 PROPOSALS = {
     "number": r"(?<![A-Za-z0-9])[(+]?[0-9](?:[().\x20/-]{0,3}[0-9])*+(?![A-Za-z0-9])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3}+)?+(?![A-Za-z0-9])",
@@ -73,13 +83,15 @@ def _matches(text: Column, pattern: str, hint: str, valid: Callable[[Column], Co
     """
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     kind = "array<struct<start:int,text:string,before:string,after:string>>"
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), F.array().cast(kind).alias("out"))
 
     def add(state: Column, step: Column) -> Column:
         start = state["at"] + F.length(step["gap"])
-        match = F.struct(start.alias("start"), step["match"].alias("text"), F.right(step["gap"], F.lit(CONTEXT)).alias("before"), step["after"].alias("after"))
+        before = F.right(F.concat(state["last"], F.right(step["gap"], F.lit(CONTEXT))), F.lit(CONTEXT))
+        match = F.struct(start.alias("start"), step["match"].alias("text"), before.alias("before"), step["after"].alias("after"))
         out = F.when(valid(step["match"]), F.concat(state["out"], F.array(match))).otherwise(state["out"])
-        return F.struct((start + F.length(step["match"])).alias("at"), out.alias("out"))
+        last = F.right(F.concat(before, step["match"]), F.lit(CONTEXT))
+        return F.struct((start + F.length(step["match"])).alias("at"), last.alias("last"), out.alias("out"))
 
     nexts = F.transform(F.slice(gaps, 2, F.size(gaps)), lambda g: F.left(g, F.lit(1)))
     steps = F.zip_with(
@@ -127,12 +139,12 @@ def standard_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*[_standard(text, rank, kind) for rank, kind in enumerate(BASE_KINDS)]))
 
 
-def _proposed(text: Column, rank: int, kind: str) -> Column:
+def _proposed(text: Column, rank: int, kind: str, pattern: str) -> Column:
 
     def valid(match: Column) -> Column:
         return F.length(_digits(match)).between(*NUMBER_DIGITS) if kind == "number" else F.lit(True)
 
-    found = _matches(text, PROPOSALS[kind], PROPOSAL_HINTS[kind], valid)
+    found = _matches(text, pattern, PROPOSAL_HINTS[kind], valid)
 
     def candidate(m: Column) -> Column:
         place = [_span(m, rank)[c].alias(c) for c in ("start", "rank", "end")]
@@ -142,8 +154,13 @@ def _proposed(text: Column, rank: int, kind: str) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Array of (start, rank, end, text, before, after) that the wide patterns propose."""
-    return F.concat(*[_proposed(text, rank, kind) for rank, kind in enumerate(PROPOSALS, len(BASE_KINDS))])
+    """Array of (start, rank, end, text, before, after) that the wide patterns propose.
+
+    Candidates may overlap, and several patterns may propose the same one.
+    """
+    ranks = {kind: rank for rank, kind in enumerate(PROPOSALS, len(BASE_KINDS))}
+    patterns = [*PROPOSALS.items(), *[("number", f) for f in NUMBER_FORMATS]]
+    return F.concat(*[_proposed(text, ranks[kind], kind, pattern) for kind, pattern in patterns])
 
 
 def _with_features(found: DataFrame) -> DataFrame:
@@ -180,7 +197,10 @@ def labelled_candidates(spark: SparkSession, seed: int = 3) -> DataFrame:
     # Half of the sentences keep no more than the last word before the candidate.
     sentence = F.array_join(letters, "")
     shortened = F.when(F.col("id") % 2 == 0, sentence).otherwise(F.regexp_replace(sentence, r"^(?:[A-Za-z.:]+\x20)(?=[A-Za-z.:]+\x20)", ""))
-    found = rows.select("id", "label", F.inline(candidates(shortened)))
+    found = rows.select("id", "label", "template", F.inline(candidates(shortened))).dropDuplicates(["id", "before", "text", "rank"])
+    # A part of a personal number is none itself.
+    whole = F.max(F.length("text")).over(Window.partitionBy("id", "rank", "template"))
+    found = found.withColumn("label", F.when(F.length("text") == whole, F.col("label")).otherwise(0.0)).drop("template")
     return _with_features(found).withColumn("held_out", F.col("id") % 3 == 2)
 
 
@@ -212,8 +232,8 @@ def find_personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_colum
 
     Spans are in code points, ordered by start and then by KINDS. Standard
     forms are always reported. Judged candidates are added where they overlap
-    no standard form and no candidate with a better score (of equal scores the
-    first and longest stays). Null and clean texts have an empty array; one row
+    no standard form and no added candidate with a better score (of equal scores
+    the first and longest stays). Null and clean texts have an empty array; one row
     comes back per input row, repeated and null ids included.
     """
     spark = docs.sparkSession
@@ -227,14 +247,17 @@ def find_personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_colum
     found = _scored(judge, _with_features(searched.select("row", F.inline("proposed"))))
     limit = F.create_map(*[F.lit(v) for pair in ({-1: 2.0} | thresholds).items() for v in pair])[F.col("rank")]
     chosen = found.where(F.col("score") >= limit).groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct(F.negative("score").alias("order"), "start", F.negative("end").alias("_"), "rank", "end"))).alias("found")
+        F.sort_array(F.collect_set(F.struct(F.negative("score").alias("order"), "start", F.negative("end").alias("_"), "rank", "end"))).alias("found")
     )
-    better = F.filter(
-        "found",
-        lambda c: ~F.exists("found", lambda o: (o < c) & (o["start"] < c["end"]) & (c["start"] < o["end"])),
-    )
-    added = F.transform(better, lambda c: F.struct(c["start"].alias("start"), c["rank"].alias("rank"), c["end"].alias("end")))
+    nothing = F.array().cast("array<struct<start:bigint,rank:int,end:bigint>>")
+
+    def add(taken: Column, c: Column) -> Column:
+        span = F.struct(c["start"].alias("start"), c["rank"].alias("rank"), c["end"].alias("end"))
+        covered = F.exists(taken, lambda o: (o["start"] < c["end"]) & (c["start"] < o["end"]))
+        return F.when(covered, taken).otherwise(F.concat(taken, F.array(span)))
+
+    added = F.aggregate(F.coalesce("found", F.array().cast(chosen.schema["found"].dataType)), nothing, add)
     names = F.array(*map(F.lit, KINDS))
-    everything = F.sort_array(F.concat("standard", F.coalesce(added, F.array().cast("array<struct<start:bigint,rank:int,end:bigint>>"))))
+    everything = F.sort_array(F.concat("standard", added))
     named = F.transform(everything, lambda s: F.struct(F.element_at(names, s["rank"] + 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return searched.join(chosen, "row", "left").select("id", named.alias("spans"))

@@ -71,6 +71,19 @@ def test_judged_candidates(spark, odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_numbers_side_by_side(spark):
+    # Made-up numbers, as in a list of contacts.
+    lists = [
+        ["415-555-0100", "415-555-0101"],
+        ["123-45-6789", "(415) 555-0100"],
+        ["415 555 0100", "415 555 0101", "415 555 0102"],
+    ]
+    rows = [(i, "call " + " ".join(numbers)) for i, numbers in enumerate(lists)] + [(3, "ssn 123-45-6789 12/03/1980")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.id: [rows[r.id][1][s.start : s.end] for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert [found[i] for i in range(3)] == lists and "123-45-6789" in found[3]
+
+
 def der(tag: int, value: bytes) -> bytes:
     size = len(value)
     return bytes([tag]) + (bytes([size]) if size < 128 else bytes([0x82]) + size.to_bytes(2, "big")) + value
