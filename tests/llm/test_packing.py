@@ -23,6 +23,16 @@ def test_ids_are_the_tokenizers_own():
         assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_long_runs_of_blanks():
+    tokenizer = Tokenizer.from_file(PATH)
+    with open(PATH, encoding="utf-8") as file:
+        encoder = BytePairEncoder(file.read())
+    for run in (" " * 1_200_000, "\n" * 20_000 + "\u00a0" * 9, " \t" * 5_000 + "\u3000"):
+        for text in (run, f"a{run}b", f"{run}.", f"x {run}", f"1{run}\x1cé{run}<|endoftext|>{run}'s"):
+            assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder.encode("a" + " " * 5_000_000 + "b")) == len(tokenizer.encode(" " * 5_000_000).ids) + 1
+
+
 def test_packer_places_every_token_once_without_padding():
     rng = random.Random(10)
     for lengths in ([1], [2048], [700] * 50, [rng.randint(1, 900) for _ in range(3000)], [int(rng.paretovariate(0.8)) for _ in range(2000)]):
