@@ -21,19 +21,23 @@ def cents(amount: Column) -> Column:
     return amount.try_cast(CENTS)
 
 
-def sum_cents(amount: Column) -> Column:
-    """Exact sum of amounts taken to the cent, as a double; NULL if all NULL."""
-    fits = cents(amount)
-    beyond = F.sum(F.when(fits.isNull(), amount.cast("double")))
+def _total(fits: Column, amount: Column) -> Column:
+    """Sum of the exact amounts, joined by the doubles of those that do not fit; NULL if all NULL."""
+    beyond = F.sum(F.when(fits.isNull(), amount))
     exact = F.sum(fits).cast("double")
     return F.when(beyond.isNull(), exact).otherwise(beyond + F.coalesce(exact, F.lit(0.0)))
 
 
+def sum_cents(amount: Column) -> Column:
+    """Exact sum of amounts taken to the cent, as a double; NULL if all NULL."""
+    return _total(cents(amount), amount.cast("double"))
+
+
 def line_amount(unit_price: Column, quantity: Column) -> Column:
-    """Unit price taken to the cent times quantity, exact."""
-    return cents(unit_price) * quantity.cast("decimal(10,0)")
+    """Unit price taken to the cent times quantity, exact; NULL when it does not fit."""
+    return cents(cents(unit_price) * quantity.cast("decimal(10,0)"))
 
 
 def sum_lines(unit_price: Column, quantity: Column) -> Column:
-    """Exact sum of price times quantity over lines, as a double."""
-    return F.sum(line_amount(unit_price, quantity)).cast("double")
+    """Exact sum of price times quantity over lines, as a double; NULL if all NULL."""
+    return _total(line_amount(unit_price, quantity), unit_price.cast("double") * quantity)

@@ -95,24 +95,25 @@ def log_entries(frames: DataFrame, spec: TableSpec) -> DataFrame:
     return usable.select(key_id(F.col("key")).alias(spec.key), "topic", "partition", "offset", "timestamp", "value")
 
 
-def _winners(entries: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per key, the entry with the highest offset, decoded.
+def _winners(frames: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per key, the decoded record with the highest offset among tombstones and single JSON objects.
 
-    Each value is decoded once, in the projection below the aggregate, so
-    the shuffle carries typed columns instead of raw values and no later
-    filter has to parse a value again.
+    Each value is parsed once, in the projection below the aggregate. Whether
+    it counts is decided there too: a filter would parse it again, several times.
     """
     parsed = parse_value(F.col("value"), spec)
     entry = F.struct(
         F.col("offset").alias("offset"),
         F.col("value").isNull().alias("deleted"),
-        F.when(F.col("value").isNotNull(), F.struct(*decoded_columns(parsed, spec))).alias("row"),
+        F.struct(*decoded_columns(parsed, spec)).alias("row"),
     )
+    counts = F.col("value").isNull() | parsed.isNotNull()
     return (
-        entries.where(F.col(spec.key).isNotNull())
-        .select(spec.key, "offset", entry.alias("_e"))
+        frames.where(F.col("topic") == spec.topic)
+        .select(key_id(F.col("key")).alias(spec.key), F.when(counts, F.col("offset")).alias("_rank"), entry.alias("_e"))
         .groupBy(spec.key)
-        .agg(F.max_by("_e", F.col("offset")).alias("_w"))
+        .agg(F.max_by("_e", "_rank").alias("_w"))
+        .where(F.col(spec.key).isNotNull() & F.col("_w").isNotNull())
     )
 
 
@@ -135,7 +136,7 @@ def _decode_state(winners: DataFrame, spec: TableSpec, *, key_from_value: bool =
 
 def state_with_deletes(frames: DataFrame, spec: TableSpec, *, key_from_value: bool = False) -> DataFrame:
     """Per key the winning record (highest offset), decoded, tombstone winners marked ``deleted``."""
-    winners = _winners(log_entries(frames, spec), spec)
+    winners = _winners(frames, spec)
     return _decode_state(winners, spec, key_from_value=key_from_value)
 
 
@@ -158,7 +159,7 @@ def merge_state(state: DataFrame, batch_frames: DataFrame, spec: TableSpec) -> D
     keep their rows. One full outer join on the key does the merge; each
     side carries at most one row per key.
     """
-    fresh = _decode_state(_winners(log_entries(batch_frames, spec), spec), spec)
+    fresh = _decode_state(_winners(batch_frames, spec), spec)
     cols = state.columns
     old = state.select(*[F.col(c).alias(f"_s_{c}") for c in cols])
     new = fresh.select(*[F.col(c).alias(f"_f_{c}") for c in cols])

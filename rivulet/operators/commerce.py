@@ -138,15 +138,19 @@ def price_drift(items: DataFrame, products: DataFrame, *, hot_rows: int = HOT_RO
 
 def order_total_mismatch(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders without items, or whose recorded total is 0.005 or more away from the sum of their items."""
-    item_sums = items.groupBy("order_id").agg(F.sum(line_amount(F.col("price"), F.col("quantity"))).alias("_items"))
-    joined = orders.select("order_id", "total_amount").join(item_sums, "order_id", "left")
-    diff = cents(F.col("total_amount")) - F.col("_items")
-    return joined.where(F.col("_items").isNull() | (F.abs(diff) >= F.lit(0.005))).select(
-        "order_id",
-        "total_amount",
-        F.col("_items").cast("double").alias("items_total"),
-        diff.cast("double").alias("difference"),
+    line = line_amount(F.col("price"), F.col("quantity"))
+    item_sums = items.groupBy("order_id").agg(
+        sum_lines(F.col("price"), F.col("quantity")).alias("items_total"),
+        # Without a line beyond the exact amounts, totals are compared to the cent.
+        F.when(F.count_if(line.isNull() & F.col("price").isNotNull()) == 0, F.sum(line)).alias("_exact"),
     )
+    joined = orders.select("order_id", "total_amount").join(item_sums, "order_id", "left")
+    exact = (cents(F.col("total_amount")) - F.col("_exact")).cast("double")
+    equal = F.col("total_amount") == F.col("items_total")  # also where both are infinite
+    diff = F.coalesce(exact, F.when(equal, 0.0).otherwise(F.col("total_amount") - F.col("items_total")))
+    return joined.withColumn("difference", diff).where(
+        F.col("items_total").isNull() | (F.abs("difference") >= F.lit(0.005))
+    ).select("order_id", "total_amount", "items_total", "difference")
 
 
 def customer_lifetime_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -178,7 +182,7 @@ def category_daily_sales(lines: DataFrame) -> DataFrame:
 def top_products_by_revenue(items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest item revenue; ties by product id."""
     per_product = items.groupBy("product_id").agg(
-        F.sum(line_amount(F.col("price"), F.col("quantity"))).alias("_revenue"),
+        sum_lines(F.col("price"), F.col("quantity")).alias("_revenue"),
         F.sum("quantity").cast("long").alias("units"),
     )
     top = per_product.orderBy(F.desc("_revenue"), F.asc("product_id")).limit(k)
@@ -192,7 +196,7 @@ def top_products_by_revenue(items: DataFrame, products: DataFrame, k: int = 10)
         rank.cast("int").alias("rank"),
         "product_id",
         "product_name",
-        F.col("_revenue").cast("double").alias("revenue"),
+        F.col("_revenue").alias("revenue"),
         "units",
     )
 

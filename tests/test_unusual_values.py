@@ -13,6 +13,7 @@ from rivulet.functions.json_records import decode_value, is_json_object
 from rivulet.functions.money import sum_cents
 from rivulet.model import ORDERS, RECORD_FRAME
 from rivulet.operators.avro import decoder
+from rivulet.operators.commerce import order_total_mismatch, order_totals, top_products_by_revenue
 from rivulet.operators.records import split_dead_letter
 from rivulet.sinks import snapshots
 from rivulet.streaming import jobs
@@ -33,6 +34,21 @@ def test_no_amount_leaves_a_total(spark, amounts, total):
     assert df.agg(sum_cents(F.col("amount"))).first()[0] == total
 
 
+def test_no_item_leaves_an_order_total(spark):
+    items = spark.createDataFrame(
+        [(1, 1, 1e27, 1), (1, 2, 5.0, 1), (2, 3, math.inf, 2), (3, 4, 2.5, 2), (4, 5, 1e27, 1), (5, 6, math.nan, 1)],
+        "order_id long, product_id long, price double, quantity int",
+    )
+    totals = {r.order_id: r.order_total for r in order_totals(items).collect()}
+    assert {k: totals[k] for k in (1, 2, 3, 4)} == {1: 1e27 + 5, 2: math.inf, 3: 5.0, 4: 1e27} and math.isnan(totals[5])
+    orders = spark.createDataFrame([(1, 5.0), (2, math.inf), (3, 1e27), (4, 1e27), (5, 1.0)], "order_id long, total_amount double")
+    wrong = {r.order_id: r.difference for r in order_total_mismatch(orders, items).collect()}
+    assert sorted(wrong) == [1, 3, 5] and wrong[1] == 5 - (1e27 + 5) and wrong[3] == 1e27 - 5
+    products = items.select("product_id", F.lit("p").alias("name"))
+    top = [r.product_id for r in top_products_by_revenue(items, products, 3).collect()]
+    assert top == [6, 3, 1]
+
+
 def test_not_a_number_stays_visible_in_a_total(spark):
     df = spark.createDataFrame([(math.nan,), (5.0,)], "amount double")
     assert math.isnan(df.agg(sum_cents(F.col("amount"))).first()[0])
