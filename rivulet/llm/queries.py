@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import (
+    decontamination,
     exact_dedup,
     language_id,
     line_quality,
+    merkle,
     minhash,
     mixing,
     packing,
     personal_data,
     secret_scan,
     url_rules,
+    vector_codes,
 )
 from rivulet.llm.chat_format import formatted_text, learned_text, parse_turns
 from rivulet.llm.spans import count_kind, listed, of_kinds
-from rivulet.llm.text import word_count
+from rivulet.llm.text import fold_ascii, word_count
 from rivulet.sources.tables import table_path
 
 SECRET_BASE = ("assign", "access", "hex")
@@ -114,6 +118,40 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
 
 
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all embeddings, and how far they are from the vectors they stand for."""
+    codes, codebooks = vector_codes.compress_vectors(spark.read.parquet(table_path(folder, "embeddings")))
+    entries = F.lit(sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest())
+    code = F.lower(F.hex("code"))
+    return codes.select(F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", entries.alias("codebooks_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat passages of benchmark items."""
+    found = decontamination.find_contamination(documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        _digest(F.array_join("items", ",")).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a copy in which every fifth text lost its capitals."""
+    docs = documents(spark, folder)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    text = F.col("text")
+    changed = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0) & text.isNotNull()
+    copy = merkle.leaf_hash(*fields, F.when(changed, fold_ascii(text)).otherwise(text))
+    proofs = merkle.prove_documents(docs, merkle.leaf_hash(*fields, text), copy=copy, whole_paths=False)
+    return proofs.withColumnsRenamed({"id": "doc_id", "path": "proof_sha256"}).select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"
+    )
+
+
 def conversation_report(rendered: DataFrame) -> DataFrame:
     """Digests of rendered conversations, read back from the formatted text and its loss mask."""
     read = rendered.select("conversation", formatted_text(F.col("chunks")).alias("formatted"), learned_text(F.col("chunks")).alias("learned"))
