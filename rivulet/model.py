@@ -31,6 +31,7 @@ class TableSpec:
     unique: tuple[str, ...] = ()
     foreign_keys: tuple[tuple[str, str, str], ...] = ()  # (column, parent table, parent column)
     date_columns: tuple[str, ...] = field(default=())
+    personal: tuple[str, ...] = ()  # columns to erase when the person of the key asks for it
 
     @property
     def topic(self) -> str:
@@ -63,6 +64,7 @@ CUSTOMERS = TableSpec(
     ),
     unique=("email",),
     date_columns=("registration_date",),
+    personal=("name", "email"),
 )
 
 PRODUCTS = TableSpec(

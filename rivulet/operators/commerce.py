@@ -31,8 +31,13 @@ def daily_order_metrics(orders: DataFrame, time_column: str = "order_date") -> D
     """
     if dict(orders.dtypes)[time_column] == "date":
         orders = orders.withColumn(time_column, utc_midnight(F.col(time_column)))
+    return metrics_by_window(orders.withColumn("w", F.window(time_column, "1 day")))
+
+
+def metrics_by_window(orders: DataFrame) -> DataFrame:
+    """Order count and sales per window ``w`` that orders were given already."""
     return (
-        orders.groupBy(F.window(time_column, "1 day").alias("w"))
+        orders.groupBy("w")
         .agg(F.count("order_id").alias("order_count"), sum_cents(F.col("total_amount")).alias("total_sales"))
         .select(
             F.col("w.start").alias("window_start"),
@@ -43,6 +48,35 @@ def daily_order_metrics(orders: DataFrame, time_column: str = "order_date") -> D
     )
 
 
+DAY_SUMS = "window_start timestamp, order_count long, exact decimal(38,2), beyond double"
+
+
+def daily_order_sums(orders: DataFrame) -> DataFrame:
+    """Order count and sales per UTC day in a form that can be added up later (``add_daily_sums``).
+
+    ``orders`` have their ``order_date`` as 00:00 UTC of the day; those without one fall in no day.
+    """
+    amount = F.col("total_amount")
+    return orders.where(F.col("order_date").isNotNull()).groupBy(F.col("order_date").alias("window_start")).agg(
+        F.count("order_id").alias("order_count"),
+        F.sum(cents(amount)).alias("exact"),
+        F.sum(F.when(cents(amount).isNull(), amount)).alias("beyond"),
+    )
+
+
+def add_daily_sums(sums: DataFrame, more: DataFrame) -> DataFrame:
+    """Two sets of daily sums as one."""
+    total = sums.unionByName(more).groupBy("window_start")
+    return total.agg(F.sum("order_count").alias("order_count"), F.sum("exact").cast("decimal(38,2)").alias("exact"), F.sum("beyond").alias("beyond"))
+
+
+def metrics_of_sums(sums: DataFrame) -> DataFrame:
+    """Daily sums as ``daily_order_metrics`` gives them."""
+    exact = F.col("exact").cast("double")
+    sales = F.when(F.col("beyond").isNull(), exact).otherwise(F.col("beyond") + F.coalesce(exact, F.lit(0.0)))
+    return sums.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"), "order_count", sales.alias("total_sales"))
+
+
 def order_totals(items: DataFrame) -> DataFrame:
     """Per order: exact sum of unit price (to the cent) times quantity, and the number of item rows."""
     return items.groupBy("order_id").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.json_records import decoded_columns, parse_value
-from rivulet.model import PRODUCTS
+from rivulet.model import PRODUCTS, RECORD_ID
 from rivulet.operators.cdc import OFFSET_BUCKET, log_entries
 from rivulet.operators.sequences import next_within_key
 
@@ -17,7 +17,7 @@ def stock_levels(frames: DataFrame) -> DataFrame:
     """The records that tell a stock level (or, with ``stock`` NULL, a product's end) with their identity."""
     stock = dict(zip(PRODUCTS.column_names, decoded_columns(parse_value(F.col("value"), PRODUCTS), PRODUCTS)))["stock"]
     levels = log_entries(frames, PRODUCTS).select(
-        "product_id", stock.alias("stock"), F.col("value").isNull().alias("ended"), F.col("timestamp").cast("timestamp").alias("at"), "partition", "offset"
+        "product_id", stock.alias("stock"), F.col("value").isNull().alias("ended"), F.col("timestamp").cast("timestamp").alias("at"), *RECORD_ID
     )
     return levels.where("product_id is not null and (ended or stock is not null)").drop("ended")
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.model import ORDER_ITEMS, ORDERS, PRODUCTS
-from rivulet.operators import cdc, commerce, quality, records
+from rivulet.operators import cdc, commerce, order_mart, quality, records
 from rivulet.runtime import fresh_folder, materialize, utc_job
-from rivulet.sinks import landed, versioned
+from rivulet.sinks import landed
+from rivulet.sinks.lake import Lake
 from rivulet.sources.tables import read_operational, table_path
 from rivulet.sources.topics import only_topics, read_records
 
@@ -45,17 +46,16 @@ STATE_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 def upsert_latest_state(spark: SparkSession, data_dir: str, cutoff: dt.datetime = STATE_CUTOFF) -> DataFrame:
     """Merge the products records from ``cutoff`` on into the state built from the earlier ones.
 
-    The state table lives in a fresh folder; the merge writes its next
-    version, which is what is returned.
+    The state table lives in a fresh folder; the merge rewrites the buckets of
+    the keys it touches.
     """
     log = only_topics(change_log(spark, data_dir), [PRODUCTS.topic])
     before = F.col("timestamp") < F.lit(cutoff)
-    base = fresh_folder(spark, "products-state")
-    versioned.write_version(cdc.state_with_deletes(log.where(before), PRODUCTS), base, 0)
-    state = versioned.read_latest(spark, base)
-    merged = cdc.merge_state(state, log.where(~before), PRODUCTS)
-    versioned.write_version(merged, base, 1)
-    return cdc.current_rows(versioned.read_latest(spark, base))
+    lake = Lake(spark, fresh_folder(spark, "products-state"))
+    lake.create({"products": order_mart.state_schema(PRODUCTS)})
+    for part in (before, ~before):
+        lake.update(lambda change, part=part: order_mart.merge_records(change, log.where(part), PRODUCTS))
+    return cdc.current_rows(lake.read("products"))
 
 
 @utc_job
@@ -168,9 +168,11 @@ def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = materialize(records.split_dead_letter(only_topics(change_log(spark, data_dir), [ORDERS.topic]), ORDERS), spark, "orders-marked")
     tried = materialize(records.repair_rejected(marked.where("rejected"), ORDERS), spark, "orders-tried")
     row = [*ORDERS.column_names, "partition", "offset"]
-    good, repaired = marked.where("not rejected").select(row), tried.where("reason is null").select(row)
-    landed.create_if_missing(spark, f"{run}/orders", good.schema)
-    landed.append_new(good, good, f"{run}/orders", 0)
-    landed.append_new(repaired, repaired, f"{run}/orders", 1)
+    landed.create_if_missing(spark, f"{run}/orders", marked.select(row).schema)
+    repaired = tried.where("reason is null")
+    for part in (marked.where("not rejected"), repaired):
+        rows = part.select(*row, F.lit(ORDERS.topic).alias("topic"))
+        landed.append_new(rows, rows, f"{run}/orders")
     tried.where("reason is not null").select("partition", "offset", "raw_value", "reason").write.parquet(f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/orders").where("batch = 1").select("partition", "offset", *ORDERS.column_names)
+    orders = landed.read_landed(spark, f"{run}/orders").join(repaired, ["partition", "offset"], "left_semi")
+    return orders.select("partition", "offset", *ORDERS.column_names)

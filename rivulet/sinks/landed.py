@@ -1,54 +1,84 @@
 """Append-only landed tables that take every log record once.
 
-A log delivers some records again, however much later. Instead of keeping
-every identity ever seen in a stream's state, each micro-batch is compared
-with what the table already holds. Rows are filed by stretches of ``SPAN``
-offsets, so only the stretches that a batch touches are read, and of those
-only the identities:
-
-    <path>/batch=<id>/span=<stretch>/*.parquet
-
-A micro-batch that is run again after a failure replaces its own folder and
-is compared with earlier ones only, so it lands the same rows. A table belongs
-to one checkpoint, whose batch ids name its folders.
+Beside its rows a table keeps the ranges of offsets it has taken
+(``rivulet.operators.offsets``), changed together with them. A micro-batch is
+compared with the ranges of the stretches it touches, never with landed rows;
+one that is run again, or replayed records however late, land nothing twice. As
+the rows play no part in that, they can be compacted or partly erased
+(``rivulet.sinks.upkeep``) while landing goes on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SPAN = 1_000_000
-IDENTITY = ["partition", "offset"]
+from rivulet.operators import offsets
+from rivulet.sinks.lake import Change, Lake
 
+ROWS, TAKEN = "rows", "taken"
+RECORD_KEY = "_record_key"  # kept for tables with personal data, to find a person's rows
 
-def _stretch(span: int):
-    return F.floor(F.col("offset") / F.lit(span))
 
+def create_if_missing(spark: SparkSession, path: str, schema: T.StructType, **others: T.StructType) -> None:
+    """Make the table readable before its first row lands, with ``others`` that records may go to instead."""
+    Lake(spark, path).create({ROWS: schema, TAKEN: offsets.TAKEN, **others})
 
-def create_if_missing(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Make the table readable before its first row lands."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch=-1/span=-1")
+
+def take_new(change: Change, frames: DataFrame, use: Callable[[DataFrame], None], span: int = offsets.SPAN) -> None:
+    """Within a change, give ``use`` the ranges taken where ``frames`` lie, then mark the frames as taken.
+
+    Only their identities are read here, so nothing is decoded.
+    """
+    identities = frames.select("topic", "partition", "offset")
+    # One name per stretch of offsets, whatever the number of records.
+    touched = [r[0] for r in identities.select(offsets.stretch(F.col("offset"), span)).distinct().collect()]
+    taken = change.read(TAKEN, touched)
+    use(taken)
+    change.replace(TAKEN, touched, offsets.with_records(taken, identities, span), offsets.stretch(F.col("low"), span))
 
 
-def append_new(rows: DataFrame, frames: DataFrame, path: str, batch_id: int, span: int = SPAN) -> None:
-    """Land the ``rows`` of a micro-batch whose (partition, offset) the table does not hold yet.
+def append_new(
+    rows: DataFrame,
+    frames: DataFrame,
+    path: str,
+    *,
+    split: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+    bucket: Column | None = None,
+    span: int = offsets.SPAN,
+) -> None:
+    """Land the ``rows`` of a micro-batch whose records the table has not taken yet.
 
-    ``frames`` are the records that ``rows`` were decoded from; their offsets
-    tell which stretches to look into without decoding anything.
+    ``rows`` were decoded from ``frames`` and have their topic, partition and
+    offset; records without a row count as taken too. The columns of the table
+    decide which are kept. ``split`` names what goes to which of the tables at
+    ``path``; without it all rows land.
     """
-    spark = rows.sparkSession
-    fresh = rows.dropDuplicates(IDENTITY)
-    if batch_id:
-        # One number per stretch of offsets, whatever the number of records.
-        touched = [r.span for r in frames.select(_stretch(span).alias("span")).distinct().collect()]
-        held = spark.read.parquet(path).where((F.col("batch") < batch_id) & F.col("span").isin(touched))
-        fresh = fresh.join(held.select(*IDENTITY), IDENTITY, "left_anti")
-    filed = fresh.select(*rows.columns, _stretch(span).alias("span"))
-    filed.write.mode("overwrite").partitionBy("span").parquet(f"{path}/batch={batch_id}")
-
-
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """The landed rows, without the columns that only file them."""
-    return spark.read.parquet(path).drop("batch", "span")
+    lake = Lake(rows.sparkSession, path)
+
+    def land(change: Change) -> None:
+        def append(taken: DataFrame) -> None:
+            fresh = offsets.not_taken(rows, taken, span)
+            if split is None:
+                change.append(ROWS, fresh.select(*change.schemas[ROWS].names), bucket)
+                return
+            # All tables come from one decoding; a lost cached block is decoded again.
+            fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                for table, part in split.items():
+                    change.append(table, part(fresh).select(*change.schemas[table].names), bucket)
+            finally:
+                fresh.unpersist()
+
+        take_new(change, frames, append, span)
+
+    lake.update(land)
+
+
+def read_landed(spark: SparkSession, path: str, buckets: Iterable[str] | None = None) -> DataFrame:
+    """The landed rows."""
+    return Lake(spark, path).read(ROWS, buckets).drop(RECORD_KEY)

@@ -10,20 +10,24 @@ same folders, a job resumes from its checkpoint.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import time
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
-from rivulet.operators import cdc, records
+from rivulet.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RECORD_ID, TableSpec
 from rivulet.plans import avro_topics
 from rivulet.runtime import fresh_folder, utc_job
 from rivulet.sinks import landed, versioned
+from rivulet.sinks.lake import Lake
 from rivulet.sources.tables import read_operational
 from rivulet.sources.topics import stream_records
 from rivulet.streaming import queries
+from rivulet.streaming.decoding import JSON, Decoding, avro_records
 
 LANDED = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 
@@ -123,7 +127,7 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, max_files: int | No
     run = fresh_folder(spark, "order-metrics")
     q = queries.start_daily_metrics(log_stream(spark, data_dir, max_files_per_trigger=max_files), f"{run}/order_metrics", f"{run}/checkpoints/metrics")
     await_all(spark, [q])
-    return versioned.read_latest(spark, f"{run}/order_metrics")
+    return queries.read_metrics(spark, f"{run}/order_metrics")
 
 
 @utc_job
@@ -137,36 +141,41 @@ def stream_watermark(
         log_stream(spark, data_dir, max_files_per_trigger=max_files), f"{run}/order_metrics", f"{run}/checkpoints/metrics", output_mode=output_mode
     )
     await_all(spark, [q])
-    return queries.read_metric_updates(spark, f"{run}/order_metrics", output_mode)
+    return queries.read_metrics(spark, f"{run}/order_metrics", output_mode)
 
 
 def start_change_streams(
-    frames: DataFrame, out: str, *, trigger: dict | None = None, fmt: str = "parquet", previews: bool = False
+    frames: DataFrame,
+    out: str,
+    *,
+    decoding: Decoding = JSON,
+    trigger: dict | None = None,
+    fmt: str = "parquet",
+    previews: bool = False,
 ) -> list[StreamingQuery]:
     """Start the four landing jobs and the daily metrics job on one log, and return the running queries.
 
     ``frames`` is any stream of record frames: ``sources.topics.kafka_records``
-    for a live log, or files. Tables go to ``out/<table>`` and
-    ``out/order_metrics``, checkpoints to ``out/checkpoints``. ``trigger`` is
-    what ``writeStream.trigger`` takes; without it the queries stop once the
-    log is drained. With ``previews`` each micro-batch of every query is also
-    shown on the console. If one query cannot start, the others are stopped.
+    for a live log, or files; ``decoding`` says how their values are encoded.
+    Tables go to ``out/<table>`` and ``out/order_metrics``, checkpoints to
+    ``out/checkpoints``. ``trigger`` is what ``writeStream.trigger`` takes;
+    without it the queries stop once the log is drained. With ``previews`` each
+    micro-batch of every query is also shown on the console. If one query
+    cannot start, the others are stopped.
     """
     run = out.rstrip("/").rsplit("-", 1)[-1].rsplit("/", 1)[-1]
     started: list[StreamingQuery] = []
+    how = {"decoding": decoding, "trigger": trigger, "fmt": fmt}
     try:
         for spec in LANDED:
             checkpoint = f"{out}/checkpoints/{spec.name}"
-            name = f"land_{spec.name}_{run}"
-            started.append(
-                queries.start_landing(frames, spec, f"{out}/{spec.name}", checkpoint, trigger=trigger, fmt=fmt, query_name=name)
-            )
-        metrics = f"{out}/order_metrics", f"{out}/checkpoints/order_metrics"
-        started.append(queries.start_daily_metrics(frames, *metrics, trigger=trigger, fmt=fmt))
+            started.append(queries.start_landing(frames, spec, f"{out}/{spec.name}", checkpoint, query_name=f"land_{spec.name}_{run}", **how))
+        started.append(queries.start_daily_metrics(frames, f"{out}/order_metrics", f"{out}/checkpoints/order_metrics", **how))
         if previews:
             for spec in LANDED:
-                started.append(queries.start_preview(records.land(frames, spec), trigger=trigger))
-            started.append(queries.start_preview(queries.daily_metrics_stream(frames), output_mode="complete", trigger=trigger))
+                rows = decoding.rows(frames, spec).dropDuplicates(RECORD_ID).drop("topic", landed.RECORD_KEY)
+                started.append(queries.start_preview(rows, trigger=trigger))
+            started.append(queries.start_preview(queries.daily_metrics_stream(frames, decoding), output_mode="complete", trigger=trigger))
     except Exception:
         for q in started:
             q.stop()
@@ -174,6 +183,51 @@ def start_change_streams(
     return started
 
 
+def run_until_stopped(
+    spark: SparkSession,
+    start: Callable[[dict], list[StreamingQuery]],
+    stop_requested: Callable[[], bool],
+    *,
+    trigger: dict,
+    poll_seconds: float = 1.0,
+) -> None:
+    """Keep streaming queries running until a stop is requested, then take what has arrived by then and end.
+
+    ``start`` starts the queries on their own checkpoints with the trigger it
+    is given, for example ``lambda t: start_change_streams(frames, out, trigger=t)``.
+    ``stop_requested`` is asked every ``poll_seconds``. A query that fails ends
+    the run with an error; started again, it goes on from the checkpoints.
+    """
+    running = start(trigger)
+    try:
+        while not stop_requested():
+            if not all(q.isActive for q in running):
+                await_all(spark, running, poll_seconds=1)
+                return
+            time.sleep(poll_seconds)
+    finally:
+        for q in running:
+            q.stop()
+    await_all(spark, start({"availableNow": True}))
+
+
+def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A table that one of the streaming jobs wrote, by its path."""
+    if fmt != "parquet":
+        return spark.read.format(fmt).load(path)
+    lake = Lake(spark, path)
+    if not lake.exists():
+        return spark.read.parquet(path)
+    return queries.read_metrics(spark, path) if queries.METRICS in lake.newest()[1] else landed.read_landed(spark, path)
+
+
+def count_tables(spark: SparkSession, out: str) -> DataFrame:
+    """Row counts of the five tables of ``start_change_streams``."""
+    names = [*[spec.name for spec in LANDED], "order_metrics"]
+    counts = [read_written(spark, f"{out}/{n}").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
 @utc_job
 def run_change_streams(
     spark: SparkSession, data_dir: str, previews: bool = False, max_files: int | None = None, out: str | None = None
@@ -181,15 +235,17 @@ def run_change_streams(
     """Land all topics and keep the daily metrics until the log of a folder is drained; return
     each written table's row count."""
     run = out or fresh_folder(spark, "change-streams")
-    started = start_change_streams(log_stream(spark, data_dir, max_files_per_trigger=max_files), run, previews=previews)
-    await_all(spark, started)
-    tables = {spec.name: spark.read.parquet(f"{run}/{spec.name}") for spec in LANDED}
-    tables["order_metrics"] = versioned.read_latest(spark, f"{run}/order_metrics")
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in tables.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    await_all(spark, start_change_streams(log_stream(spark, data_dir, max_files_per_trigger=max_files), run, previews=previews))
+    return count_tables(spark, run)
+
+
+@utc_job
+def stream_order_mart(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Current order lines with their order, customer and product, kept up to date from all four topics."""
+    run = fresh_folder(spark, "order-mart")
+    frames = log_stream(spark, data_dir, max_files_per_trigger=max_files)
+    await_all(spark, [queries.start_order_mart(frames, f"{run}/mart", f"{run}/checkpoints/mart")])
+    return Lake(spark, f"{run}/mart").read("lines")
 
 
 @utc_job
@@ -198,7 +254,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str, max_files: int | Non
     run = fresh_folder(spark, "products-state")
     q = queries.start_latest_state(log_stream(spark, data_dir, max_files_per_trigger=max_files), PRODUCTS, f"{run}/state", f"{run}/checkpoints/state")
     await_all(spark, [q])
-    return cdc.current_rows(versioned.read_latest(spark, f"{run}/state"))
+    return queries.read_latest_state(spark, f"{run}/state")
 
 
 @utc_job
@@ -231,23 +287,9 @@ def ingest_avro_orders(spark: SparkSession, data_dir: str, max_files: int | None
     """Land the Avro orders topic: decoded rows to an append-only table, undecodable records to a
     dead-letter table with their bytes and reason. Returns the landed table."""
     run = fresh_folder(spark, "avro-orders")
-    reg = avro_topics.registry(spark, data_dir)
     frames = log_stream(spark, data_dir, "avro_records", max_files)
-    split = {"orders": avro_topics.landed_avro_orders, "dead_letter": avro_topics.dead_avro_orders}
-    for table, part in split.items():
-        landed.create_if_missing(spark, f"{run}/{table}", part(avro_topics.decoded_orders(frames, reg)).schema)
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        # Both tables come from one decoding; a lost cached block is decoded again.
-        decoded = avro_topics.decoded_orders(df, reg).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for table, part in split.items():
-                landed.append_new(part(decoded), df, f"{run}/{table}", batch_id)
-        finally:
-            decoded.unpersist()
-
-    q = frames.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{run}/checkpoints/orders")
-    q = q.trigger(availableNow=True).start()
+    decoding = avro_records(avro_topics.registry(spark, data_dir))
+    q = queries.start_landing(frames, ORDERS, f"{run}/orders", f"{run}/checkpoints/orders", decoding=decoding)
     await_all(spark, [q])
     return landed.read_landed(spark, f"{run}/orders")
 
@@ -270,9 +312,7 @@ def report_tables(
     rows = []
     for name, path in tables.items():
         try:
-            df = spark.read.format(fmt).load(path)
-            if fmt == "parquet" and versioned.latest_version(spark, path) is not None:
-                df = versioned.read_latest(spark, path)
+            df = read_written(spark, path, fmt)
             keys = (order or {}).get(name)
             preview = df.orderBy(*keys).limit(show_rows) if keys else df.limit(show_rows)
             preview.show(show_rows, truncate=False)
@@ -296,9 +336,9 @@ def stream_order_totals(spark: SparkSession, data_dir: str, max_files: int | Non
     summed as unit price times quantity, re-totalled when an item arrives late or changes."""
     run = fresh_folder(spark, "order-totals")
     frames = log_stream(spark, data_dir, max_files_per_trigger=max_files)
-    q = queries.start_order_totals(frames, run, f"{run}/checkpoints/totals")
+    q = queries.start_order_totals(frames, f"{run}/totals", f"{run}/checkpoints/totals")
     await_all(spark, [q])
-    return versioned.read_latest(spark, f"{run}/totals")
+    return Lake(spark, f"{run}/totals").read("totals")
 
 
 @utc_job

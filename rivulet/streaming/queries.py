@@ -3,32 +3,30 @@
 Every query reads a stream of record frames (from Kafka in production, or
 from Parquet files arriving in a folder) and keeps its own checkpoint, so a
 stopped query restarts where it left off. Records the log delivered more
-than once count once, however late they come again: landed tables are
-compared with each micro-batch (``rivulet.sinks.landed``), and the metrics
-drop repeated identities with a streaming ``dropDuplicates``. Its state holds
-(topic, partition, offset) of every order record, as a watermark would either
-keep duplicates or drop genuine late records; on a large cluster use the
-RocksDB state store provider for it.
-
-Sinks:
-  * landed tables are append-only Parquet folders, one per micro-batch
-    (``fmt="delta"`` where Delta Lake is installed);
-  * whole-table results (complete-mode metrics, merged state, stock levels)
-    are written per micro-batch as ``version=<batch+1>`` folders
-    (``rivulet.sinks.versioned``), so a replayed micro-batch rewrites the
-    same version.
+than once count once, however late they come again: with its results a query
+keeps the ranges of offsets it has taken (``rivulet.operators.offsets``), and
+both change together. A micro-batch that is run again therefore changes nothing.
+
+Results are tables that are changed by swapping files (``rivulet.sinks.lake``),
+or Delta tables with ``fmt="delta"`` where that is installed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.model import ORDER_ITEMS, ORDERS, PRODUCTS, RECORD_ID, TableSpec
-from rivulet.operators import cdc, commerce, ledger, records, stock_alerts
+from rivulet.operators import cdc, commerce, ledger, offsets, order_mart, records, stock_alerts
 from rivulet.operators.joins import skew_join
 from rivulet.sinks import landed, versioned
+from rivulet.sinks.lake import Change, Lake, bucket_of
+from rivulet.streaming.decoding import JSON, REJECTED, Decoding
 
 DAY_WATERMARK = "1 day"
 
@@ -43,26 +41,32 @@ def start_landing(
     path: str,
     checkpoint: str,
     *,
+    decoding: Decoding = JSON,
     trigger: dict | None = None,
     fmt: str = "parquet",
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Land one topic as an append-only table: decoded rows with partition and offset.
 
-    With ``fmt="parquet"`` no state is kept: a micro-batch is compared with
-    the stretches of the table it touches. With ``fmt="delta"`` the stream's
-    state remembers every record identity.
+    Where ``decoding`` rejects records, they are kept with their reason in the
+    table ``rejected`` at the same path. With ``fmt="delta"`` (or another
+    format) only rows land, and the stream's state remembers every record.
     """
     if fmt == "parquet":
         topic = frames.where(F.col("topic") == spec.topic)
-        landed.create_if_missing(frames.sparkSession, path, records.landed_rows(frames, spec).drop("topic").schema)
+        tables = {landed.ROWS: decoding.rows(frames, spec)}
+        if decoding.split:
+            tables = {name: part(decoding.decode(frames, spec)) for name, part in decoding.split(spec).items()}
+        schemas = {name: T.StructType([f for f in rows.schema if f.name != "topic"]) for name, rows in tables.items()}
+        landed.create_if_missing(frames.sparkSession, path, schemas.pop(landed.ROWS), **schemas)
 
         def land_batch(df: DataFrame, batch_id: int) -> None:
-            landed.append_new(records.landed_rows(df, spec).drop("topic"), df, path, batch_id)
+            split = decoding.split(spec) if decoding.split else None
+            landed.append_new(decoding.decode(df, spec), df, path, split=split)
 
         writer = topic.writeStream.foreachBatch(land_batch)
     else:
-        distinct = records.landed_rows(frames, spec).dropDuplicates(RECORD_ID).drop("topic")
+        distinct = decoding.rows(frames, spec).dropDuplicates(RECORD_ID).drop("topic", landed.RECORD_KEY)
         writer = distinct.writeStream.format(fmt).outputMode("append").option("path", path)
     writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
@@ -70,6 +74,11 @@ def start_landing(
     return _trigger(writer, trigger).start()
 
 
+def read_rejected(spark, path: str) -> DataFrame:
+    """Records that a landing job could not decode, with their bytes and the reason."""
+    return Lake(spark, path).read(REJECTED)
+
+
 def start_preview(
     df: DataFrame, *, num_rows: int = 20, output_mode: str = "append", trigger: dict | None = None
 ) -> StreamingQuery:
@@ -83,20 +92,33 @@ def start_preview(
     return _trigger(writer, trigger).start()
 
 
-def daily_metrics_stream(frames: DataFrame) -> DataFrame:
-    """Daily order metrics over the distinct orders records, with a one-day watermark on the order date."""
-    rows = records.landed_rows(frames, ORDERS)
-    # The watermark is declared after the dedupe: a watermarked dedupe would
-    # drop records older than the watermark before they reach the aggregate.
+def daily_metrics_stream(frames: DataFrame, decoding: Decoding = JSON, *, closing: bool = False) -> DataFrame:
+    """Daily order metrics over the distinct orders records, kept in the stream's own state.
+
+    With ``closing``, for update and append mode, a day closes one day after
+    it ends; later records for it are dropped, and what was remembered to tell
+    replays goes with it. Otherwise every record's identity is remembered, as a
+    replay may come at any time.
+    """
+    rows = decoding.rows(frames, ORDERS)
+    if closing:
+        days = rows.withWatermark("order_date", DAY_WATERMARK).where(F.col("order_date").isNotNull())
+        # The window's end decides both when a record is late and when its identity is forgotten.
+        days = days.withColumn("w", F.window("order_date", "1 day"))
+        return commerce.metrics_by_window(days.dropDuplicates([*RECORD_ID, "w"]))
     rows = rows.dropDuplicates(RECORD_ID).withWatermark("order_date", DAY_WATERMARK)
     return commerce.daily_order_metrics(rows, "order_date")
 
 
+METRICS = "metrics"
+
+
 def start_daily_metrics(
     frames: DataFrame,
     base: str,
     checkpoint: str,
     *,
+    decoding: Decoding = JSON,
     output_mode: str = "complete",
     trigger: dict | None = None,
     fmt: str = "parquet",
@@ -104,41 +126,81 @@ def start_daily_metrics(
 ) -> StreamingQuery:
     """Keep the daily order metrics table up to date.
 
-    In ``complete`` mode every micro-batch replaces the whole table (a new
-    version under ``base``, or the Delta table there with ``fmt="delta"``);
-    the watermark then evicts nothing and late
-    records still count. In ``update`` and ``append`` modes the watermark
-    closes a day one day after it ends, later records for it are dropped,
-    and each micro-batch's changed or finished rows are written to
-    ``base/batch=<id>``.
+    In ``complete`` mode every micro-batch replaces the whole table at ``base``
+    (one row per day): what new records add is added to it. The watermark only
+    tells how far the orders have come; late records still count. In ``update``
+    and ``append`` modes the watermark closes a day one day after it ends, later
+    records for it are dropped, and each micro-batch's changed or finished rows
+    are written to ``base/batch=<id>``.
     """
-    metrics = daily_metrics_stream(frames)
+    if output_mode == "complete" and fmt == "parquet":
+        lake = Lake(frames.sparkSession, base)
+        lake.create({METRICS: frames.sparkSession.createDataFrame([], commerce.DAY_SUMS).schema, landed.TAKEN: offsets.TAKEN})
+        stream = decoding.rows(frames, ORDERS).withWatermark("order_date", DAY_WATERMARK)
+        stream = stream.select(*RECORD_ID, "order_id", "order_date", "total_amount")
+        # Every record of the topic counts as taken, whether it gives a row or not: only rows count here.
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        if output_mode == "complete" and fmt == "delta":
-            df.write.format("delta").mode("overwrite").save(base)
-        elif output_mode == "complete":
-            versioned.write_version(df, base, batch_id + 1)
-        else:
-            df.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+        def write_batch(df: DataFrame, batch_id: int) -> None:
+            rows = df.persist(StorageLevel.MEMORY_AND_DISK)
 
-    writer = metrics.writeStream.outputMode(output_mode).foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint
-    )
+            def add(change: Change) -> None:
+                def count(taken: DataFrame) -> None:
+                    fresh = commerce.daily_order_sums(offsets.not_taken(rows, taken))
+                    change.replace(METRICS, ["0"], commerce.add_daily_sums(change.read(METRICS), fresh).coalesce(1))
+
+                landed.take_new(change, rows, count)
+
+            try:
+                lake.update(add)
+            finally:
+                rows.unpersist()
+
+        writer = stream.writeStream.foreachBatch(write_batch)
+    else:
+
+        def write_batch(df: DataFrame, batch_id: int) -> None:
+            if output_mode == "complete":
+                df.write.format(fmt).mode("overwrite").save(base)
+            else:
+                df.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+
+        metrics = daily_metrics_stream(frames, decoding, closing=output_mode != "complete")
+        writer = metrics.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+    writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     return _trigger(writer, trigger).start()
 
 
-def read_metric_updates(spark, base: str, output_mode: str) -> DataFrame:
-    """The metrics as written: the latest version (complete) or the last update of each day."""
+def read_metrics(spark, base: str, output_mode: str = "complete") -> DataFrame:
+    """The metrics as written: the whole table (complete) or the last update of each day."""
     if output_mode == "complete":
-        return versioned.read_latest(spark, base)
+        return commerce.metrics_of_sums(Lake(spark, base).read(METRICS))
     rows = spark.read.parquet(base)
     last = rows.groupBy("window_start").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "batch"]), "batch").alias("r"))
     return last.select("r.*")
 
 
+def _start_updates(
+    topic: DataFrame, update: Callable[[Change, DataFrame], None], tables: dict[str, T.StructType], base: str, checkpoint: str, trigger: dict | None
+) -> StreamingQuery:
+    """Bring the tables at ``base`` up to date with each micro-batch, all at once."""
+    lake = Lake(topic.sparkSession, base)
+    lake.create(tables)
+
+    def apply_batch(df: DataFrame, batch_id: int) -> None:
+        frames = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            lake.update(lambda change: update(change, frames))
+        finally:
+            frames.unpersist()
+
+    return _trigger(topic.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint), trigger).start()
+
+
+STATE = "state"
+
+
 def start_latest_state(
     frames: DataFrame,
     spec: TableSpec,
@@ -150,33 +212,29 @@ def start_latest_state(
 ) -> StreamingQuery:
     """Keep a current-state table up to date, merging each micro-batch of one topic's records.
 
-    With ``fmt="parquet"`` version ``b + 1`` under ``base`` is always computed
-    from version ``b``, so a replayed micro-batch produces the same table
-    again. With ``fmt="delta"`` the batch's per-key winners are merged into
-    the Delta table at ``base`` in place (``rivulet.sinks.delta_state``).
+    Only the buckets of keys in the micro-batch are rewritten. With
+    ``fmt="delta"`` the batch's per-key winners are merged into the Delta table
+    at ``base`` in place (``rivulet.sinks.delta_state``).
     """
-    spark = frames.sparkSession
     topic = frames.where(F.col("topic") == spec.topic)
-    empty = cdc.state_with_deletes(spark.createDataFrame([], frames.schema), spec)
+    if fmt == "parquet":
+        tables = {STATE: order_mart.state_schema(spec)}
+        return _start_updates(topic, lambda change, df: order_mart.merge_records(change, df, spec, STATE), tables, base, checkpoint, trigger)
 
-    if fmt == "delta":
-        from rivulet.sinks import delta_state
+    from rivulet.sinks import delta_state
 
-        delta_state.create_if_missing(spark, base, empty)
+    spark = frames.sparkSession
+    delta_state.create_if_missing(spark, base, spark.createDataFrame([], order_mart.state_schema(spec)))
 
-        def merge_batch(df: DataFrame, batch_id: int) -> None:
-            delta_state.merge_winners(spark, base, cdc.state_with_deletes(df, spec), spec.key)
+    def merge_batch(df: DataFrame, batch_id: int) -> None:
+        delta_state.merge_winners(spark, base, cdc.state_with_deletes(df, spec), spec.key)
 
-    else:
+    return _trigger(topic.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint), trigger).start()
 
-        def merge_batch(df: DataFrame, batch_id: int) -> None:
-            state = spark.read.parquet(versioned.version_path(base, batch_id))
-            versioned.write_version(cdc.merge_state(state, df, spec), base, batch_id + 1)
 
-        if versioned.latest_version(spark, base) is None:
-            versioned.write_version(empty, base, 0)
-    writer = topic.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+def read_latest_state(spark, base: str) -> DataFrame:
+    """The rows of a current-state table that exist."""
+    return cdc.current_rows(Lake(spark, base).read(STATE))
 
 
 LEDGER_COLUMNS = ["move_id", "product_id", "moved_at", "delta", "level_after"]
@@ -284,7 +342,7 @@ def stamp_prices(items: DataFrame, products: DataFrame) -> DataFrame:
     prices = products.select("product_id", F.col("price").alias("_current"))
     joined = skew_join(items.drop("price"), prices, "product_id", "left", salt_on="offset")
     return joined.select(
-        "id", "order_id", "product_id", "quantity", F.col("_current").alias("price"), "partition", "offset"
+        "id", "order_id", "product_id", "quantity", F.col("_current").alias("price"), *RECORD_ID
     )
 
 
@@ -305,96 +363,51 @@ def start_priced_items(
     items = frames.where(F.col("topic") == ORDER_ITEMS.topic)
 
     def priced(df: DataFrame) -> DataFrame:
-        return stamp_prices(records.landed_rows(df, ORDER_ITEMS).drop("topic"), products)
+        return stamp_prices(records.landed_rows(df, ORDER_ITEMS), products)
 
     empty = frames.sparkSession.createDataFrame([], frames.schema)
-    landed.create_if_missing(frames.sparkSession, path, priced(empty).schema)
+    landed.create_if_missing(frames.sparkSession, path, priced(empty).drop("topic").schema)
 
     def price_batch(df: DataFrame, batch_id: int) -> None:
-        landed.append_new(priced(df), df, path, batch_id)
+        landed.append_new(priced(df), df, path)
 
     writer = items.writeStream.foreachBatch(price_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
-TOTAL_COLUMNS = ["order_id", "order_total", "item_count"]
-
-
-def retotal_orders(previous_state: DataFrame, state: DataFrame, previous_totals: DataFrame) -> DataFrame:
-    """Order totals after the item state changed from ``previous_state`` to ``state``.
-
-    Orders holding an item whose row changed (before or after the change)
-    are re-totalled from the current items; other orders keep their totals.
-    """
-    items = ORDER_ITEMS.key
-    before = previous_state.select(items, F.col("offset").alias("_was"), F.col("order_id").alias("_old_order"))
-    changed = state.join(before, items, "left").where(
-        F.col("_was").isNull() | (F.col("offset") != F.col("_was"))
-    )
-    touched = (
-        changed.select(F.col("order_id"))
-        .unionByName(changed.select(F.col("_old_order").alias("order_id")))
-        .where(F.col("order_id").isNotNull())
-        .distinct()
-    )
-    current = cdc.current_rows(state).where(F.col("order_id").isNotNull())
-    fresh = commerce.order_totals(current.join(touched, "order_id", "left_semi")).select(TOTAL_COLUMNS)
-    kept = previous_totals.join(touched, "order_id", "left_anti").select(TOTAL_COLUMNS)
-    return kept.unionByName(fresh)
-
-
-def start_order_totals(
-    frames: DataFrame,
-    base: str,
-    checkpoint: str,
-    *,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Keep order totals up to date from the order items topic.
-
-    Each micro-batch merges the items into a current-state table (as
-    ``start_latest_state``) and re-totals the orders it touches; both are
-    written as ``version=<batch+1>`` computed from version ``batch``.
-    """
-    spark = frames.sparkSession
+def start_order_totals(frames: DataFrame, base: str, checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
+    """Keep order totals up to date from the order items topic, totalling only the orders that change."""
     topic = frames.where(F.col("topic") == ORDER_ITEMS.topic)
-    state_path, totals_path = f"{base}/items", f"{base}/totals"
+    return _start_updates(topic, order_mart.update_totals, order_mart.TOTALS_TABLES, base, checkpoint, trigger)
 
-    def apply_batch(df: DataFrame, batch_id: int) -> None:
-        previous_state = spark.read.parquet(versioned.version_path(state_path, batch_id))
-        versioned.write_version(cdc.merge_state(previous_state, df, ORDER_ITEMS), state_path, batch_id + 1)
-        state = spark.read.parquet(versioned.version_path(state_path, batch_id + 1))
-        previous_totals = spark.read.parquet(versioned.version_path(totals_path, batch_id))
-        versioned.write_version(retotal_orders(previous_state, state, previous_totals), totals_path, batch_id + 1)
-
-    if versioned.latest_version(spark, state_path) is None:
-        empty_state = cdc.state_with_deletes(spark.createDataFrame([], frames.schema), ORDER_ITEMS)
-        versioned.write_version(empty_state, state_path, 0)
-        versioned.write_version(commerce.order_totals(cdc.current_rows(empty_state)).select(TOTAL_COLUMNS), totals_path, 0)
-    writer = topic.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+
+def start_order_mart(frames: DataFrame, base: str, checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the wide table of current order lines up to date from all four change topics."""
+    return _start_updates(frames, order_mart.update_lines, order_mart.MART_TABLES, base, checkpoint, trigger)
 
 
 def start_low_stock_alerts(frames: DataFrame, base: str, checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
     """Raise an alert whenever a product's stock falls below the limit, records out of order included.
 
-    Stock levels are kept once each under ``base/levels``. A micro-batch
-    states anew the alerts of the products it touches, from their levels so
-    far, in ``base/alerts/batch=<id>``; other products are left alone, and a
-    batch that is run again states the same.
+    Stock levels are kept once each under ``base/levels``, by product. A
+    micro-batch states anew the alerts of the products it touches, from their
+    levels so far, in ``base/alerts/batch=<id>``; other products are left
+    alone, and a batch that is run again states the same.
     """
     spark = frames.sparkSession
     levels_path, alerts_path = f"{base}/levels", f"{base}/alerts"
-    empty = stock_alerts.stock_levels(spark.createDataFrame([], frames.schema))
+    empty = stock_alerts.stock_levels(spark.createDataFrame([], frames.schema)).drop("topic")
     landed.create_if_missing(spark, levels_path, empty.schema)
     none = spark.createDataFrame([], stock_alerts.low_stock_alerts(empty).schema)
     none.write.mode("ignore").parquet(f"{alerts_path}/batch=-1")
 
     def alert_batch(df: DataFrame, batch_id: int) -> None:
-        landed.append_new(stock_alerts.stock_levels(df), df, levels_path, batch_id)
-        levels = spark.read.parquet(levels_path).where(F.col("batch") <= batch_id)
-        touched = levels.where(F.col("batch") == batch_id).select("product_id").distinct()
-        alerts = stock_alerts.low_stock_alerts(levels.drop("batch", "span").join(touched, "product_id", "left_semi"))
+        levels = stock_alerts.stock_levels(df)
+        landed.append_new(levels, df, levels_path, bucket=bucket_of(F.col("product_id")))
+        touched = levels.select("product_id").distinct()
+        buckets = [r[0] for r in touched.select(bucket_of(F.col("product_id"))).distinct().collect()]
+        known = landed.read_landed(spark, levels_path, buckets).join(touched, "product_id", "left_semi")
+        alerts = stock_alerts.low_stock_alerts(known)
         # A product without alerts is stated too, by a row of its own, as it may have had some before.
         touched.join(alerts, "product_id", "left").write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
 

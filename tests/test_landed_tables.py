@@ -20,9 +20,9 @@ def _frames(spark, places):
     return spark.createDataFrame(rows, FRAME)
 
 
-def _land(spark, path, batch_id, places):
+def _land(spark, path, places):
     frames = _frames(spark, places)
-    landed.append_new(records.landed_rows(frames, PRODUCTS).drop("topic"), frames, path, batch_id, span=10)
+    landed.append_new(records.landed_rows(frames, PRODUCTS), frames, path, span=10)
 
 
 def _places(spark, path):
@@ -33,16 +33,16 @@ def test_replays_land_once_and_lagging_partitions_lose_nothing(spark, tmp_path):
     path = str(tmp_path / "products")
     landed.create_if_missing(spark, path, records.landed_rows(_frames(spark, [(0, 1)]), PRODUCTS).drop("topic").schema)
     assert _places(spark, path) == []
-    _land(spark, path, 0, [(0, 1), (0, 1), (0, 55)])
-    _land(spark, path, 1, [(0, 100), (0, 101)])
+    _land(spark, path, [(0, 1), (0, 1), (0, 55)])
+    _land(spark, path, [(0, 100), (0, 101)])
     # A replay from the first batch, and a partition that is far behind.
     last = [(0, 1), (0, 102), (1, 1), (1, 55)]
-    _land(spark, path, 2, last)
+    _land(spark, path, last)
     want = [(0, 1), (0, 55), (0, 100), (0, 101), (0, 102), (1, 1), (1, 55)]
     assert _places(spark, path) == want
     # The same micro-batch run again, and one without any new record.
-    _land(spark, path, 2, last)
-    _land(spark, path, 3, [(0, 55)])
+    _land(spark, path, last)
+    _land(spark, path, [(0, 55)])
     assert _places(spark, path) == want
 
 

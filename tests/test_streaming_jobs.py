@@ -12,6 +12,7 @@ from tests.compare import compare_with_sql, duck
 STREAM_JOBS = {
     "stream_low_stock_alerts": jobs.stream_low_stock_alerts,
     "stream_order_totals": jobs.stream_order_totals,
+    "stream_order_mart": jobs.stream_order_mart,
     "ingest_customers": jobs.ingest_customers,
     "ingest_products": jobs.ingest_products,
     "ingest_orders": jobs.ingest_orders,
