@@ -183,6 +183,18 @@ def start_change_streams(
     return started
 
 
+def stop_between_batches(running: list[StreamingQuery], patience_seconds: float = 60.0) -> None:
+    """Stop queries once they are between two micro-batches, or when patience is over.
+
+    A micro-batch cut off is done again after a restart, so waiting only saves work.
+    """
+    deadline = time.monotonic() + patience_seconds
+    for q in running:
+        while q.isActive and q.status["isTriggerActive"] and time.monotonic() < deadline:
+            time.sleep(0.05)
+        q.stop()
+
+
 def run_until_stopped(
     spark: SparkSession,
     start: Callable[[dict], list[StreamingQuery]],
@@ -206,8 +218,7 @@ def run_until_stopped(
                 return
             time.sleep(poll_seconds)
     finally:
-        for q in running:
-            q.stop()
+        stop_between_batches(running)
     await_all(spark, start({"availableNow": True}))
 
 
