@@ -26,41 +26,57 @@ def distinct_moves(moves: DataFrame) -> DataFrame:
         .dropDuplicates(["move_id"])
 
 
-def stock_ledger(moves: DataFrame, opening: DataFrame, bucket: str = "hour") -> DataFrame:
-    """Level after each move.
+def in_blocks(moves: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Distinct moves with their ``block`` of time and, within it, the running sum and the lowest it has been.
 
-    ``moves``: move_id, product_id, moved_at, delta (already distinct).
-    ``opening``: product_id, stock, the level before the first move (0 when absent).
+    These depend on no other block, so a late move changes them in its own alone.
+    Rows without a product or time take no part.
     """
-    # Rows without a product or time take no part. Filtering here, where the
-    # bucket is made, gives both uses of ``rows`` the same plan, so Spark
-    # shuffles and sorts the moves once and reuses the exchange.
-    rows = moves.withColumn("_bucket", F.date_trunc(bucket, "moved_at")).where(
-        F.col("product_id").isNotNull() & F.col("_bucket").isNotNull()
+    # Filtering here, where the block is made, gives both uses of the rows the
+    # same plan, so Spark shuffles and sorts the moves once and reuses the exchange.
+    rows = moves.withColumn("block", F.date_trunc(bucket, "moved_at")).where(
+        F.col("product_id").isNotNull() & F.col("block").isNotNull()
     )
-    local = Window.partitionBy("product_id", "_bucket").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_s", F.sum(F.col("delta").cast("long")).over(local))
-    rows = rows.withColumn("_m", F.min("_s").over(local))
+    local = Window.partitionBy("product_id", "block").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("sum_so_far", F.sum(F.col("delta").cast("long")).over(local))
+    return rows.withColumn("low_so_far", F.min("sum_so_far").over(local))
 
-    summary = rows.groupBy("product_id", "_bucket").agg(
-        F.sum(F.col("delta").cast("long")).alias("_total"), F.min("_s").alias("_bmin")
+
+def summarise(rows: DataFrame) -> DataFrame:
+    """What other blocks need to know of a product's block: its total change and the lowest point on the way."""
+    return rows.groupBy("product_id", "block").agg(
+        F.sum(F.col("delta").cast("long")).alias("total"), F.min("sum_so_far").alias("low")
     )
-    summary = summary.join(
+
+
+def levels(rows: DataFrame, summaries: DataFrame, opening: DataFrame) -> DataFrame:
+    """Level after each move, from the moves in blocks and the summaries of all blocks."""
+    summary = summaries.join(
         opening.select("product_id", F.col("stock").cast("long").alias("_open")), "product_id", "left"
     )
-    before = Window.partitionBy("product_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("product_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn(
-        "_carry", F.coalesce(F.col("_open"), F.lit(0)) + F.coalesce(F.sum("_total").over(before), F.lit(0))
+        "_carry", F.coalesce(F.col("_open"), F.lit(0)) + F.coalesce(F.sum("total").over(before), F.lit(0))
     )
-    summary = summary.withColumn("_prev_min", F.min(F.col("_carry") + F.col("_bmin")).over(before))
+    summary = summary.withColumn("_prev_min", F.min(F.col("_carry") + F.col("low")).over(before))
 
-    joined = rows.join(summary.select("product_id", "_bucket", "_carry", "_prev_min"), ["product_id", "_bucket"])
-    p = F.col("_carry") + F.col("_s")
-    running_min = F.least(F.coalesce(F.col("_prev_min"), F.col("_carry") + F.col("_m")), F.col("_carry") + F.col("_m"))
-    level = p - F.least(F.lit(0), running_min)
+    joined = rows.join(summary.select("product_id", "block", "_carry", "_prev_min"), ["product_id", "block"])
+    lowest = F.col("_carry") + F.col("low_so_far")
+    running_min = F.least(F.coalesce(F.col("_prev_min"), lowest), lowest)
+    level = F.col("_carry") + F.col("sum_so_far") - F.least(F.lit(0), running_min)
     return joined.select("move_id", "product_id", "moved_at", "delta", level.cast("int").alias("level_after"))
 
 
+def stock_ledger(moves: DataFrame, opening: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Level after each move.
+
+    ``moves``: move_id, product_id, moved_at, delta (already distinct).
+    ``opening``: product_id, stock, the level before the first move (0 when absent).
+    """
+    rows = in_blocks(moves, bucket)
+    return levels(rows, summarise(rows), opening)
+
+
 def stockout_report(ledger: DataFrame) -> DataFrame:
     """Per product: moves, moves that left it empty, when it first ran out, and its final level."""
     pos = F.struct("moved_at", "move_id")

@@ -40,9 +40,3 @@ def merge_winners(spark: SparkSession, path: str, winners: DataFrame, key: str)
         .whenNotMatchedInsertAll()
         .execute()
     )
-
-
-def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, key: str) -> None:
-    """Insert or replace ``rows`` by ``key`` in the Delta table at ``path``."""
-    table = _delta_table().forPath(spark, path)
-    table.alias("t").merge(rows.alias("s"), f"t.`{key}` = s.`{key}`").whenMatchedUpdateAll().whenNotMatchedInsertAll().execute()

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RECORD_ID, TableSpec
 from rivulet.plans import avro_topics
 from rivulet.runtime import fresh_folder, utc_job
-from rivulet.sinks import landed, versioned
+from rivulet.sinks import landed
 from rivulet.sinks.lake import Lake
 from rivulet.sources.tables import read_operational
 from rivulet.sources.topics import stream_records
@@ -278,9 +278,9 @@ def stream_stock_ledger(spark: SparkSession, data_dir: str, max_files: int | Non
     schema = spark.read.parquet(folder).schema
     moves = table_stream(spark, data_dir, "stock_moves", schema, max_files)
     opening = read_operational(spark, data_dir, "prior_products", PRODUCTS)
-    q = queries.start_stock_ledger(moves, opening, run, f"{run}/checkpoints/ledger")
+    q = queries.start_stock_ledger(moves, opening, f"{run}/ledger", f"{run}/checkpoints/ledger")
     await_all(spark, [q])
-    return versioned.read_latest(spark, f"{run}/ledger")
+    return queries.read_stock_ledger(spark, f"{run}/ledger")
 
 
 @utc_job

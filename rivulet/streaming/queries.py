@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.model import ORDER_ITEMS, ORDERS, PRODUCTS, RECORD_ID, TableSpec
 from rivulet.operators import cdc, commerce, ledger, offsets, order_mart, records, stock_alerts
 from rivulet.operators.joins import skew_join
-from rivulet.sinks import landed, versioned
+from rivulet.sinks import landed
 from rivulet.sinks.lake import Change, Lake, bucket_of
 from rivulet.streaming.decoding import JSON, REJECTED, Decoding
 
@@ -237,104 +237,51 @@ def read_latest_state(spark, base: str) -> DataFrame:
     return cdc.current_rows(Lake(spark, base).read(STATE))
 
 
-LEDGER_COLUMNS = ["move_id", "product_id", "moved_at", "delta", "level_after"]
+LEDGER_TABLES = {
+    "moves": "move_id long, product_id long, moved_at timestamp, delta int, block timestamp, sum_so_far long, low_so_far long",
+    "blocks": "product_id long, block timestamp, total long, low long",
+    "opening": "product_id long, stock int",
+}
 
 
-def recompute_touched(
-    previous: DataFrame, all_moves: DataFrame, new_moves: DataFrame, opening: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """(final rows, recomputed rows) of the ledger after ``new_moves`` arrive.
+def add_moves(change: Change, moves: DataFrame) -> None:
+    """Enter stock moves into the ledger's tables, rewriting only the months and products they fall into.
 
-    For each product the new moves touch, rows before its earliest new move
-    (by moved_at, move_id) are final; the rest is recomputed from the level
-    after the last final row (or the opening stock). Moves arriving in time
-    order cost only themselves; a late move recomputes what follows it.
-    ``all_moves`` holds every distinct move seen so far, the new ones included.
+    Blocks keep their own running sums and summaries; what earlier blocks carry
+    over is added when the ledger is read. Moves entered before change nothing.
     """
-    pos = F.struct("moved_at", "move_id")
-    first_new = new_moves.groupBy("product_id").agg(F.min(pos).alias("_from"))
-    marked = previous.join(first_new, "product_id", "left")
-    kept = marked.where(F.col("_from").isNull() | (pos < F.col("_from"))).select(LEDGER_COLUMNS)
-    last_kept = (
-        kept.join(first_new.select("product_id"), "product_id", "left_semi")
-        .groupBy("product_id")
-        .agg(F.max_by("level_after", pos).alias("_last"))
-    )
-    restart = (
-        first_new.select("product_id")
-        .join(last_kept, "product_id", "left")
-        .join(opening.select("product_id", F.col("stock").alias("_open")), "product_id", "left")
-        .select("product_id", F.coalesce("_last", "_open", F.lit(0)).alias("stock"))
-    )
-    redo = all_moves.join(first_new, "product_id").where(pos >= F.col("_from")).drop("_from")
-    return kept, ledger.stock_ledger(redo, restart).select(LEDGER_COLUMNS)
-
-
-def advance_ledger(
-    previous: DataFrame, all_moves: DataFrame, new_moves: DataFrame, opening: DataFrame
-) -> DataFrame:
-    """The whole ledger after ``new_moves`` arrive (see ``recompute_touched``)."""
-    kept, fresh = recompute_touched(previous, all_moves, new_moves, opening)
-    return kept.unionByName(fresh)
+    # Products by range within months, so that no file holds more than a month's moves.
+    month = F.date_format("block", "yyyy-MM")
+    filed = F.concat_ws("_", month, bucket_of(F.col("product_id")))
+    fresh = moves.select("move_id", "product_id", F.col("moved_at").cast("timestamp").alias("moved_at"), "delta")
+    fresh = fresh.where("product_id is not null and moved_at is not null")
+    touched = [r[0] for r in fresh.withColumn("block", F.col("moved_at")).select(filed).distinct().collect()]
+    known = change.read("moves", touched).select(*fresh.columns)
+    rows = ledger.in_blocks(known.unionByName(fresh).dropDuplicates(["move_id"]))
+    change.replace("moves", touched, rows, filed)
+    change.replace("blocks", touched, ledger.summarise(change.read("moves", touched)), filed)
 
 
 def start_stock_ledger(
-    moves: DataFrame,
-    opening: DataFrame,
-    base: str,
-    checkpoint: str,
-    *,
-    trigger: dict | None = None,
-    fmt: str = "parquet",
+    moves: DataFrame, opening: DataFrame, base: str, checkpoint: str, *, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Maintain stock levels from a stream of requested moves, late moves included.
-
-    Each micro-batch brings moves not seen before (a streaming dedupe on
-    move_id); they are kept under ``base/moves``. With ``fmt="parquet"`` the
-    ledger's version ``b + 1`` is ``advance_ledger`` of version ``b`` and the
-    moves of batches up to ``b``, so a replayed micro-batch writes the same
-    version again. With ``fmt="delta"`` only the recomputed rows are merged
-    into the Delta table ``base/ledger`` by move_id.
+    """Maintain stock levels from a stream of requested moves, late and repeated ones included.
+
+    ``opening`` holds the levels before the first move; it is kept with the
+    ledger when that is made.
     """
-    spark = moves.sparkSession
-    distinct = moves.select(
-        "move_id", "product_id", F.col("moved_at").cast("timestamp").alias("moved_at"), "delta"
-    ).dropDuplicates(["move_id"])
-    seen_path, ledger_path = f"{base}/moves", f"{base}/ledger"
-    empty = ledger.stock_ledger(spark.createDataFrame([], distinct.schema), opening).select(LEDGER_COLUMNS)
+    lake = Lake(moves.sparkSession, base)
+    tables = {name: T.StructType.fromDDL(columns) for name, columns in LEDGER_TABLES.items()}
+    lake.create(tables)
+    if lake.newest()[0] == 0:
+        lake.update(lambda change: change.append("opening", opening.select("product_id", "stock")))
+    return _start_updates(moves, add_moves, tables, base, checkpoint, trigger)
 
-    def apply_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
-        new_moves = spark.read.parquet(f"{seen_path}/batch={batch_id}")
-        earliest = new_moves.agg(F.min("moved_at")).first()[0]
-        if fmt == "delta":
-            previous = spark.read.format("delta").load(ledger_path)
-        else:
-            previous = spark.read.parquet(versioned.version_path(ledger_path, batch_id))
-        if earliest is None:
-            if fmt != "delta":
-                versioned.write_version(previous, ledger_path, batch_id + 1)
-            return
-        # Only moves from the earliest new one on can be recomputed; older files are skipped.
-        stored = spark.read.parquet(seen_path).where(
-            (F.col("batch") <= batch_id) & (F.col("moved_at") >= F.lit(earliest))
-        ).drop("batch")
-        if fmt == "delta":
-            from rivulet.sinks import delta_state
-
-            _, fresh = recompute_touched(previous, stored, new_moves, opening)
-            delta_state.upsert_rows(spark, ledger_path, fresh, "move_id")
-        else:
-            versioned.write_version(advance_ledger(previous, stored, new_moves, opening), ledger_path, batch_id + 1)
-
-    if fmt == "delta":
-        from rivulet.sinks import delta_state
-
-        delta_state.create_if_missing(spark, ledger_path, empty)
-    elif versioned.latest_version(spark, ledger_path) is None:
-        versioned.write_version(empty, ledger_path, 0)
-    writer = distinct.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+
+def read_stock_ledger(spark, base: str) -> DataFrame:
+    """Every distinct move with the level after it."""
+    change = Change(Lake(spark, base))
+    return ledger.levels(*[change.read(table) for table in LEDGER_TABLES])
 
 
 def stamp_prices(items: DataFrame, products: DataFrame) -> DataFrame:

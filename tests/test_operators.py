@@ -173,24 +173,33 @@ def test_daily_metrics_count_only_ids_and_skip_null_days(spark):
     assert ORDERS.topic == "business.public.orders"
 
 
-def test_advancing_the_ledger_equals_a_full_recompute(spark):
-    from rivulet.streaming.queries import LEDGER_COLUMNS, advance_ledger
+def test_advancing_the_ledger_equals_a_full_recompute(spark, tmp_path):
+    from rivulet.sinks.lake import Lake
+    from rivulet.streaming import queries
 
-    # Made-up moves for three products; batches deliberately bring earlier moves later.
-    rows = [(i, i % 3, dt.datetime(2023, 1, 1) + dt.timedelta(hours=(i * 37) % 200), (i * 13) % 17 - 9) for i in range(1, 121)]
+    # Made-up moves for three products over four months; batches deliberately bring earlier moves later.
+    rows = [(i, i % 3, dt.datetime(2023, 1, 1) + dt.timedelta(hours=(i * 37) % 120 * 24), (i * 13) % 17 - 9) for i in range(1, 121)]
     schema = "move_id long, product_id long, moved_at timestamp, delta int"
     opening = spark.createDataFrame([(0, 5), (1, 0)], "product_id long, stock int")
-    batches = [rows[i::3] for i in range(3)]
-    ledger_now = ledger.stock_ledger(spark.createDataFrame([], schema), opening).select(LEDGER_COLUMNS)
+    lake = Lake(spark, str(tmp_path / "ledger"))
+    lake.create({n: spark.createDataFrame([], c).schema for n, c in queries.LEDGER_TABLES.items()})
+    lake.update(lambda change: change.append("opening", opening))
     seen = []
-    for batch in batches:
+    for batch in [rows[i::3] for i in range(3)]:
         seen += batch
-        new = spark.createDataFrame(batch, schema)
-        ledger_now = advance_ledger(ledger_now, spark.createDataFrame(seen, schema), new, opening)
-        # Small test data: re-create the frame from its rows to keep the plan short.
-        ledger_now = spark.createDataFrame(ledger_now.collect(), ledger_now.schema)
-    full = ledger.stock_ledger(spark.createDataFrame(rows, schema), opening).select(LEDGER_COLUMNS)
-    assert sorted(ledger_now.collect()) == sorted(full.collect())
+        lake.update(lambda change, batch=batch: queries.add_moves(change, spark.createDataFrame([*batch, batch[0]], schema)))
+        full = ledger.stock_ledger(spark.createDataFrame(seen, schema), opening)
+        assert sorted(queries.read_stock_ledger(spark, lake.root).collect()) == sorted(full.collect())
+
+    # A late move rewrites the files of its own month only.
+    before = lake.newest()[2]
+    late = [(999, 1, dt.datetime(2023, 2, 3), -2)]
+    lake.update(lambda change: queries.add_moves(change, spark.createDataFrame(late, schema)))
+    after = lake.newest()[2]
+    for table in ("moves", "blocks"):
+        assert {b[:7] for b in after[table] if before[table].get(b) != after[table][b]} == {"2023-02"}
+    full = ledger.stock_ledger(spark.createDataFrame(rows + late, schema), opening)
+    assert sorted(queries.read_stock_ledger(spark, lake.root).collect()) == sorted(full.collect())
 
 
 def test_json_fields_of_the_wrong_type_are_null_alone(spark):
