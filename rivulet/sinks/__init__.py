@@ -1 +1 @@
-"""Writers: landed tables, versioned state tables, snapshots and JDBC loads."""
+"""Writers: landed tables, tables changed by swapping files, snapshots and JDBC loads."""

@@ -1,8 +1,7 @@
 """Current-state tables kept in Delta Lake, merged in place.
 
 Where Delta Lake is installed, a micro-batch of per-key winners is merged
-with ``MERGE INTO``: only files holding touched keys are rewritten, where
-the versioned-folder sink rewrites the whole table. Rows keep a
+with ``MERGE INTO``: only files holding touched keys are rewritten. Rows keep a
 ``deleted`` marker instead of being removed, so a later, older replay can
 still be compared by offset; readers take ``deleted = false``.
 """

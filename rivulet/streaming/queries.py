@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.model import ORDER_ITEMS, ORDERS, PRODUCTS, RECORD_ID, TableSpec
 from rivulet.operators import cdc, commerce, ledger, offsets, order_mart, records, stock_alerts
 from rivulet.operators.joins import skew_join
+from rivulet.runtime import spread
 from rivulet.sinks import landed
 from rivulet.sinks.lake import Change, Lake, bucket_of
 from rivulet.streaming.decoding import JSON, REJECTED, Decoding
@@ -62,7 +63,7 @@ def start_landing(
 
         def land_batch(df: DataFrame, batch_id: int) -> None:
             split = decoding.split(spec) if decoding.split else None
-            landed.append_new(decoding.decode(df, spec), df, path, split=split)
+            landed.append_new(decoding.decode(spread(df), spec), df, path, split=split)
 
         writer = topic.writeStream.foreachBatch(land_batch)
     else:
@@ -189,7 +190,7 @@ def _start_updates(
     lake.create(tables)
 
     def apply_batch(df: DataFrame, batch_id: int) -> None:
-        frames = df.persist(StorageLevel.MEMORY_AND_DISK)
+        frames = spread(df).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             lake.update(lambda change: update(change, frames))
         finally:

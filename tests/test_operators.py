@@ -48,18 +48,6 @@ def test_global_rank_is_dense_across_ranges(spark, partitions):
     assert [r.rank for r in ranked.orderBy("k").collect()] == list(range(1, 5001))
 
 
-def test_replayed_version_write_leaves_the_table_unchanged(spark, tmp_path):
-    from rivulet.sinks import versioned
-
-    base = str(tmp_path / "t")
-    df = spark.range(10).withColumnRenamed("id", "k")
-    versioned.write_version(df, base, 0)
-    versioned.write_version(df.where("k > 3"), base, 1)
-    versioned.write_version(df.where("k > 3"), base, 1)
-    assert versioned.committed_versions(spark, base) == [0, 1]
-    assert sorted(r.k for r in versioned.read_latest(spark, base).collect()) == list(range(4, 10))
-
-
 def test_capture_events(spark):
     schema = "product_id long, name string, category string, price double, stock int"
     old = spark.createDataFrame([(1, "a", "x", 1.0, 1), (2, "b", "x", 1.0, 1), (3, None, "x", 1.0, 1)], schema)
