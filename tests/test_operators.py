@@ -235,20 +235,69 @@ def test_hot_keys_are_salted_in_a_shuffle_join(spark, sf0001, capsys):
     assert hot, "the test tables should have a product with more than 50 items"
 
 
-def test_retotal_follows_an_item_that_moves_between_orders(spark):
-    from rivulet.streaming.queries import retotal_orders
+def test_retotal_follows_an_item_that_moves_between_orders(spark, tmp_path):
+    import json
 
-    # Made-up item state: item 1 moves from order 10 to order 20 at offset 5.
-    schema = "id long, order_id long, product_id long, quantity int, price double, offset long, deleted boolean"
-    before = spark.createDataFrame(
-        [(1, 10, 7, 2, 1.5, 0, False), (2, 10, 7, 1, 4.0, 1, False), (3, 30, 7, 1, 9.0, 2, False)], schema
-    )
-    after = spark.createDataFrame(
-        [(1, 20, 7, 2, 1.5, 5, False), (2, 10, 7, 1, 4.0, 1, False), (3, 30, 7, 1, 9.0, 2, False)], schema
-    )
-    totals = spark.createDataFrame([(10, 7.0, 2), (30, 9.0, 1)], "order_id long, order_total double, item_count long")
-    got = {r.order_id: (r.order_total, r.item_count) for r in retotal_orders(before, after, totals).collect()}
-    assert got == {10: (4.0, 1), 20: (3.0, 1), 30: (9.0, 1)}
+    from rivulet.model import ORDER_ITEMS, RECORD_FRAME
+    from rivulet.operators import order_mart
+    from rivulet.sinks.lake import Lake
+
+    lake = Lake(spark, str(tmp_path / "totals"))
+    lake.create(order_mart.TOTALS_TABLES)
+
+    def arrive(*records):
+        """Made-up order item records: offset, id, order, quantity and price; without an order the item is deleted."""
+        rows = []
+        for offset, item, order, quantity, price in records:
+            value = {"id": item, "order_id": order, "product_id": 7, "quantity": quantity, "price": price}
+            rows.append((json.dumps({"id": item}).encode(), json.dumps(value).encode() if order else None, ORDER_ITEMS.topic, 0, offset, None, 0))
+        lake.update(lambda change: order_mart.update_totals(change, spark.createDataFrame(rows, RECORD_FRAME)))
+        return {r.order_id: (r.order_total, r.item_count) for r in lake.read("totals").collect()}
+
+    first = [(0, 1, 10, 2, 1.5), (1, 2, 10, 1, 4.0), (2, 3, 30, 1, 9.0)]
+    assert arrive(*first) == {10: (7.0, 2), 30: (9.0, 1)}
+    # Item 1 moves from order 10 to order 20.
+    assert arrive((5, 1, 20, 2, 1.5)) == {10: (4.0, 1), 20: (3.0, 1), 30: (9.0, 1)}
+    # Older records that come again change nothing; a deleted item takes its order along.
+    assert arrive(*first, (6, 3, None, None, None)) == {10: (4.0, 1), 20: (3.0, 1)}
+
+
+def test_a_change_on_any_side_reaches_only_its_order_lines(spark, tmp_path):
+    import json
+
+    from rivulet.model import RECORD_FRAME, SPECS
+    from rivulet.operators import order_mart
+    from rivulet.sinks.lake import Lake
+
+    lake = Lake(spark, str(tmp_path / "mart"))
+    lake.create(order_mart.MART_TABLES)
+    far = 1_000_000  # keys so far apart lie in different buckets
+
+    def arrive(*records):
+        """Made-up records: offset, table and fields; with the key alone the row is deleted. Returns the buckets of lines rewritten."""
+        rows = []
+        for offset, table, fields in records:
+            spec = SPECS[table]
+            value = json.dumps(fields).encode() if len(fields) > 1 else None
+            rows.append((json.dumps({spec.key: fields[spec.key]}).encode(), value, spec.topic, 0, offset, None, 0))
+        before = lake.newest()[2]["lines"]
+        lake.update(lambda change: order_mart.update_lines(change, spark.createDataFrame(rows, RECORD_FRAME)))
+        after = lake.newest()[2]["lines"]
+        return sum(before.get(b) != after.get(b) for b in {*before, *after})
+
+    def lines():
+        return {r.id: (r.customer_name, r.product_name, r.order_date and r.order_date.day) for r in lake.read("lines").collect()}
+
+    items = [(i, "order_items", {"id": i * far, "order_id": i, "product_id": i % 2, "quantity": 1, "price": 1.0}) for i in range(1, 5)]
+    assert arrive(*items) == 4 and set(lines().values()) == {(None, None, None)}
+    assert arrive((0, "products", {"product_id": 1, "name": "lamp", "category": "c", "price": 1.0, "stock": 5})) == 2
+    assert arrive((1, "products", {"product_id": 1, "name": "lamp", "category": "c", "price": 2.0, "stock": 4})) == 0
+    # The customer is known before the order that leads to them.
+    assert arrive((0, "customers", {"customer_id": 9, "name": "Ann", "email": "e", "registration_date": "2023-01-01"})) == 0
+    assert arrive((0, "orders", {"order_id": 3, "customer_id": 9, "order_date": "2023-05-06", "total_amount": 1.0})) == 1
+    assert lines() == {far: (None, "lamp", None), 2 * far: (None, None, None), 3 * far: ("Ann", "lamp", 6), 4 * far: (None, None, None)}
+    assert arrive((1, "customers", {"customer_id": 9})) == 1 and lines()[3 * far] == (None, "lamp", 6)
+    assert arrive((9, "order_items", {"id": far})) == 1 and set(lines()) == {2 * far, 3 * far, 4 * far}
 
 
 def test_jobs_report_utc_days_from_any_session_zone(spark, sf0001):
