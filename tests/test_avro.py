@@ -188,3 +188,9 @@ def test_registry_is_bounded(spark):
     reg = spark.createDataFrame([(i, "s", 1, "{}") for i in range(5)], "schema_id long, subject string, version int, schema string")
     with pytest.raises(ValueError):
         avro.Registry.from_table(reg, max_schemas=3)
+
+
+def test_schemas_of_other_topics_do_not_count(spark):
+    rows = [(i, f"other-{i}-value", 1, "{}") for i in range(50)] + [(90, "shop-value", 1, "{}"), (91, "shop-key", 1, "{}")]
+    registry = spark.createDataFrame(rows, "schema_id long, subject string, version int, schema string")
+    assert set(avro.Registry.from_table(registry, ["shop"], max_schemas=3).entries) == {90, 91}
