@@ -139,7 +139,6 @@ def start_daily_metrics(
         lake.create({METRICS: frames.sparkSession.createDataFrame([], commerce.DAY_SUMS).schema, landed.TAKEN: offsets.TAKEN})
         stream = decoding.rows(frames, ORDERS).withWatermark("order_date", DAY_WATERMARK)
         stream = stream.select(*RECORD_ID, "order_id", "order_date", "total_amount")
-        # Every record of the topic counts as taken, whether it gives a row or not: only rows count here.
 
         def write_batch(df: DataFrame, batch_id: int) -> None:
             rows = df.persist(StorageLevel.MEMORY_AND_DISK)
