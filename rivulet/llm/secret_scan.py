@@ -13,6 +13,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -28,7 +29,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ANY_HEX = re.compile(r"[0-9A-Fa-f]{24,}")
 # First characters that base64 gives a JSON object, a DER sequence and the two SSH encodings.
 TOKEN_START, DER_START, SSH_STARTS = "eyJ", "M", ("AAAA", "b3BlbnNzaC1rZXktdjE")
-TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+TOKEN_PART = re.compile(r"[A-Za-z0-9_-]++")
+TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
 # A line of a key may follow a line break that is written as an escape, as in JSON.
 BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-I]|AAAA|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{20,}")
 NEXT_LINE = re.compile(r"(?:[\x20\t\r\n]|\\+[nrt])+([A-Za-z0-9+/]+)")
@@ -110,30 +112,85 @@ def _decoded(body: str) -> bytes:
         return b""
 
 
-def _base64_key(text: str, first: re.Match[str]) -> Span | None:
-    """The key whose base64 starts with the line ``first``, on as many lines as it needs.
+class Lines:
+    """Runs of base64 characters with nothing but blanks and line breaks between them.
 
-    A key in DER states its length, and must end where a line does. An SSH key
-    goes on while its lines are as wide as the first; the last may be shorter.
+    They are looked up once for all keys that may start at one of them.
     """
-    lines, end = [first[0]], first.end()
-    head = _decoded(first[0][:20])  # 15 bytes: enough for a length, a key type or the magic
-    if head[:1] == b"\x30":
-        count = head[1] & 0x7F if head[1] > 0x80 else 0
-        size = 2 + count + (int.from_bytes(head[2 : 2 + count], "big") if count else head[1])
-        chars = -(-size * 4 // 3)
-        if count > 4 or chars > len(text) - first.start():
-            return None
-        have = len(first[0])
-        while have < chars and (more := NEXT_LINE.match(text, end)):
-            lines.append(more[1])
-            have, end = have + len(more[1]), more.end()
-        if have != chars or not der_key(_decoded("".join(lines))):
-            return None
-        return Span("der", first.start(), PADDING.match(text, end).end())
-    if not ssh_key(head + bytes(64)):
+
+    def __init__(self, text: str, first: re.Match[str]) -> None:
+        self.starts, self.ends, self.before = [first.start()], [first.end()], [0, len(first[0])]
+        while more := NEXT_LINE.match(text, self.ends[-1]):
+            self.starts.append(more.start(1))
+            self.ends.append(more.end())
+            self.before.append(self.before[-1] + len(more[1]))
+
+    def place(self, start: int) -> int | None:
+        """Which of the runs starts there."""
+        at = bisect_left(self.starts, start)
+        return at if at < len(self.starts) and self.starts[at] == start else None
+
+    def last(self, place: int, chars: int) -> int | None:
+        """The run that ends just ``chars`` characters, blanks left out, after the start of another."""
+        total = self.before[place] + chars
+        at = bisect_left(self.before, total)
+        return at - 1 if at < len(self.before) and self.before[at] == total else None
+
+
+def _signed_tokens(text: str) -> Iterator[Span]:
+    """Signed tokens, looked for once in each run of token characters."""
+    at = text.find(TOKEN_START)
+    while at >= 0:
+        token = TOKEN.match(text, at)
+        if token and signed_token(token[0]):
+            yield Span("token", *token.span())
+        at = text.find(TOKEN_START, (token or TOKEN_PART.match(text, at)).end())
+
+
+def _base64_keys(text: str) -> Iterator[Span]:
+    """Keys in base64, from left to right."""
+    at, lines = 0, None
+    while first := BASE64.search(text, at):
+        at = first.end()
+        head = _decoded(first[0][:20])  # 15 bytes: enough for a length, a key type or the magic
+        if head[:1] == b"\x30":
+            chars = _der_chars(head)
+            if not chars or chars > len(text) - first.start():
+                continue
+            if lines is None or lines.place(first.start()) is None:
+                lines = Lines(text, first)
+            key = _der_lines(text, lines, lines.place(first.start()), chars)
+        else:
+            key = _ssh_lines(text, first) if ssh_key(head + bytes(64)) else None
+        if key:
+            yield key
+            at = key.end
+
+
+def _der_chars(head: bytes) -> int | None:
+    """Base64 characters of the key in DER that starts with these bytes, or None if they start none."""
+    count = head[1] & 0x7F if head[1] > 0x80 else 0
+    if count > 4 or head[2 + count] not in (0x02, 0x30):
         return None
-    ends = [end]
+    size = 2 + count + (int.from_bytes(head[2 : 2 + count], "big") if count else head[1])
+    return -(-size * 4 // 3)
+
+
+def _der_lines(text: str, lines: Lines, place: int, chars: int) -> Span | None:
+    """The key in DER on the lines from ``place`` on; as it states its length, it must end where a line does."""
+    last = lines.last(place, chars)
+    if last is None:
+        return None
+    places = range(place, last + 1)
+    if not der_key(_decoded("".join(text[lines.starts[i] : lines.ends[i]] for i in places))):
+        return None
+    return Span("der", lines.starts[place], PADDING.match(text, lines.ends[last]).end())
+
+
+def _ssh_lines(text: str, first: re.Match[str]) -> Span | None:
+    """The SSH key that starts with the line ``first``: it goes on while lines are as wide; the last may be shorter."""
+    lines = [first[0]]
+    ends = [first.end()]
     while len(lines[-1]) == len(first[0]) and (more := WRAPPED_LINE.match(text, ends[-1])) and len(more[1]) <= len(first[0]):
         lines.append(more[1])
         ends.append(more.end())
@@ -160,13 +217,9 @@ def find_secrets(text: str) -> list[Span]:
         whole = _hex_key(m)
         found += whole or [key for part in HEX.finditer(text, *m.span()) for key in _hex_key(part)]
     if TOKEN_START in text:
-        found += [Span("token", *m.span()) for m in TOKEN.finditer(text) if signed_token(m[0])]
+        found += _signed_tokens(text)
     if DER_START in text or any(start in text for start in SSH_STARTS):
-        at = 0
-        while m := BASE64.search(text, at):
-            key = _base64_key(text, m)
-            found += [key] if key else []
-            at = key.end if key else m.end()
+        found += _base64_keys(text)
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 

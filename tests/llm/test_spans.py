@@ -143,3 +143,12 @@ def test_long_text_full_of_numbers(spark):
     rows = spark.createDataFrame([(text,)], "text string")
     found = rows.select(personal_data.standard_spans(F.col("text")).alias("spans")).first().spans
     assert [(s.start, s.end) for s in found] == [(100_000, 100_008)]
+
+
+def test_long_texts_full_of_beginnings():
+    # Made up: nothing but starts of tokens and keys, which takes minutes if each is followed to the end.
+    for start in ("eyJ", "MIMA" + "A" * 22 + " ", "MIMAQAACAQAA" + "A" * 22 + " "):
+        assert find_secrets(start * 30_000) == []
+    key = base64.b64encode(KEY).decode()
+    text = ("MIMAQAACAQAA" + "A" * 22 + " ") * 1000 + key
+    assert [(s.kind, text[s.start : s.end]) for s in find_secrets(text)] == [("der", key)]
