@@ -51,13 +51,14 @@ def metrics_by_window(orders: DataFrame) -> DataFrame:
 DAY_SUMS = "window_start timestamp, order_count long, exact decimal(38,2), beyond double"
 
 
-def daily_order_sums(orders: DataFrame) -> DataFrame:
+def daily_order_sums(orders: DataFrame, *by: str) -> DataFrame:
     """Order count and sales per UTC day in a form that can be added up later (``add_daily_sums``).
 
     ``orders`` have their ``order_date`` as 00:00 UTC of the day; those without one fall in no day.
+    Further columns to group ``by`` may be named.
     """
     amount = F.col("total_amount")
-    return orders.where(F.col("order_date").isNotNull()).groupBy(F.col("order_date").alias("window_start")).agg(
+    return orders.where(F.col("order_date").isNotNull()).groupBy(F.col("order_date").alias("window_start"), *by).agg(
         F.count("order_id").alias("order_count"),
         F.sum(cents(amount)).alias("exact"),
         F.sum(F.when(cents(amount).isNull(), amount)).alias("beyond"),
@@ -70,11 +71,11 @@ def add_daily_sums(sums: DataFrame, more: DataFrame) -> DataFrame:
     return total.agg(F.sum("order_count").alias("order_count"), F.sum("exact").cast("decimal(38,2)").alias("exact"), F.sum("beyond").alias("beyond"))
 
 
-def metrics_of_sums(sums: DataFrame) -> DataFrame:
-    """Daily sums as ``daily_order_metrics`` gives them."""
+def metrics_of_sums(sums: DataFrame, *keep: str) -> DataFrame:
+    """Daily sums as ``daily_order_metrics`` gives them, with any columns to ``keep``."""
     exact = F.col("exact").cast("double")
     sales = F.when(F.col("beyond").isNull(), exact).otherwise(F.col("beyond") + F.coalesce(exact, F.lit(0.0)))
-    return sums.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"), "order_count", sales.alias("total_sales"))
+    return sums.select(*keep, "window_start", (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"), "order_count", sales.alias("total_sales"))
 
 
 def order_totals(items: DataFrame) -> DataFrame:

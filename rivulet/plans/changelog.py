@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.model import ORDER_ITEMS, ORDERS, PRODUCTS
-from rivulet.operators import cdc, commerce, order_mart, quality, records
+from rivulet.operators import cdc, commerce, history, order_mart, quality, records
 from rivulet.runtime import fresh_folder, materialize, utc_job
 from rivulet.sinks import landed
 from rivulet.sinks.lake import Lake
@@ -138,6 +138,18 @@ def current_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return commerce.daily_order_metrics(orders)
 
 
+@utc_job
+def daily_metrics_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily order metrics as reported on each earlier day, showing how late orders changed them."""
+    return history.metrics_revisions(change_log(spark, data_dir))
+
+
+@utc_job
+def month_end_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stock of each product category was worth at every month's end."""
+    return history.month_end_stock_value(change_log(spark, data_dir))
+
+
 @utc_job
 def publish_json_records(spark: SparkSession, data_dir: str, partitions: int = 6) -> DataFrame:
     """Orders rendered as JSON change records (key, value) for the orders topic."""

@@ -25,6 +25,8 @@ JOBS = {
     "late_order_records": changelog.late_order_records,
     "product_version_history": changelog.product_version_history,
     "current_daily_metrics": changelog.current_daily_metrics,
+    "daily_metrics_revisions": changelog.daily_metrics_revisions,
+    "month_end_stock_value": changelog.month_end_stock_value,
 }
 
 
