@@ -10,6 +10,7 @@ same folders, a job resumes from its checkpoint.
 
 from __future__ import annotations
 
+import secrets
 import time
 from collections.abc import Callable
 from functools import reduce
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RECORD_ID, TableSpec
+from rivulet.operators.pseudonyms import pseudonymise
 from rivulet.plans import avro_topics
 from rivulet.runtime import fresh_folder, utc_job
 from rivulet.sinks import landed
@@ -121,6 +123,20 @@ def ingest_order_items(spark: SparkSession, data_dir: str, max_files: int | None
     return _land(spark, data_dir, ORDER_ITEMS, max_files)
 
 
+@utc_job
+def pseudonymise_customers(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Copies of the landed customers and orders for people who may not see who the customers are.
+
+    The same ``secret`` gives the same pseudonyms in every run; without one, this
+    run's are never repeated. Returns the copy of the customers.
+    """
+    secret = secret or secrets.token_hex(32)
+    copies = fresh_folder(spark, "pseudonymised")
+    for spec, rows in ((CUSTOMERS, ingest_customers(spark, data_dir)), (ORDERS, ingest_orders(spark, data_dir))):
+        pseudonymise(rows, secret, ids=[CUSTOMERS.key], texts=CUSTOMERS.personal).write.parquet(f"{copies}/{spec.name}")
+    return spark.read.parquet(f"{copies}/{CUSTOMERS.name}")
+
+
 @utc_job
 def stream_daily_metrics(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Daily order metrics kept up to date from the orders topic, whole table replaced per micro-batch."""
