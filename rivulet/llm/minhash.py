@@ -63,9 +63,11 @@ def unpack(signatures: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), np.uint64).reshape(len(signatures), LOW_BITS + 1, BINS // 64)
 
 
-def may_reach(one: np.ndarray, many: np.ndarray, size: int, sizes: np.ndarray, similarity: float) -> np.ndarray:
+def may_reach(one: np.ndarray, many: np.ndarray, size: int | np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
     """Whether the estimated similarity of one signature to each of many may be the threshold's.
 
+    In place of one there may be as many as on the other side, by plane and then by row.
+
     Bins agree by chance with probability c = 2**-LOW_BITS; the count of
     agreeing bins is corrected for it. The estimate's deviation shrinks as the
     bins hold the sets nearly whole, which short texts' do.
@@ -135,6 +137,20 @@ def _confirmer(width: int, percent: int) -> Callable[[Iterable[pa.RecordBatch]],
     return confirm
 
 
+def _estimator(similarity: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task function: keep the pairs whose signatures may reach the threshold."""
+
+    def estimate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (unpack(batch.column(c).to_pylist()) for c in ("signature_a", "signature_b"))
+                sizes = [batch.column(c).to_numpy() for c in ("size_a", "size_b")]
+                keep = may_reach(a.transpose(1, 0, 2), b, *sizes, similarity)
+                yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return estimate
+
+
 def _comparer(similarity: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Task function: within each cell of a bucket, pairs of different components that may reach the threshold."""
 
@@ -213,7 +229,9 @@ def near_duplicates(
         return materialize(with_texts.mapInArrow(_confirmer(width, percent), "a long, b long"), spark, "links")
 
     stars = placed.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    links = confirmed(stars)
+    signed = [nodes.select(F.col("id").alias(s), F.col("n_shingles").alias(f"size_{s}"), F.col("signature").alias(f"signature_{s}")) for s in "ab"]
+    likely = stars.join(signed[1], "b").join(signed[0], "a").select("a", "b", "size_a", "size_b", "signature_a", "signature_b")
+    links = confirmed(likely.mapInArrow(_estimator(similarity), "a long, b long"))
     components = connected_components(links)
 
     # What is still apart within a bucket gets compared member by member, in cells of bounded size.
