@@ -3,7 +3,7 @@
 Menus, licence notes and other boilerplate stand on many pages of one host.
 Normalised lines are hashed, the documents that hold each are counted per
 host, and lines above the limit do not count as content. A document that has
-little else is rejected.
+little else is rejected; from the others these lines are removed.
 
 Exact copies of one document repeat its lines too, without these being
 boilerplate, so they count once. Edited copies count one by one: pages that are
@@ -15,10 +15,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.runtime import materialize
 
@@ -53,6 +55,17 @@ def repeated_words(words: list[bytes], width: int = 3) -> int:
     return int(covered.sum())
 
 
+def line_key(line: bytes) -> tuple[int, int]:
+    """Hash of a line whatever its case and blanks, and its number of words."""
+    own = line.lower().split()
+    return xxhash.xxh3_64_intdigest(b" ".join(own)) - 2**63, len(own)
+
+
+def without_lines(text: str, removed: set[int]) -> str:
+    """The text without the lines of these keys; blank lines stay."""
+    return "\n".join(line for line in text.split("\n") if not line.strip(" \t\v\f\r") or line_key(line.encode())[0] not in removed)
+
+
 def measure(text: str) -> tuple[tuple[int, ...], dict[int, int]]:
     """The MEASURES of a text, and the words under each of its normalised lines by their hash."""
     data = text.encode()
@@ -63,9 +76,8 @@ def measure(text: str) -> tuple[tuple[int, ...], dict[int, int]]:
     symbols = len(data) - len(data.translate(None, SYMBOLS))
     contents: dict[int, int] = {}
     for line in lines:
-        own = line.lower().split()
-        key = xxhash.xxh3_64_intdigest(b" ".join(own)) - 2**63
-        contents[key] = contents.get(key, 0) + len(own)
+        key, count = line_key(line)
+        contents[key] = contents.get(key, 0) + count
     return (len(words), chars, symbols, len(lines) - len(set(lines)), repeated_words(words)), contents
 
 
@@ -94,6 +106,36 @@ def fails_basics() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
+def _judged(
+    docs: DataFrame, max_documents: int, min_content_percent: int, host_column: str, id_column: str, text_column: str
+) -> DataFrame:
+    """What ``judge_documents`` returns, with ``host`` and ``boilerplate``, the keys of the lines to remove (or null)."""
+    rows = docs.select(
+        F.col(f"`{id_column}`").alias("id"),
+        F.xxhash64(F.col(f"`{text_column}`")).alias("content"),
+        F.xxhash64(F.col(f"`{host_column}`")).alias("host"),
+        F.col(f"`{text_column}`").alias("text"),
+    )
+    id_type = rows.schema["id"].dataType.simpleString()
+    numbers = ", ".join(f"{m} long" for m in MEASURES)
+    schema = f"id {id_type}, content long, host long, document long, {numbers}, lines array<struct<line long, words long>>"
+    measured = rows.mapInArrow(_measured, schema).withColumn("row", F.monotonically_increasing_id())
+    measured = materialize(measured, docs.sparkSession, "lines")
+
+    lines = measured.select("row", "host", "document", F.inline("lines"))
+    holders = lines.select("host", "line", "document").distinct()
+    boilerplate = holders.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
+    removed = lines.join(boilerplate.select("host", "line"), ["host", "line"]).groupBy("row").agg(
+        F.sum("words").alias("boilerplate_words"), F.collect_list("line").alias("boilerplate")
+    )
+    judged = measured.join(removed, "row", "left").withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
+    content = F.col("n_words") - F.col("boilerplate_words")
+    kept = ~fails_basics() & (100 * content >= min_content_percent * F.col("n_words"))
+    return judged.select(
+        "id", "content", *MEASURES, "boilerplate_words", fails_basics().alias("base_failed"), kept.alias("kept"), "host", "boilerplate"
+    )
+
+
 def judge_documents(
     docs: DataFrame,
     *,
@@ -115,31 +157,36 @@ def judge_documents(
     text has no words and fails. Null hosts are one host. Repeated rows are
     judged alike; other columns are ignored.
     """
-    rows = docs.select(
-        F.col(f"`{id_column}`").alias("id"),
-        F.xxhash64(F.col(f"`{text_column}`")).alias("content"),
-        F.xxhash64(F.col(f"`{host_column}`")).alias("host"),
-        F.col(f"`{text_column}`").alias("text"),
-    )
-    id_type = rows.schema["id"].dataType.simpleString()
-    numbers = ", ".join(f"{m} long" for m in MEASURES)
-    schema = f"id {id_type}, content long, host long, document long, {numbers}, lines array<struct<line long, words long>>"
-    measured = rows.mapInArrow(_measured, schema).withColumn("row", F.monotonically_increasing_id())
-    measured = materialize(measured, docs.sparkSession, "lines")
+    judged = _judged(docs, max_documents, min_content_percent, host_column, id_column, text_column)
+    return judged.drop("host", "boilerplate")
+
+
+@F.pandas_udf(T.StringType())
+def _clean(text: pd.Series, boilerplate: pd.Series) -> pd.Series:
+    return pd.Series([t if t is None or b is None else without_lines(t, set(b.tolist())) for t, b in zip(text, boilerplate)], dtype=object)
 
-    lines = measured.select("row", "host", "document", F.inline("lines"))
-    holders = lines.select("host", "line", "document").distinct()
-    boilerplate = holders.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
-    removed = lines.join(boilerplate.select("host", "line"), ["host", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
-    judged = measured.join(removed, "row", "left").withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
-    content = F.col("n_words") - F.col("boilerplate_words")
-    kept = ~fails_basics() & (100 * content >= min_content_percent * F.col("n_words"))
-    return judged.select("id", "content", *MEASURES, "boilerplate_words", fails_basics().alias("base_failed"), kept.alias("kept"))
 
+def drop_poor_documents(
+    docs: DataFrame,
+    *,
+    max_documents: int = 20,
+    min_content_percent: int = 30,
+    host_column: str = "source",
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """``docs`` without the documents that ``judge_documents`` rejects, and the others without boilerplate lines.
 
-def drop_poor_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **rules) -> DataFrame:
-    """``docs`` without the documents that fail, all columns as they were."""
-    judged = judge_documents(docs, id_column=id_column, text_column=text_column, **rules)
-    rejected = judged.where("not kept").select("id", "content").distinct()
-    same = docs[id_column].eqNullSafe(rejected["id"]) & (F.xxhash64(docs[text_column]) == rejected["content"])
-    return docs.join(rejected, same, "left_anti")
+    Other columns, and texts without such lines, stay as they were. An empty table gives an empty one.
+    """
+    judged = _judged(docs, max_documents, min_content_percent, host_column, id_column, text_column)
+    # Only documents that change or go are looked up, each text once for its host.
+    changed = judged.where("not kept or boilerplate is not null").dropDuplicates(["id", "content", "host"])
+    changed = changed.select(*[F.col(c).alias(f"_changed_{c}") for c in ("id", "content", "host", "kept", "boilerplate")])
+    same = (
+        docs[id_column].eqNullSafe(F.col("_changed_id"))
+        & (F.xxhash64(docs[text_column]) == F.col("_changed_content"))
+        & (F.xxhash64(docs[host_column]) == F.col("_changed_host"))
+    )
+    kept = docs.join(changed, same, "left").where(F.coalesce("_changed_kept", F.lit(True)))
+    return kept.withColumn(text_column, _clean(F.col(text_column), F.col("_changed_boilerplate"))).select(*docs.columns)

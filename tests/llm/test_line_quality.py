@@ -62,6 +62,17 @@ def test_pages_that_are_mostly_menu_do_not_pass_for_copies(spark):
     assert found.boilerplate_words.groupby(found.id // 1000).unique().map(list).to_dict() == {0: [80], 1: [200], 2: [400], 3: [60], 4: [60]}
 
 
+def test_boilerplate_leaves_the_texts(spark):
+    rng = random.Random(8)
+    menu = document(rng, 3)
+    own = {i: document(rng, 12) for i in range(60)}
+    texts = {i: [menu[0].upper(), *lines[:5], "", f"  {menu[1]}\t", *lines[5:], menu[2]] for i, lines in own.items()}
+    rows = [(i, "\n".join(lines), "a" if i < 30 else f"b{i}", i) for i, lines in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, host int")
+    left = {r.doc_id: r.text for r in drop_poor_documents(docs).collect()}
+    assert left == {i: "\n".join([*own[i][:5], "", *own[i][5:]] if i < 30 else texts[i]) for i in own}
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = judge_documents(odd_docs).collect()
     assert len(rows) == 9 and not any(r.kept for r in rows) and all(r.base_failed for r in rows)
