@@ -22,8 +22,8 @@ from rivulet.runtime import materialize
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return drop_poor_documents(docs)
+    """Documents that pass the quality rules, without the lines that their source repeats."""
+    return drop_poor_documents(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
