@@ -159,7 +159,11 @@ def merge_state(state: DataFrame, batch_frames: DataFrame, spec: TableSpec) -> D
     keep their rows. One full outer join on the key does the merge; each
     side carries at most one row per key.
     """
-    fresh = _decode_state(_winners(batch_frames, spec), spec)
+    return merge_winners(state, state_with_deletes(batch_frames, spec), spec)
+
+
+def merge_winners(state: DataFrame, fresh: DataFrame, spec: TableSpec) -> DataFrame:
+    """``merge_state`` for a batch of which the winners (``state_with_deletes``) are known already."""
     cols = state.columns
     old = state.select(*[F.col(c).alias(f"_s_{c}") for c in cols])
     new = fresh.select(*[F.col(c).alias(f"_f_{c}") for c in cols])

@@ -13,12 +13,14 @@ out again with the same result.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.dates import utc_midnight
-from rivulet.functions.json_records import key_id
 from rivulet.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
 from rivulet.operators import cdc, commerce
 from rivulet.operators.joins import skew_join
@@ -62,14 +64,25 @@ def _buckets(rows: DataFrame, key: str) -> list[str]:
     return [r[0] for r in rows.select(bucket_of(F.col(key))).distinct().collect()]
 
 
+def _hold(rows: DataFrame, until: ExitStack) -> DataFrame:
+    """Keep rows that are read several times, until ``until`` is closed; a lost part is worked out again."""
+    held = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    until.callback(held.unpersist)
+    return held
+
+
 def merge_records(change: Change, frames: DataFrame, spec: TableSpec, table: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Bring a current-state table up to date; its touched buckets before and after."""
+    """Bring a current-state table up to date; its touched buckets before and after.
+
+    The records are read and decoded once, and only the last one of each key is held.
+    """
     table = table or spec.name
-    keys = frames.where(F.col("topic") == spec.topic).select(key_id(F.col("key")).alias(spec.key))
-    touched = _buckets(keys.where(F.col(spec.key).isNotNull()), spec.key)
-    before = change.read(table, touched)
-    if touched:
-        change.replace(table, touched, cdc.merge_state(before, frames, spec), bucket_of(F.col(spec.key)))
+    with ExitStack() as merged:
+        fresh = _hold(cdc.state_with_deletes(frames, spec), merged)
+        touched = _buckets(fresh, spec.key)
+        before = change.read(table, touched)
+        if touched:
+            change.replace(table, touched, cdc.merge_winners(before, fresh, spec), bucket_of(F.col(spec.key)))
     return before, change.read(table, touched)
 
 
@@ -98,15 +111,15 @@ def _current(change: Change, spec: TableSpec, keys: DataFrame, column: str) -> D
     return cdc.current_rows(held).drop("offset")
 
 
-def _lines(change: Change, ids: DataFrame) -> DataFrame:
+def _lines(change: Change, ids: DataFrame, until: ExitStack) -> DataFrame:
     """The lines of some order items, from the current state of all four tables."""
     items = _current(change, ORDER_ITEMS, ids, "id").join(ids, "id", "left_semi")
     orders = _current(change, ORDERS, items, "order_id").select("order_id", "customer_id", utc_midnight(F.col("order_date")).alias("order_date"))
-    lines = items.join(orders, "order_id", "left")
+    lines = _hold(items.join(orders, "order_id", "left"), until)
     customers = _current(change, CUSTOMERS, lines, "customer_id").select("customer_id", F.col("name").alias("customer_name"))
-    products = _current(change, PRODUCTS, items, "product_id").select("product_id", F.col("name").alias("product_name"), "category")
-    lines = skew_join(lines, customers, "customer_id", "left", salt_on="id")
-    return skew_join(lines, products, "product_id", "left", salt_on="id", hot_from=items).select(*LINES.names)
+    products = _current(change, PRODUCTS, lines, "product_id").select("product_id", F.col("name").alias("product_name"), "category")
+    named = skew_join(lines, customers, "customer_id", "left", salt_on="id")
+    return skew_join(named, products, "product_id", "left", salt_on="id", hot_from=lines).select(*LINES.names)
 
 
 def update_lines(change: Change, frames: DataFrame) -> None:
@@ -115,25 +128,25 @@ def update_lines(change: Change, frames: DataFrame) -> None:
     A customer's or product's record counts only if it changes what the lines
     show; most product records just tell a new stock level.
     """
-    customers = _changed(*merge_records(change, frames, CUSTOMERS), "customer_id", ["name"])
-    products = _changed(*merge_records(change, frames, PRODUCTS), "product_id", ["name", "category"])
-    orders = _changed(*merge_records(change, frames, ORDERS), "order_id", ["customer_id", "order_date"])
-    items = _changed(*merge_records(change, frames, ORDER_ITEMS), "id", ["order_id", "product_id", "quantity", "price"])
-    _refer(change, "orders_of_customer", orders, "customer_id", "order_id")
-    _refer(change, "lines_of_order", items, "order_id", "id")
-    _refer(change, "lines_of_product", items, "product_id", "id")
-
-    concerned = orders.select("order_id").unionByName(
-        _referring(change, "orders_of_customer", customers.select("customer_id")).withColumnRenamed("id", "order_id")
-    )
-    ids = items.select("id").union(_referring(change, "lines_of_order", concerned)).union(_referring(change, "lines_of_product", products.select("product_id")))
-    ids = ids.distinct().persist()
-    try:
+    with ExitStack() as done:
+
+        def changed(spec: TableSpec, shown: list[str], keep: list[str]) -> DataFrame:
+            return _hold(_changed(*merge_records(change, frames, spec), spec.key, shown).select(*keep), done)
+
+        customers = changed(CUSTOMERS, ["name"], ["customer_id"])
+        products = changed(PRODUCTS, ["name", "category"], ["product_id"])
+        orders = changed(ORDERS, ["customer_id", "order_date"], ["order_id", "customer_id"])
+        items = changed(ORDER_ITEMS, ["order_id", "product_id", "quantity", "price"], ["id", "order_id", "product_id"])
+        _refer(change, "orders_of_customer", orders, "customer_id", "order_id")
+        _refer(change, "lines_of_order", items, "order_id", "id")
+        _refer(change, "lines_of_product", items, "product_id", "id")
+
+        concerned = orders.select("order_id").unionByName(_referring(change, "orders_of_customer", customers).withColumnRenamed("id", "order_id"))
+        ids = items.select("id").union(_referring(change, "lines_of_order", concerned)).union(_referring(change, "lines_of_product", products))
+        ids = _hold(ids.distinct(), done)
         touched = _buckets(ids, "id")
         kept = change.read("lines", touched).join(ids, "id", "left_anti")
-        change.replace("lines", touched, kept.unionByName(_lines(change, ids)), bucket_of(F.col("id")))
-    finally:
-        ids.unpersist()
+        change.replace("lines", touched, kept.unionByName(_lines(change, ids, done)), bucket_of(F.col("id")))
 
 
 def update_totals(change: Change, frames: DataFrame) -> None:

@@ -189,11 +189,8 @@ def _start_updates(
     lake.create(tables)
 
     def apply_batch(df: DataFrame, batch_id: int) -> None:
-        frames = spread(df).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            lake.update(lambda change: update(change, frames))
-        finally:
-            frames.unpersist()
+        # Not held: each topic's records are read for themselves, and once.
+        lake.update(lambda change: update(change, spread(df)))
 
     return _trigger(topic.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint), trigger).start()
 
