@@ -52,7 +52,7 @@ def _copy_checkpoints(storage: _Storage, source: str, target: str) -> None:
 
 
 def _copy_tables(spark: SparkSession, source: str, target: str) -> None:
-    """Copy the tables of one folder as of their last change."""
+    """Copy the tables of one folder as of their last change, file by file, without moving rows between tasks."""
     held, copy = Change(Lake(spark, source)), Lake(spark, target)
     copy.create(held.schemas)
 
@@ -60,7 +60,7 @@ def _copy_tables(spark: SparkSession, source: str, target: str) -> None:
         for table, buckets in held.files.items():
             paths = [p for b in buckets.values() for p in b]
             if paths:
-                change.append(table, held.lake.read_filed(paths, held.schemas[table]), F.col("_bucket"))
+                change.append(table, held.lake.read_filed(paths, held.schemas[table]), F.col("_bucket"), even=False)
 
     copy.update(fill)
 

@@ -119,6 +119,18 @@ def test_streams_go_on_from_a_restored_backup(spark, log, whole, tmp_path):
         recovery.restore(spark, str(tmp_path / "backups" / "none"), str(tmp_path / "three"))
 
 
+def test_a_backup_copies_files_as_they_are(spark, tmp_path):
+    rows = spark.range(10).withColumn("topic", F.lit("t"))
+    lake = Lake(spark, str(tmp_path / "lake" / "t"))
+    lake.create({landed.ROWS: rows.schema})
+    for _ in range(3):
+        lake.update(lambda change: change.append(landed.ROWS, rows.coalesce(1)))
+    backup = recovery.back_up(spark, str(tmp_path / "lake"), str(tmp_path / "backups"))
+    # Shuffled, so few rows would have become one file.
+    assert upkeep.data_files(spark, f"{backup}/t") == upkeep.data_files(spark, lake.root) == 3
+    assert sorted(Lake(spark, f"{backup}/t").read(landed.ROWS).collect()) == sorted(rows.collect() * 3)
+
+
 def test_running_streams_take_all_that_arrives_until_they_are_stopped(spark, odd, tmp_path):
     records = spark.read.parquet(os.path.join(odd, "avro_records.parquet"))
     decoding = avro_records(avro_topics.registry(spark, odd))
