@@ -42,11 +42,9 @@ def wire_schema(spec: TableSpec) -> T.StructType:
 def json_date(v: Column) -> Column:
     """A VARIANT holding ``yyyy-MM-dd`` text or an epoch-day integer, to a date."""
     kind = F.schema_of_variant(v)
-    days = F.try_variant_get(v, "$", "int")
-    from_days = F.when(
-        (kind == F.lit("BIGINT")) & days.between(MIN_EPOCH_DAY, MAX_EPOCH_DAY),
-        F.date_from_unix_date(days),
-    )
+    # Asking a text for a number is slow, so only numbers are asked.
+    days = F.try_variant_get(F.when(kind == F.lit("BIGINT"), v), "$", "int")
+    from_days = F.when(days.between(MIN_EPOCH_DAY, MAX_EPOCH_DAY), F.date_from_unix_date(days))
     from_text = F.when(kind == F.lit("STRING"), parse_iso_date(F.try_variant_get(v, "$", "string")))
     return F.coalesce(from_days, from_text)
 
